@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.operators import cleaning, reshape, status, timefix, units
-from wattline.operators.cells import cell_aggregate
+from wattline.operators import analytics, cleaning, quality, reshape, status, timefix, units
+from wattline.operators.cells import cell_aggregate, mean_cells
 from wattline.plans import export
 from wattline.plans.storage import checkpoint_root, new_run_id
 from wattline.sources import tables
@@ -179,3 +179,102 @@ def audit_table(spark: SparkSession, folder: str) -> DataFrame:
     return audit.select("source_file", "building", "device", "action", "data_path",
                         "units_path", "start_date", "end_date", "unknown_points",
                         "null_point_rows", "superseded")
+
+
+# Analytics and data quality
+
+def accepted_mean_cells(readings: DataFrame, listing: DataFrame) -> DataFrame:
+    """Mean cells of the accepted files."""
+    manifest = status.supported_listing(listing)
+    cells = cell_aggregate(status.restrict_to(readings, manifest))
+    accepted = status.accepted_files(status.file_status(manifest, cells))
+    return status.restrict_to(mean_cells(cells), accepted)
+
+
+def _accepted_cells(spark: SparkSession, folder: str) -> DataFrame:
+    return accepted_mean_cells(tables.readings(spark, folder), tables.input_files(spark, folder))
+
+
+def _numeric_cells(spark: SparkSession, folder: str) -> DataFrame:
+    return reshape.numeric_mean_cells(tables.readings(spark, folder))
+
+
+def hourly_building_demand(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.hourly_building_demand(_accepted_cells(spark, folder))
+
+
+def daily_point_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.daily_point_stats(_accepted_cells(spark, folder))
+
+
+def device_hour_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.device_hour_profile(_accepted_cells(spark, folder))
+
+
+def monthly_meter_consumption(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.monthly_meter_consumption(_numeric_cells(spark, folder))
+
+
+def cumulative_meter_resets(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.cumulative_meter_resets(_numeric_cells(spark, folder))
+
+
+def top_series_by_readings(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.top_series_by_readings(tables.readings(spark, folder))
+
+
+def value_outliers_zscore(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.value_outliers_zscore(_numeric_cells(spark, folder))
+
+
+def readings_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.readings_rollup(tables.readings(spark, folder))
+
+
+def approx_point_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.approx_point_quantiles(_numeric_cells(spark, folder))
+
+
+def approx_distinct_devices(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.approx_distinct_devices(tables.readings(spark, folder))
+
+
+def approx_heavy_buildings(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.approx_heavy_buildings(tables.readings(spark, folder))
+
+
+def sample_series_for_review(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.sample_series_for_review(tables.readings(spark, folder))
+
+
+def sigma_clip_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.sigma_clip_outliers(_numeric_cells(spark, folder))
+
+
+def fill_gaps_linear(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.fill_gaps_linear(_numeric_cells(spark, folder))
+
+
+def duplicate_reading_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_reading_conflicts(tables.readings(spark, folder))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.repeated_lines(tables.readings(spark, folder))
+
+
+def series_cross_file_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.series_cross_file_overlap(tables.readings(spark, folder))
+
+
+def late_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.late_arrival_lag(tables.readings(spark, folder),
+                                    tables.input_files(spark, folder))
+
+
+def series_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.series_completeness(tables.readings(spark, folder))
+
+
+def reading_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.reading_gaps(tables.readings(spark, folder))

@@ -17,6 +17,29 @@ from wattline.operators.cells import SERIES_KEY
 from wattline.operators.reshape import ordered_points, series_rows
 
 
+# The default point-to-unit catalog of the export format, as pairs of exact point name and unit
+# label. Units are labels only; values are never converted. kWh_rec is labelled kilowatts.
+DEFAULT_UNITS: tuple[tuple[str, str], ...] = (
+    ("Current", "amperes"), ("Current_A", "amperes"), ("Current_B", "amperes"),
+    ("Current_C", "amperes"), ("Frequency", "hertz"), ("PF", "no-units"), ("PF_A", "no-units"),
+    ("PF_B", "no-units"), ("PF_C", "no-units"), ("Volts_AB", "volts"), ("Volts_AN", "volts"),
+    ("Volts_BC", "volts"), ("Volts_BN", "volts"), ("Volts_CA", "volts"), ("Volts_CN", "volts"),
+    ("Volts_LL", "volts"), ("Volts_LN", "volts"), ("kVAR_Demand", "kilovolt-amperes-reactive"),
+    ("kVA_Demand", "kilovolt-amperes"), ("kVAR", "kilovolt-amperes-reactive"),
+    ("kVA", "kilovolt-amperes"), ("kW", "kilowatts"), ("kW_A", "kilowatts"),
+    ("kW_B", "kilowatts"), ("kW_C", "kilowatts"), ("kWh", "kilowatt-hours"),
+    ("Temperature", "degrees-fahrenheit"), ("GasFlowRate_Unscaled", "cubic-feet-per-hour"),
+    ("GasFlowTotal_Unscaled", "cubic-feet"), ("WaterFlowTotal", "us-gallons"),
+    ("WaterFlowRate", "us-gallons-per-minute"), ("kWh_rec", "kilowatts"),
+    ("water_volume_accumulator", "us-gallons"),
+)
+
+
+def default_catalog(spark: SparkSession) -> DataFrame:
+    """The built-in catalog of :data:`DEFAULT_UNITS` as a DataFrame."""
+    return spark.createDataFrame(list(DEFAULT_UNITS), "pointName string, Units string")
+
+
 def unit_catalog(catalog: DataFrame, overrides: DataFrame | None = None) -> DataFrame:
     """The catalog with caller overrides replacing units of the same exact name or adding names."""
     base = catalog.select("pointName", "Units")

@@ -138,14 +138,14 @@ def data_lines(means: DataFrame, rows: DataFrame, audit: DataFrame,
     series = columns.join(targets, list(SERIES_KEY))
     header = series.select(
         "folder", "data_file", F.lit(0).cast("bigint").alias("line"),
-        F.concat_ws(",", F.array_union(F.array(F.lit('"timestamp"')),
-                                       F.transform("columns", quote_field))).alias("text"))
+        F.concat_ws(",", F.concat(F.array(F.lit('"timestamp"')),
+                                  F.transform("columns", quote_field))).alias("text"))
     maps = (present.groupBy(*WIDE_KEY)
             .agg(F.map_from_entries(F.collect_list(F.struct("pointName", "mean"))).alias("pts")))
     timed = maps.join(rows.select(*WIDE_KEY, "ts_utc"), list(WIDE_KEY))
     body = timed.join(series, list(SERIES_KEY)).select(
         "folder", "data_file", "wall",
-        F.concat_ws(",", F.array_union(
+        F.concat_ws(",", F.concat(
             F.array(quote_field(render_local(F.col("ts_utc"), settings.zone))),
             F.transform("columns", lambda c: quote_field(render_number(F.col("pts")[c])))
         )).alias("text"))
