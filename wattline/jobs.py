@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.operators import analytics, cleaning, quality, reshape, status, timefix, units
-from wattline.operators.cells import cell_aggregate, mean_cells
+from wattline.operators.cells import cell_aggregate, materialized_cells, mean_cells
 from wattline.plans import export
 from wattline.plans.storage import checkpoint_root, new_run_id
 from wattline.sources import tables
@@ -22,7 +22,7 @@ def _export_dir(spark: SparkSession) -> str:
 def accepted_readings(readings: DataFrame, listing: DataFrame) -> DataFrame:
     """Readings of the files that the file checks accept."""
     manifest = status.supported_listing(listing)
-    cells = cell_aggregate(status.restrict_to(readings, manifest))
+    cells = materialized_cells(status.restrict_to(readings, manifest))
     return status.restrict_to(readings, status.accepted_files(status.file_status(manifest, cells)))
 
 
@@ -98,6 +98,10 @@ def shift_timestamps(spark: SparkSession, folder: str) -> DataFrame:
     return timefix.shift_timestamps(tables.readings(spark, folder))
 
 
+def corrected_point_map(spark: SparkSession, folder: str) -> DataFrame:
+    return timefix.corrected_point_map(tables.readings(spark, folder))
+
+
 def series_date_range(spark: SparkSession, folder: str) -> DataFrame:
     return timefix.series_date_range(tables.readings(spark, folder))
 
@@ -145,7 +149,7 @@ def unknown_point_fleet_summary(spark: SparkSession, folder: str) -> DataFrame:
 def file_status_report(spark: SparkSession, folder: str) -> DataFrame:
     readings = tables.readings(spark, folder)
     manifest = status.supported_listing(tables.input_files(spark, folder))
-    cells = cell_aggregate(status.restrict_to(readings, manifest))
+    cells = materialized_cells(status.restrict_to(readings, manifest))
     return status.file_status(manifest, cells)
 
 
@@ -186,7 +190,7 @@ def audit_table(spark: SparkSession, folder: str) -> DataFrame:
 def accepted_mean_cells(readings: DataFrame, listing: DataFrame) -> DataFrame:
     """Mean cells of the accepted files."""
     manifest = status.supported_listing(listing)
-    cells = cell_aggregate(status.restrict_to(readings, manifest))
+    cells = materialized_cells(status.restrict_to(readings, manifest))
     accepted = status.accepted_files(status.file_status(manifest, cells))
     return status.restrict_to(mean_cells(cells), accepted)
 
@@ -278,3 +282,84 @@ def series_completeness(spark: SparkSession, folder: str) -> DataFrame:
 
 def reading_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return quality.reading_gaps(tables.readings(spark, folder))
+
+
+# Export entry points
+
+def _export(spark: SparkSession, folder: str, manifest: DataFrame,
+            out_dir: str | None = None) -> export.ExportResult:
+    return export.execute_export(spark, tables.readings(spark, folder), manifest,
+                                 tables.point_units(spark, folder), out_dir or _export_dir(spark))
+
+
+def render_export_cells(spark: SparkSession, folder: str) -> DataFrame:
+    from wattline.functions.render import render_number
+    cells = reshape.present_cells(reshape.numeric_mean_cells(tables.readings(spark, folder)))
+    return cells.select("source_file", "building", "device", "wall", "pointName",
+                        render_number(F.col("mean")).alias("text"))
+
+
+def write_series_csv(spark: SparkSession, folder: str) -> DataFrame:
+    manifest = status.supported_listing(tables.input_files(spark, folder))
+    result = _export(spark, folder, manifest)
+    winners = result.plan.audit.filter(~F.col("superseded"))
+    return export.data_lines(result.plan.cells, result.plan.rows, winners)
+
+
+def write_units_csv(spark: SparkSession, folder: str) -> DataFrame:
+    manifest = status.supported_listing(tables.input_files(spark, folder))
+    result = _export(spark, folder, manifest)
+    winners = result.plan.audit.filter(~F.col("superseded"))
+    return export.units_lines(result.plan.points, winners, tables.point_units(spark, folder))
+
+
+def first_delivered_file(spark: SparkSession, folder: str) -> str:
+    """The earliest listed supported file that has readings: a default single-file target."""
+    listing = status.supported_listing(tables.input_files(spark, folder))
+    with_rows = tables.readings(spark, folder).select("source_file").distinct()
+    row = (listing.join(with_rows, "source_file", "left_semi")
+           .orderBy("first_listed_at", "source_file").select("source_file").first())
+    return row.source_file
+
+
+def export_single_file(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    path = path or first_delivered_file(spark, folder)
+    manifest = export.manifest_for_paths(tables.input_files(spark, folder),
+                                         status.paths_frame(spark, [path]))
+    return export.status_with_series(_export(spark, folder, manifest), manifest)
+
+
+def export_directory(spark: SparkSession, folder: str, directory: str = "drop/p00/") -> DataFrame:
+    manifest = export.directory_manifest(tables.input_files(spark, folder), directory)
+    return export.status_with_series(_export(spark, folder, manifest), manifest)
+
+
+def export_file_list(spark: SparkSession, folder: str,
+                     paths: list[str] | None = None) -> DataFrame:
+    listing = tables.input_files(spark, folder)
+    names = (status.paths_frame(spark, paths) if paths is not None
+             else listing.select("source_file").distinct())
+    manifest = export.manifest_for_paths(listing, names)
+    return export.status_with_series(_export(spark, folder, manifest), manifest)
+
+
+def export_incremental(spark: SparkSession, folder: str, cutoff=None) -> DataFrame:
+    listing = tables.input_files(spark, folder)
+    manifest = status.supported_listing(listing)
+    if cutoff is None:
+        cutoff = manifest.select(F.percentile_approx("first_listed_at", 0.5)).first()[0]
+    out_dir = _export_dir(spark)
+    early = manifest.filter(F.col("first_listed_at") <= F.lit(cutoff))
+    late = manifest.filter(F.col("first_listed_at") > F.lit(cutoff))
+    _export(spark, folder, early, out_dir)
+    return _export(spark, folder, late, out_dir).audit.select(*export.AUDIT_COLUMNS)
+
+
+# Manifest and headers
+
+def scan_listing_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    return status.listing_manifest(tables.input_files(spark, folder))
+
+
+def csv_header_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return status.header_variants(tables.input_files(spark, folder))

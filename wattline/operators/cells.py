@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattline.functions.nulls import normalize_nulls
-from wattline.functions.numbers import is_bad_number, parse_number
-from wattline.functions.timestamps import DEFAULT_ZONE, dst_status, parse_wall, wall_status
+from wattline.functions.numbers import NUMBER_PATTERN, strip_commas
+from wattline.functions.timestamps import parse_wall, wall_status
+from wattline.plans.storage import reliable_checkpoint
 
 SERIES_KEY = ("source_file", "building", "device")
 CELL_KEY = ("source_file", "building", "device", "wall", "bad_text", "pointName")
@@ -30,12 +31,17 @@ def typed_readings(readings: DataFrame) -> DataFrame:
     clean = normalize_nulls(readings)
     if "value" not in clean.columns:
         clean = clean.withColumn("value", F.lit(None).cast("string"))
-    return clean.withColumns({
-        "value_num": parse_number(F.col("value")),
-        "value_bad": is_bad_number(F.col("value")),
+    # Staged projections: each parsed column is computed once and reused by the next stage.
+    parsed = clean.withColumns({
+        "_digits": strip_commas(F.col("value")),
         "wall": parse_wall(F.col("timestamp")),
-        "ts_status": wall_status(F.col("timestamp")),
-    })
+    }).withColumn("_numeric", F.col("_digits").rlike(NUMBER_PATTERN))
+    return parsed.withColumns({
+        "value_num": F.when(F.col("_numeric"), F.col("_digits").try_cast("double")),
+        "value_bad": F.col("value").isNotNull() & ~F.col("_numeric"),
+        "ts_status": F.when(F.col("wall").isNotNull(), F.lit("ok"))
+        .otherwise(wall_status(F.col("timestamp"))),
+    }).drop("_digits", "_numeric")
 
 
 def cell_aggregate(readings: DataFrame) -> DataFrame:
@@ -45,7 +51,7 @@ def cell_aggregate(readings: DataFrame) -> DataFrame:
     parse), rows, n (non-null values), vsum, vmin, vmax, bad_values and first_line.
     """
     typed = typed_readings(readings).withColumn(
-        "bad_text", F.when(F.col("ts_status") != "ok", F.col("timestamp")))
+        "bad_text", F.when(F.col("wall").isNull(), F.col("timestamp")))
     return typed.groupBy(*CELL_KEY).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count("value_num").alias("n"),
@@ -88,6 +94,10 @@ def mean_cells(cells: DataFrame) -> DataFrame:
                     "first_line"))
 
 
-def classify_cells(cells: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """Adds dst ('ok', 'ambiguous', 'gap', null when the time did not parse)."""
-    return cells.withColumn("dst", dst_status(F.col("wall"), zone))
+def materialized_cells(readings: DataFrame) -> DataFrame:
+    """The cell aggregate written once to the shared checkpoint folder and read back.
+
+    Jobs that use the aggregate for both the file checks and the data read it from there
+    instead of scanning and shuffling the readings twice; a lost executor re-reads it.
+    """
+    return reliable_checkpoint(readings.sparkSession, cell_aggregate(readings))

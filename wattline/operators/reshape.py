@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattline.functions.nulls import normalize_nulls
-from wattline.operators.cells import SERIES_KEY, cell_aggregate, mean_cells, numeric_files
+from wattline.operators.cells import (SERIES_KEY, materialized_cells, mean_cells,
+                                      numeric_files)
 from wattline.operators.status import restrict_to
 
 WIDE_KEY = (*SERIES_KEY, "wall")
@@ -14,7 +15,7 @@ WIDE_KEY = (*SERIES_KEY, "wall")
 
 def numeric_mean_cells(readings: DataFrame) -> DataFrame:
     """Mean cells of the files whose present values all parse."""
-    cells = cell_aggregate(readings)
+    cells = materialized_cells(readings)
     return restrict_to(mean_cells(cells), numeric_files(cells))
 
 

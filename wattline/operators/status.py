@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from wattline.functions.joins import checked_broadcast
 from wattline.functions.names import extension, is_supported
 from wattline.functions.timestamps import DEFAULT_ZONE
-from wattline.operators.cells import (REQUIRED_COLUMNS, SERIES_KEY, classify_cells,
-                                      file_facts, has_series_key)
+from wattline.operators.calendar import with_wall_status
+from wattline.operators.cells import REQUIRED_COLUMNS, SERIES_KEY, file_facts, has_series_key
 
 # Reasons in the order they are tested; the first that applies is reported.
 REASONS = ("unsupported_format", "unreadable", "missing_columns", "empty", "non_numeric_value",
@@ -51,7 +51,7 @@ def series_checks(cells: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     kept = (F.col("pointName").isNotNull()
             & (F.col("wall").isNotNull() | F.col("bad_text").isNotNull())
             & (F.col("n") > 0))
-    return (classify_cells(cells.filter(has_series_key()), zone)
+    return (with_wall_status(cells.filter(has_series_key()), "wall", zone)
             .groupBy(*SERIES_KEY).agg(
                 F.bool_or(kept & F.col("bad_text").isNotNull()).alias("bad_timestamp"),
                 F.bool_or(kept & (F.col("dst") == "gap")).alias("gap"),
@@ -107,3 +107,25 @@ def restrict_to(df: DataFrame, files: DataFrame) -> DataFrame:
 def paths_frame(spark, paths: Iterable[str]) -> DataFrame:
     """A one-column DataFrame of distinct paths given by the caller."""
     return spark.createDataFrame([(p,) for p in dict.fromkeys(paths)], "source_file string")
+
+
+# A landing folder is drop/p<digits>/; files directly inside one are taken by a run.
+LANDING_FILE = r"^drop/p[0-9]+/[^/]+$"
+
+
+def listing_manifest(listing: DataFrame) -> DataFrame:
+    """One row per distinct listed path with format, size, header, taken and first listing."""
+    taken = (F.col("format").isin("csv", "xlsx", "xls")
+             & F.col("source_file").rlike(LANDING_FILE))
+    return distinct_listing(listing).select("source_file", "format", "size_bytes", "header",
+                                            taken.alias("taken"), "first_listed_at")
+
+
+def header_variants(listing: DataFrame) -> DataFrame:
+    """Per distinct header: file count, missing required columns and extra columns."""
+    files = distinct_listing(listing).filter(F.col("header").isNotNull())
+    required = F.array(*[F.lit(c) for c in REQUIRED_COLUMNS])
+    grouped = files.groupBy("header").agg(F.count(F.lit(1)).alias("files"))
+    return grouped.select(
+        "header", "files", F.array_except(required, F.col("header")).alias("missing"),
+        F.filter("header", lambda c: ~F.array_contains(required, c)).alias("extra"))

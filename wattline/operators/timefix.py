@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from wattline.functions.nulls import null_if_token
 from wattline.functions.timestamps import (DEFAULT_SHIFT_MINUTES, DEFAULT_ZONE, dst_status,
-                                           local_date, parse_wall, render_local,
-                                           shifted_instant, to_utc, wall_status)
+                                           local_date, parse_wall, to_utc, wall_status)
+from wattline.operators.calendar import with_corrected_time, with_local_time
 from wattline.functions.joins import checked_broadcast
 from wattline.operators.cells import SERIES_KEY
 from wattline.operators.reshape import WIDE_KEY, numeric_mean_cells, present_cells
@@ -33,10 +33,11 @@ def classify_daylight_saving(readings: DataFrame, zone: str = DEFAULT_ZONE) -> D
                         F.when(status == "ok", to_utc(F.col("wall"), zone)).alias("utc"))
 
 
-def wide_rows(cells: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """Distinct (series, wall) of present mean cells with their daylight-saving status."""
-    return (present_cells(cells).select(*WIDE_KEY).distinct()
-            .withColumn("dst", dst_status(F.col("wall"), zone)))
+def wide_rows(cells: DataFrame, zone: str = DEFAULT_ZONE,
+              minutes: int = DEFAULT_SHIFT_MINUTES) -> DataFrame:
+    """Distinct (series, wall) of present mean cells with dst status and corrected ts_utc."""
+    return with_corrected_time(present_cells(cells).select(*WIDE_KEY).distinct(), "wall",
+                               zone, minutes)
 
 
 def without_gap_files(rows: DataFrame) -> DataFrame:
@@ -48,16 +49,15 @@ def without_gap_files(rows: DataFrame) -> DataFrame:
 def corrected_rows(cells: DataFrame, zone: str = DEFAULT_ZONE,
                    minutes: int = DEFAULT_SHIFT_MINUTES) -> DataFrame:
     """Wide rows of gap-free files with ts_utc (instant plus shift, null if ambiguous)."""
-    return (without_gap_files(wide_rows(cells, zone))
-            .withColumn("ts_utc", shifted_instant(F.col("wall"), zone, minutes)))
+    return without_gap_files(wide_rows(cells, zone, minutes))
 
 
 def shift_timestamps(readings: DataFrame, zone: str = DEFAULT_ZONE,
                      minutes: int = DEFAULT_SHIFT_MINUTES) -> DataFrame:
     """Corrected time of each wide row, as a UTC instant and as local text with offset."""
-    rows = corrected_rows(numeric_mean_cells(readings), zone, minutes)
-    return rows.select(*WIDE_KEY, "ts_utc",
-                       render_local(F.col("ts_utc"), zone).alias("ts_local"))
+    rows = with_local_time(corrected_rows(numeric_mean_cells(readings), zone, minutes),
+                           "ts_utc", zone)
+    return rows.select(*WIDE_KEY, "ts_utc", "ts_local")
 
 
 def date_ranges(rows: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
@@ -82,3 +82,15 @@ def dst_affected_rows(readings: DataFrame, zone: str = DEFAULT_ZONE) -> DataFram
         F.count_if(F.col("dst") == "ambiguous").alias("ambiguous"),
         F.count_if(F.col("dst") == "gap").alias("gap"),
         F.min("wall").alias("first_affected"))
+
+
+def corrected_point_map(readings: DataFrame, zone: str = DEFAULT_ZONE,
+                        minutes: int = DEFAULT_SHIFT_MINUTES) -> DataFrame:
+    """Per series and wall: the point map with the corrected time, as UTC and as local text."""
+    cells = numeric_mean_cells(readings)
+    maps = (present_cells(cells).groupBy(*WIDE_KEY)
+            .agg(F.map_from_entries(F.collect_list(F.struct("pointName", "mean")))
+                 .alias("points")))
+    rows = with_local_time(corrected_rows(cells, zone, minutes), "ts_utc", zone)
+    return (maps.join(rows.select(*WIDE_KEY, "ts_utc", "ts_local"), list(WIDE_KEY))
+            .select(*WIDE_KEY, "ts_utc", "ts_local", "points"))

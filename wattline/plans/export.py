@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from wattline.functions.joins import checked_broadcast
 from wattline.functions.names import escape_name
 from wattline.functions.render import quote_field, render_number
-from wattline.functions.timestamps import (DEFAULT_SHIFT_MINUTES, DEFAULT_ZONE, render_local)
+from wattline.functions.timestamps import DEFAULT_SHIFT_MINUTES, DEFAULT_ZONE
+from wattline.operators.calendar import with_local_time
 from wattline.operators.cells import SERIES_KEY, cell_aggregate, has_series_key, mean_cells
 from wattline.operators.reshape import WIDE_KEY, present_cells
-from wattline.operators.status import (accepted_files, file_status, restrict_to,
-                                       supported_listing)
+from wattline.operators.status import (accepted_files, distinct_listing, file_status,
+                                       restrict_to, supported_listing)
 from wattline.operators.timefix import corrected_rows, date_ranges
 from wattline.plans import storage
 
@@ -142,11 +143,12 @@ def data_lines(means: DataFrame, rows: DataFrame, audit: DataFrame,
                                   F.transform("columns", quote_field))).alias("text"))
     maps = (present.groupBy(*WIDE_KEY)
             .agg(F.map_from_entries(F.collect_list(F.struct("pointName", "mean"))).alias("pts")))
-    timed = maps.join(rows.select(*WIDE_KEY, "ts_utc"), list(WIDE_KEY))
+    local = with_local_time(rows.select(*WIDE_KEY, "ts_utc"), "ts_utc", settings.zone)
+    timed = maps.join(local.select(*WIDE_KEY, "ts_local"), list(WIDE_KEY))
     body = timed.join(series, list(SERIES_KEY)).select(
         "folder", "data_file", "wall",
         F.concat_ws(",", F.concat(
-            F.array(quote_field(render_local(F.col("ts_utc"), settings.zone))),
+            F.array(quote_field(F.col("ts_local"))),
             F.transform("columns", lambda c: quote_field(render_number(F.col("pts")[c])))
         )).alias("text"))
     numbered = number_lines(body, ("folder", "data_file"), "wall")
@@ -202,11 +204,13 @@ def meta_dir(out_dir: str) -> str:
 
 
 def write_run(spark: SparkSession, plan: Plan, catalog: DataFrame, out_dir: str,
-              run: str, settings: ExportSettings, skip_written: DataFrame | None = None) -> None:
+              run: str, settings: ExportSettings,
+              skip_written: DataFrame | None = None) -> DataFrame:
     """Write status, bundles and audit of one run under ``out_dir``.
 
     Status is written first. Bundles of files in ``skip_written`` are not rewritten. The run's
     status and audit rows go to run-partitioned tables, replacing rows of the same run only.
+    Returns the lines written (rel_path, line, text).
     """
     meta = meta_dir(out_dir)
     status = plan.status.withColumn("run", F.lit(run))
@@ -216,9 +220,9 @@ def write_run(spark: SparkSession, plan: Plan, catalog: DataFrame, out_dir: str,
     if skip_written is not None:
         audit = audit.join(checked_broadcast(skip_written), "source_file", "left_anti")
     staging = f"{meta}/staging-{storage.new_run_id()}"
+    lines = plan_lines(Plan(plan.status, plan.cells, plan.points, plan.rows, audit),
+                       catalog, settings)
     try:
-        lines = plan_lines(Plan(plan.status, plan.cells, plan.points, plan.rows, audit),
-                           catalog, settings)
         storage.write_text_files(spark, lines, out_dir, staging)
     finally:
         storage.remove_own_folder(spark, staging)
@@ -227,43 +231,91 @@ def write_run(spark: SparkSession, plan: Plan, catalog: DataFrame, out_dir: str,
     (plan.status.filter(F.col("ok")).select("source_file").withColumn("run", F.lit(run))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run").parquet(f"{meta}/done"))
+    return lines
 
 
-def current_audit(spark: SparkSession, out_dir: str) -> DataFrame:
+def _read_log(spark: SparkSession, path: str, like: DataFrame | None) -> DataFrame:
+    reader = spark.read
+    if like is not None:
+        reader = reader.schema(like.withColumn("run", F.lit("")).schema)
+    return reader.parquet(path)
+
+
+def current_audit(spark: SparkSession, out_dir: str, like: DataFrame | None = None,
+                  status_like: DataFrame | None = None) -> DataFrame:
     """Audit rows of each file's latest run, with superseded recomputed over all of them.
 
     The audit is an append-only log partitioned by run; a file processed again replaces all of
     its series, so a series key never appears twice.
     """
     meta = meta_dir(out_dir)
-    status = spark.read.parquet(f"{meta}/status")
+    status = _read_log(spark, f"{meta}/status", status_like)
     latest = status.groupBy("source_file").agg(F.max("run").alias("run"))
-    audit = spark.read.parquet(f"{meta}/audit").join(latest, ["source_file", "run"], "left_semi")
+    audit = _read_log(spark, f"{meta}/audit", like).join(latest, ["source_file", "run"],
+                                                         "left_semi")
     return mark_superseded(audit.drop("superseded"))
 
 
-def current_status(spark: SparkSession, out_dir: str) -> DataFrame:
+def current_status(spark: SparkSession, out_dir: str, like: DataFrame | None = None) -> DataFrame:
     """Each file's status from its latest run."""
-    status = spark.read.parquet(f"{meta_dir(out_dir)}/status")
+    status = _read_log(spark, f"{meta_dir(out_dir)}/status", like)
     latest = status.groupBy("source_file").agg(F.max("run").alias("run"))
     return status.join(latest, ["source_file", "run"], "left_semi").select(*STATUS_COLUMNS)
 
 
-def run_export(spark: SparkSession, readings: DataFrame, manifest: DataFrame,
-               catalog: DataFrame, out_dir: str,
-               settings: ExportSettings = ExportSettings(), resume: bool = False,
-               run: str | None = None) -> DataFrame:
-    """Run the export over the files of ``manifest`` and return the current audit.
+@dataclass
+class ExportResult:
+    """Outcome of one export run: its plan, the lines it wrote and the current audit."""
 
-    With ``resume``, files that a previous run finished (listed in the done table with their
-    bundle files present) are not rewritten; every other file's bundles are replaced whole.
+    plan: Plan
+    lines: DataFrame
+    audit: DataFrame
+    status: DataFrame
+
+
+def execute_export(spark: SparkSession, readings: DataFrame, manifest: DataFrame,
+                   catalog: DataFrame, out_dir: str,
+                   settings: ExportSettings = ExportSettings(), resume: bool = False,
+                   run: str | None = None) -> ExportResult:
+    """Run the export over the files of ``manifest`` under ``out_dir``.
+
+    Earlier runs in ``out_dir`` are kept: a file processed again replaces its series, and the
+    superseded marks are decided over the series of all runs, so a bundle written earlier by a
+    greater series key is never overwritten by a lesser one. With ``resume``, files that an
+    earlier run finished (listed in its done table with every bundle file present) are not
+    rewritten; every other file's bundles are replaced whole.
     """
     run = run or next_run(spark, out_dir)
     plan = plan_export(readings, manifest, catalog, settings,
                        materialize=lambda df: storage.reliable_checkpoint(spark, df))
-    skip = finished_files(spark, out_dir) if resume else None
-    write_run(spark, plan, catalog, out_dir, run, settings, skip)
-    return current_audit(spark, out_dir)
+    plan = Plan(plan.status, plan.cells, plan.points, plan.rows,
+                merged_superseded(spark, out_dir, plan.audit))
+    skip = finished_files(spark, out_dir, plan) if resume else None
+    lines = write_run(spark, plan, catalog, out_dir, run, settings, skip)
+    return ExportResult(plan=plan, lines=lines,
+                        audit=current_audit(spark, out_dir, plan.audit, plan.status),
+                        status=current_status(spark, out_dir, plan.status))
+
+
+def run_export(spark: SparkSession, readings: DataFrame, manifest: DataFrame,
+               catalog: DataFrame, out_dir: str,
+               settings: ExportSettings = ExportSettings(), resume: bool = False,
+               run: str | None = None) -> DataFrame:
+    """Run the export (see :func:`execute_export`) and return the current audit."""
+    return execute_export(spark, readings, manifest, catalog, out_dir, settings, resume,
+                          run).audit
+
+
+def merged_superseded(spark: SparkSession, out_dir: str, audit: DataFrame) -> DataFrame:
+    """The run's audit with superseded decided together with earlier runs' series."""
+    if not storage.path_exists(spark, f"{meta_dir(out_dir)}/status"):
+        return audit
+    prior = current_audit(spark, out_dir, audit).join(audit.select("source_file").distinct(),
+                                                     "source_file", "left_anti")
+    cols = list(audit.drop("superseded").columns)
+    together = (audit.drop("superseded").withColumn("_this", F.lit(True))
+                .unionByName(prior.select(*cols).withColumn("_this", F.lit(False))))
+    return mark_superseded(together).filter(F.col("_this")).drop("_this").select(*audit.columns)
 
 
 def next_run(spark: SparkSession, out_dir: str) -> str:
@@ -271,13 +323,14 @@ def next_run(spark: SparkSession, out_dir: str) -> str:
     return f"{time.time_ns():020d}"
 
 
-def finished_files(spark: SparkSession, out_dir: str) -> DataFrame | None:
+def finished_files(spark: SparkSession, out_dir: str, plan: Plan) -> DataFrame | None:
     """Files whose earlier run completed and whose bundle files all exist."""
     meta = meta_dir(out_dir)
     if not storage.path_exists(spark, f"{meta}/done"):
         return None
-    done = spark.read.parquet(f"{meta}/done").select("source_file", "run")
-    audit = spark.read.parquet(f"{meta}/audit").join(done, ["source_file", "run"], "left_semi")
+    done = spark.read.schema("source_file string, run string").parquet(f"{meta}/done")
+    audit = _read_log(spark, f"{meta}/audit", plan.audit).join(done, ["source_file", "run"],
+                                                               "left_semi")
     winners = audit.filter(~F.col("superseded"))
     expected = (winners.select("source_file", F.col("data_path").alias("rel_path"))
                 .unionByName(winners.select("source_file", F.col("units_path").alias("rel_path"))))
@@ -298,3 +351,27 @@ def superseded_groups(audit: DataFrame) -> DataFrame:
         "folder", "series", F.col("winner.source_file").alias("winner_file"),
         F.col("winner.building").alias("winner_building"),
         F.col("winner.device").alias("winner_device"), "files")
+
+
+def manifest_for_paths(listing: DataFrame, paths: DataFrame) -> DataFrame:
+    """Manifest rows for caller-given paths; unlisted paths get no size and no header."""
+    listed = distinct_listing(listing)
+    return paths.select("source_file").distinct().join(listed, "source_file", "left")
+
+
+def directory_manifest(listing: DataFrame, folder: str) -> DataFrame:
+    """Supported listed files lying directly in ``folder`` (no subfolders)."""
+    prefix = folder if folder.endswith("/") else folder + "/"
+    direct = (F.col("source_file").startswith(prefix)
+              & ~F.substring(F.col("source_file"), len(prefix) + 1, 1 << 20).contains("/"))
+    return supported_listing(listing).filter(direct)
+
+
+def status_with_series(result: ExportResult, manifest: DataFrame) -> DataFrame:
+    """source_file, ok, reason and the number of bundles written, per manifest file."""
+    written = (result.audit.filter(~F.col("superseded")).groupBy("source_file")
+               .agg(F.count(F.lit(1)).alias("series")))
+    status = result.status.join(manifest.select("source_file"), "source_file", "left_semi")
+    return (status.join(written, "source_file", "left")
+            .select("source_file", "ok", "reason",
+                    F.coalesce(F.col("series"), F.lit(0).cast("bigint")).alias("series")))

@@ -13,9 +13,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def balanced(df: DataFrame) -> DataFrame:
+    """``df`` spread over all cores when its scan yields fewer splits than cores.
+
+    A small table stored in a few row groups is otherwise parsed by a few tasks. Large inputs
+    already have many more splits than cores and are returned unchanged, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def readings(spark: SparkSession, folder: str) -> DataFrame:
     """Flat readings: one row per data line of a delivered export file, all text."""
-    return read_table(spark, folder, "readings")
+    return balanced(read_table(spark, folder, "readings"))
 
 
 def input_files(spark: SparkSession, folder: str) -> DataFrame:
