@@ -363,3 +363,15 @@ def scan_listing_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_header_variants(spark: SparkSession, folder: str) -> DataFrame:
     return status.header_variants(tables.input_files(spark, folder))
+
+
+# Raw file readers
+
+def scan_csv_texts(spark: SparkSession, folder: str) -> DataFrame:
+    from wattline.sources import csv_text
+    return csv_text.scan_csv_texts(tables.read_table(spark, folder, "csv_texts"))
+
+
+def csv_malformed_records(spark: SparkSession, folder: str) -> DataFrame:
+    from wattline.sources import csv_text
+    return csv_text.csv_malformed_records(tables.read_table(spark, folder, "csv_texts"))
