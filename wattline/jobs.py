@@ -375,3 +375,8 @@ def scan_csv_texts(spark: SparkSession, folder: str) -> DataFrame:
 def csv_malformed_records(spark: SparkSession, folder: str) -> DataFrame:
     from wattline.sources import csv_text
     return csv_text.csv_malformed_records(tables.read_table(spark, folder, "csv_texts"))
+
+
+def scan_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    from wattline.sources import workbook
+    return workbook.scan_workbooks(tables.read_table(spark, folder, "workbooks"))
