@@ -289,7 +289,7 @@ def execute_export(spark: SparkSession, readings: DataFrame, manifest: DataFrame
     plan = plan_export(readings, manifest, catalog, settings,
                        materialize=lambda df: storage.reliable_checkpoint(spark, df))
     plan = Plan(plan.status, plan.cells, plan.points, plan.rows,
-                merged_superseded(spark, out_dir, plan.audit))
+                merged_superseded(spark, out_dir, plan.audit, plan.status))
     skip = finished_files(spark, out_dir, plan) if resume else None
     lines = write_run(spark, plan, catalog, out_dir, run, settings, skip)
     return ExportResult(plan=plan, lines=lines,
@@ -306,12 +306,13 @@ def run_export(spark: SparkSession, readings: DataFrame, manifest: DataFrame,
                           run).audit
 
 
-def merged_superseded(spark: SparkSession, out_dir: str, audit: DataFrame) -> DataFrame:
+def merged_superseded(spark: SparkSession, out_dir: str, audit: DataFrame,
+                      status: DataFrame) -> DataFrame:
     """The run's audit with superseded decided together with earlier runs' series."""
     if not storage.path_exists(spark, f"{meta_dir(out_dir)}/status"):
         return audit
-    prior = current_audit(spark, out_dir, audit).join(audit.select("source_file").distinct(),
-                                                     "source_file", "left_anti")
+    prior = current_audit(spark, out_dir, audit, status).join(
+        audit.select("source_file").distinct(), "source_file", "left_anti")
     cols = list(audit.drop("superseded").columns)
     together = (audit.drop("superseded").withColumn("_this", F.lit(True))
                 .unionByName(prior.select(*cols).withColumn("_this", F.lit(False))))
