@@ -16,7 +16,7 @@ def normalize(value):
             return "nan"
         if math.isinf(value):
             return value
-        return round(value, 6) + 0.0
+        return value + 0.0
     if isinstance(value, decimal.Decimal):
         return normalize(float(value))
     if isinstance(value, (list, tuple)):
@@ -30,8 +30,26 @@ def normalize(value):
     return value
 
 
+def _sort_key(row):
+    return repr(tuple(round(v, 3) if isinstance(v, float) and math.isfinite(v) else v
+                      for v in row))
+
+
 def rows_of(records):
-    return sorted((tuple(normalize(v) for v in r) for r in records), key=repr)
+    return sorted((tuple(normalize(v) for v in r) for r in records), key=_sort_key)
+
+
+def _close(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return a == b or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def same_rows(got, expected):
+    """True when both row lists match, floats compared with a relative tolerance."""
+    return len(got) == len(expected) and all(_close(a, b) for a, b in zip(got, expected))
 
 
 def duckdb_rows(sql: str, folder: str):

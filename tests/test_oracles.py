@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 import wattline
-from oracle import duckdb_rows, spark_rows
+from oracle import duckdb_rows, same_rows, spark_rows
 from wattline import jobs
 
 SQL_FILES = sorted(Path(wattline.__file__).parent.rglob("*.sql"))
@@ -23,4 +23,4 @@ def test_query_matches_statement(spark, data_dir, sql_path, folder):
     got = spark_rows(query(spark, base))
     expected = duckdb_rows(sql_path.read_text(encoding="utf-8"), base)
     assert len(got) == len(expected)
-    assert got == expected
+    assert same_rows(got, expected)
