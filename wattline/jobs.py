@@ -380,3 +380,11 @@ def csv_malformed_records(spark: SparkSession, folder: str) -> DataFrame:
 def scan_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     from wattline.sources import workbook
     return workbook.scan_workbooks(tables.read_table(spark, folder, "workbooks"))
+
+
+def forecast_building_load(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.forecast_building_load(_accepted_cells(spark, folder))
+
+
+def learned_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.learned_anomaly_scores(_numeric_cells(spark, folder))

@@ -247,3 +247,74 @@ def fill_gaps_linear(cells: DataFrame, interval_minutes: int = 15,
                            (F.col("v") + (F.col("next_v") - F.col("v")) * frac).alias("value"),
                            F.lit(True).alias("filled"))
     return on_grid.unionByName(interp)
+
+
+def forecast_building_load(cells: DataFrame, history_days: int = 28, half_life_days: float = 7.0,
+                           zone: str = DEFAULT_ZONE,
+                           minutes: int = DEFAULT_SHIFT_MINUTES) -> DataFrame:
+    """Next-day hourly kW forecast per building from a recency-weighted seasonal profile.
+
+    The history is each building's hourly demand (as in :func:`hourly_building_demand`) over
+    the last ``history_days`` days before its latest reading. The profile for an hour of day
+    and day type (weekday or weekend) is the mean demand of matching hours, weighted by
+    0.5 ** (age in days / half_life_days); a day type with no history falls back to the hour's
+    profile over all days. The forecast covers the 24 local hours of the day after the
+    building's last observed day. Every step is a grouping per building and hour of day.
+    """
+    demand = hourly_building_demand(cells, zone, minutes).withColumn("day", F.to_date("hour"))
+    last = demand.groupBy("building").agg(F.max("day").alias("last_day"))
+    recent = (demand.join(last, "building")
+              .withColumn("age", F.datediff("last_day", "day"))
+              .filter(F.col("age") < history_days))
+    weekend = F.dayofweek("day").isin(1, 7)
+    weighted = recent.withColumns({
+        "hour_of_day": F.hour("hour"), "weekend": weekend,
+        "w": F.pow(F.lit(0.5), F.col("age") / half_life_days)})
+
+    def profile(keys):
+        return weighted.groupBy("building", *keys).agg(
+            (F.sum(F.col("w") * F.col("kw")) / F.sum("w")).alias("kw"),
+            F.count_distinct("day").alias("days"))
+
+    by_type = profile(["hour_of_day", "weekend"])
+    by_hour = profile(["hour_of_day"]).withColumnsRenamed({"kw": "kw_all", "days": "days_all"})
+    target = last.select("building", F.date_add("last_day", 1).alias("day"))
+    slots = target.select("building", "day",
+                          F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour_of_day"))
+    slots = slots.withColumn("weekend", F.dayofweek("day").isin(1, 7))
+    joined = (slots.join(by_type, ["building", "hour_of_day", "weekend"], "left")
+              .join(by_hour, ["building", "hour_of_day"], "left"))
+    return joined.filter(F.col("kw_all").isNotNull()).select(
+        "building",
+        F.make_timestamp_ntz(F.year("day"), F.month("day"), F.dayofmonth("day"),
+                             F.col("hour_of_day"), F.lit(0), F.lit(0)).alias("hour"),
+        F.coalesce(F.col("kw"), F.col("kw_all")).alias("kw_forecast"),
+        F.coalesce(F.col("days"), F.col("days_all")).alias("basis_days"),
+        F.when(F.col("kw").isNotNull(), F.lit("day_type_profile"))
+        .otherwise(F.lit("hour_profile")).alias("method"))
+
+
+def learned_anomaly_scores(cells: DataFrame, threshold: float = 5.0,
+                           accuracy: int = 10_000) -> DataFrame:
+    """Robust anomaly score of every cell against its device, point and hour-of-day model.
+
+    The model of normal behaviour per (building, device, pointName, hour of day) is the median
+    of the cell means and their median absolute deviation (MAD), both approximate quantiles
+    computed by grouping. score = |mean - median| / (1.4826 * MAD); a cell is anomalous when the
+    score exceeds ``threshold``. Groups whose MAD is 0 score 0 at the median and are otherwise
+    anomalous with an infinite score.
+    """
+    key = ["building", "device", "pointName", "hour_of_day"]
+    present = present_cells(cells).withColumn("hour_of_day", F.hour("wall"))
+    centers = present.groupBy(*key).agg(
+        F.percentile_approx("mean", 0.5, accuracy).alias("expected"),
+        F.count(F.lit(1)).alias("support"))
+    deviations = present.join(checked_broadcast(centers), key).withColumn(
+        "dev", F.abs(F.col("mean") - F.col("expected")))
+    scales = deviations.groupBy(*key).agg(
+        (F.percentile_approx("dev", 0.5, accuracy) * 1.4826).alias("scale"))
+    scored = deviations.join(checked_broadcast(scales), key).withColumn(
+        "score", F.when(F.col("scale") > 0, F.col("dev") / F.col("scale"))
+        .when(F.col("dev") == 0, F.lit(0.0)).otherwise(F.lit(float("inf"))))
+    return scored.select(*SERIES_KEY, "wall", "pointName", "mean", "expected", "scale", "support",
+                         "score", (F.col("score") > threshold).alias("anomalous"))
