@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wattline.functions.joins import checked_broadcast
 from wattline.functions.nulls import normalize_nulls
 from wattline.functions.timestamps import DEFAULT_SHIFT_MINUTES, DEFAULT_ZONE
-from wattline.operators.calendar import with_corrected_time, with_local_time
+from wattline.operators.calendar import with_corrected_time
 from wattline.operators.cells import SERIES_KEY
 from wattline.operators.reshape import numeric_mean_cells, present_cells, split_series
 
@@ -21,9 +21,8 @@ RESET_POINTS = ("kWh", "GasVolume", "WaterVolume", "Runtime_Hours")
 def local_shifted(cells: DataFrame, zone: str = DEFAULT_ZONE,
                   minutes: int = DEFAULT_SHIFT_MINUTES) -> DataFrame:
     """Present cells with ``local``, the corrected time in ``zone``; ambiguous walls dropped."""
-    timed = with_corrected_time(present_cells(cells), "wall", zone, minutes)
-    return (with_local_time(timed.filter(F.col("ts_utc").isNotNull()), "ts_utc", zone)
-            .drop("ts_local"))
+    timed = with_corrected_time(present_cells(cells), "wall", zone, minutes, local=True)
+    return timed.filter(F.col("ts_utc").isNotNull()).drop("ts_local")
 
 
 def hourly_building_demand(cells: DataFrame, zone: str = DEFAULT_ZONE,

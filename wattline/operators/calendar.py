@@ -1,9 +1,14 @@
-"""Zone calendars: daylight-saving status and UTC offsets per distinct minute.
+"""Zone calendars: daylight-saving status and offsets per distinct wall-clock minute.
 
 Converting every row between zones is costly, while the answer only changes at transitions,
 which fall on minute boundaries. The distinct minutes of a dataset are bounded by the time span
-it covers, not by its volume, so they are classified once and joined back by a size-checked
-broadcast.
+it covers, not by its volume, so they are classified once, checked for size and broadcast, and
+every row gets its status, instant and corrected local time from a join.
+
+For a wall minute m with unique instant u (status ok), the calendar holds the UTC offset
+u - m and the local offset of the corrected instant u + shift. Because offsets and the shift are
+whole minutes, a wall time w in m has instant w + (u - m), corrected instant w + (u - m) + shift,
+and corrected local time that instant plus the local offset.
 """
 
 from __future__ import annotations
@@ -22,43 +27,56 @@ def minute_of(ts: Column) -> Column:
                                 F.minute(ts), F.lit(0))
 
 
-def with_wall_status(df: DataFrame, wall: str = "wall", zone: str = DEFAULT_ZONE) -> DataFrame:
-    """Adds ``dst`` ('ok', 'ambiguous', 'gap'; null for a null wall) and ``utc`` (null unless ok).
+def wall_calendar(df: DataFrame, wall: str = "wall", zone: str = DEFAULT_ZONE,
+                  minutes: int = DEFAULT_SHIFT_MINUTES) -> DataFrame:
+    """Per distinct wall minute of ``df``: dst, utc_offset and shifted_local_min.
+
+    The result is checked for size and broadcast when small.
     """
+    walls = (df.select(minute_of(F.col(wall)).alias("wall_minute"))
+             .filter(F.col("wall_minute").isNotNull()).distinct())
+    status = dst_status(F.col("wall_minute"), zone)
+    instant = to_utc(F.col("wall_minute"), zone)
+    corrected = shift(instant, minutes)
+    calendar = walls.select(
+        "wall_minute", status.alias("dst"),
+        F.when(status == "ok", instant - F.col("wall_minute")).alias("utc_offset"),
+        F.when(status == "ok", F.timestamp_diff("MINUTE", corrected, to_local(corrected, zone)))
+        .alias("shifted_local_min"))
+    return checked_broadcast(calendar)
+
+
+def with_wall_status(df: DataFrame, wall: str = "wall", zone: str = DEFAULT_ZONE,
+                     calendar: DataFrame | None = None) -> DataFrame:
+    """Adds ``dst`` ('ok', 'ambiguous', 'gap'; null for a null wall)."""
+    calendar = calendar if calendar is not None else wall_calendar(df, wall, zone)
     keyed = df.withColumn("_wall_minute", minute_of(F.col(wall)))
-    minutes = (keyed.select("_wall_minute").filter(F.col("_wall_minute").isNotNull()).distinct())
-    status = dst_status(F.col("_wall_minute"), zone)
-    calendar = minutes.select(
-        "_wall_minute", status.alias("dst"),
-        F.when(status == "ok", to_utc(F.col("_wall_minute"), zone) - F.col("_wall_minute"))
-        .alias("_utc_offset"))
-    joined = keyed.join(checked_broadcast(calendar), "_wall_minute", "left")
-    return (joined.withColumn("utc", F.col(wall) + F.col("_utc_offset"))
-            .drop("_wall_minute", "_utc_offset"))
+    joined = keyed.join(calendar.select(F.col("wall_minute").alias("_wall_minute"), "dst"),
+                        "_wall_minute", "left")
+    return joined.drop("_wall_minute")
 
 
 def with_corrected_time(df: DataFrame, wall: str = "wall", zone: str = DEFAULT_ZONE,
-                        minutes: int = DEFAULT_SHIFT_MINUTES) -> DataFrame:
-    """Adds ``dst`` and ``ts_utc``: the unique instant of the wall plus the shift."""
-    return (with_wall_status(df, wall, zone).withColumn("ts_utc", shift(F.col("utc"), minutes))
-            .drop("utc"))
+                        minutes: int = DEFAULT_SHIFT_MINUTES,
+                        calendar: DataFrame | None = None, local: bool = False) -> DataFrame:
+    """Adds ``dst`` and ``ts_utc`` (the unique instant plus the shift, null unless ok).
 
-
-def with_local_time(df: DataFrame, utc: str = "ts_utc", zone: str = DEFAULT_ZONE) -> DataFrame:
-    """Adds ``local`` (the instant's wall time in ``zone``) and ``ts_local`` (text with offset)."""
-    keyed = df.withColumn("_utc_minute", minute_of(F.col(utc)))
-    minutes = keyed.select("_utc_minute").filter(F.col("_utc_minute").isNotNull()).distinct()
-    calendar = minutes.select(
-        "_utc_minute",
-        F.timestamp_diff("MINUTE", F.col("_utc_minute"),
-                         to_local(F.col("_utc_minute"), zone)).alias("_offset_min"))
-    joined = keyed.join(checked_broadcast(calendar), "_utc_minute", "left")
-    local = F.timestamp_add("MINUTE", F.col("_offset_min"), F.col(utc))
-    sign = F.when(F.col("_offset_min") < 0, F.lit("-")).otherwise(F.lit("+"))
-    absolute = F.abs(F.col("_offset_min"))
-    text = F.concat(render_wall(local), sign,
-                    F.lpad(F.floor(absolute / 60).cast("string"), 2, "0"), F.lit(":"),
-                    F.lpad((absolute % 60).cast("string"), 2, "0"))
-    return (joined.withColumn("local", local)
-            .withColumn("ts_local", F.when(F.col(utc).isNotNull(), text))
-            .drop("_utc_minute", "_offset_min"))
+    With ``local``, also adds ``local`` (the corrected time in ``zone``) and ``ts_local`` (its
+    text with the UTC offset, such as 2025-01-15 00:15:00-08:00).
+    """
+    calendar = calendar if calendar is not None else wall_calendar(df, wall, zone, minutes)
+    keyed = df.withColumn("_wall_minute", minute_of(F.col(wall)))
+    joined = keyed.join(calendar.withColumnRenamed("wall_minute", "_wall_minute"),
+                        "_wall_minute", "left")
+    out = joined.withColumn("ts_utc", shift(F.col(wall) + F.col("utc_offset"), minutes))
+    if local:
+        offset = F.col("shifted_local_min")
+        local_time = F.timestamp_add("MINUTE", offset, F.col("ts_utc"))
+        sign = F.when(offset < 0, F.lit("-")).otherwise(F.lit("+"))
+        absolute = F.abs(offset)
+        text = F.concat(render_wall(local_time), sign,
+                        F.lpad(F.floor(absolute / 60).cast("string"), 2, "0"), F.lit(":"),
+                        F.lpad((absolute % 60).cast("string"), 2, "0"))
+        out = out.withColumns({"local": local_time,
+                               "ts_local": F.when(F.col("ts_utc").isNotNull(), text)})
+    return out.drop("_wall_minute", "utc_offset", "shifted_local_min")

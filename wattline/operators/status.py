@@ -42,7 +42,8 @@ def missing_columns(header: F.Column) -> F.Column:
     return F.array_except(required, F.coalesce(header, F.array().cast("array<string>")))
 
 
-def series_checks(cells: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+def series_checks(cells: DataFrame, zone: str = DEFAULT_ZONE,
+                  calendar: DataFrame | None = None) -> DataFrame:
     """Per series: whether a kept cell has a bad time or a spring-gap time, and valid times.
 
     A cell is kept when it has a series key, a point, a time and at least one value; those are
@@ -51,7 +52,7 @@ def series_checks(cells: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     kept = (F.col("pointName").isNotNull()
             & (F.col("wall").isNotNull() | F.col("bad_text").isNotNull())
             & (F.col("n") > 0))
-    return (with_wall_status(cells.filter(has_series_key()), "wall", zone)
+    return (with_wall_status(cells.filter(has_series_key()), "wall", zone, calendar)
             .groupBy(*SERIES_KEY).agg(
                 F.bool_or(kept & F.col("bad_text").isNotNull()).alias("bad_timestamp"),
                 F.bool_or(kept & (F.col("dst") == "gap")).alias("gap"),
@@ -59,14 +60,15 @@ def series_checks(cells: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
             ))
 
 
-def file_status(manifest: DataFrame, cells: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+def file_status(manifest: DataFrame, cells: DataFrame, zone: str = DEFAULT_ZONE,
+                calendar: DataFrame | None = None) -> DataFrame:
     """Status of every manifest file: source_file, ok, reason, detail.
 
     ``manifest`` holds source_file, size_bytes and header (see :func:`supported_listing`);
     ``cells`` is the cell aggregate of the readings.
     """
     facts = file_facts(cells)
-    per_file = series_checks(cells, zone).groupBy("source_file").agg(
+    per_file = series_checks(cells, zone, calendar).groupBy("source_file").agg(
         F.bool_or("bad_timestamp").alias("bad_timestamp"),
         F.bool_or("gap").alias("gap"),
         F.bool_or(F.col("valid_times") == 0).alias("invalid_series"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattline.functions.nulls import null_if_token
 from wattline.functions.timestamps import (DEFAULT_SHIFT_MINUTES, DEFAULT_ZONE, dst_status,
                                            local_date, parse_wall, to_utc, wall_status)
-from wattline.operators.calendar import with_corrected_time, with_local_time
+from wattline.operators.calendar import with_corrected_time
 from wattline.functions.joins import checked_broadcast
 from wattline.operators.cells import SERIES_KEY
 from wattline.operators.reshape import WIDE_KEY, numeric_mean_cells, present_cells
@@ -34,10 +34,12 @@ def classify_daylight_saving(readings: DataFrame, zone: str = DEFAULT_ZONE) -> D
 
 
 def wide_rows(cells: DataFrame, zone: str = DEFAULT_ZONE,
-              minutes: int = DEFAULT_SHIFT_MINUTES) -> DataFrame:
-    """Distinct (series, wall) of present mean cells with dst status and corrected ts_utc."""
+              minutes: int = DEFAULT_SHIFT_MINUTES, calendar: DataFrame | None = None,
+              local: bool = False) -> DataFrame:
+    """Distinct (series, wall) of present mean cells with dst status and corrected ts_utc
+    (and, with ``local``, the corrected local time and its text)."""
     return with_corrected_time(present_cells(cells).select(*WIDE_KEY).distinct(), "wall",
-                               zone, minutes)
+                               zone, minutes, calendar, local)
 
 
 def without_gap_files(rows: DataFrame) -> DataFrame:
@@ -47,16 +49,16 @@ def without_gap_files(rows: DataFrame) -> DataFrame:
 
 
 def corrected_rows(cells: DataFrame, zone: str = DEFAULT_ZONE,
-                   minutes: int = DEFAULT_SHIFT_MINUTES) -> DataFrame:
+                   minutes: int = DEFAULT_SHIFT_MINUTES, calendar: DataFrame | None = None,
+                   local: bool = False) -> DataFrame:
     """Wide rows of gap-free files with ts_utc (instant plus shift, null if ambiguous)."""
-    return without_gap_files(wide_rows(cells, zone, minutes))
+    return without_gap_files(wide_rows(cells, zone, minutes, calendar, local))
 
 
 def shift_timestamps(readings: DataFrame, zone: str = DEFAULT_ZONE,
                      minutes: int = DEFAULT_SHIFT_MINUTES) -> DataFrame:
     """Corrected time of each wide row, as a UTC instant and as local text with offset."""
-    rows = with_local_time(corrected_rows(numeric_mean_cells(readings), zone, minutes),
-                           "ts_utc", zone)
+    rows = corrected_rows(numeric_mean_cells(readings), zone, minutes, local=True)
     return rows.select(*WIDE_KEY, "ts_utc", "ts_local")
 
 
@@ -91,6 +93,6 @@ def corrected_point_map(readings: DataFrame, zone: str = DEFAULT_ZONE,
     maps = (present_cells(cells).groupBy(*WIDE_KEY)
             .agg(F.map_from_entries(F.collect_list(F.struct("pointName", "mean")))
                  .alias("points")))
-    rows = with_local_time(corrected_rows(cells, zone, minutes), "ts_utc", zone)
+    rows = corrected_rows(cells, zone, minutes, local=True)
     return (maps.join(rows.select(*WIDE_KEY, "ts_utc", "ts_local"), list(WIDE_KEY))
             .select(*WIDE_KEY, "ts_utc", "ts_local", "points"))

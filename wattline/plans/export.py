@@ -18,7 +18,7 @@ from wattline.functions.joins import checked_broadcast
 from wattline.functions.names import escape_name
 from wattline.functions.render import quote_field, render_number
 from wattline.functions.timestamps import DEFAULT_SHIFT_MINUTES, DEFAULT_ZONE
-from wattline.operators.calendar import with_local_time
+from wattline.operators.calendar import wall_calendar
 from wattline.operators.cells import SERIES_KEY, cell_aggregate, has_series_key, mean_cells
 from wattline.operators.reshape import WIDE_KEY, present_cells
 from wattline.operators.status import (accepted_files, distinct_listing, file_status,
@@ -83,6 +83,15 @@ def series_summary(points: DataFrame, catalog: DataFrame) -> DataFrame:
         F.when(F.size(names) > 0, F.array_join(names, ", ")).alias("unknown_points"))
 
 
+def small_table(df: DataFrame) -> DataFrame:
+    """``df`` persisted and computed once; for per-file and per-series tables that several
+    writes read. Lost blocks are recomputed from lineage."""
+    from pyspark import StorageLevel
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
+
+
 @dataclass
 class Plan:
     """DataFrames of one export over accepted files."""
@@ -106,11 +115,12 @@ def plan_export(readings: DataFrame, manifest: DataFrame, catalog: DataFrame,
     cells = cell_aggregate(restrict_to(readings, files))
     if materialize is not None:
         cells = materialize(cells)
-    status = file_status(manifest, cells, settings.zone)
+    calendar = wall_calendar(cells, "wall", settings.zone, settings.shift_minutes)
+    status = small_table(file_status(manifest, cells, settings.zone, calendar))
     accepted = accepted_files(status)
     good_cells = restrict_to(cells, accepted)
     means = mean_cells(good_cells)
-    rows = corrected_rows(means, settings.zone, settings.shift_minutes)
+    rows = corrected_rows(means, settings.zone, settings.shift_minutes, calendar, local=True)
     points = series_points(good_cells)
     wide_counts = rows.groupBy(*SERIES_KEY).agg(F.count(F.lit(1)).alias("data_rows"))
     audit = (series_summary(points, catalog)
@@ -122,7 +132,7 @@ def plan_export(readings: DataFrame, manifest: DataFrame, catalog: DataFrame,
         "units_path": F.concat_ws("/", "folder", "units_file"),
         "data_rows": F.coalesce(F.col("data_rows"), F.lit(0).cast("bigint")),
     })
-    return Plan(status=status, cells=means, points=points, rows=rows, audit=audit)
+    return Plan(status=status, cells=means, points=points, rows=rows, audit=small_table(audit))
 
 
 def data_lines(means: DataFrame, rows: DataFrame, audit: DataFrame,
@@ -143,8 +153,7 @@ def data_lines(means: DataFrame, rows: DataFrame, audit: DataFrame,
                                   F.transform("columns", quote_field))).alias("text"))
     maps = (present.groupBy(*WIDE_KEY)
             .agg(F.map_from_entries(F.collect_list(F.struct("pointName", "mean"))).alias("pts")))
-    local = with_local_time(rows.select(*WIDE_KEY, "ts_utc"), "ts_utc", settings.zone)
-    timed = maps.join(local.select(*WIDE_KEY, "ts_local"), list(WIDE_KEY))
+    timed = maps.join(rows.select(*WIDE_KEY, "ts_local"), list(WIDE_KEY))
     body = timed.join(series, list(SERIES_KEY)).select(
         "folder", "data_file", "wall",
         F.concat_ws(",", F.concat(
@@ -289,7 +298,7 @@ def execute_export(spark: SparkSession, readings: DataFrame, manifest: DataFrame
     plan = plan_export(readings, manifest, catalog, settings,
                        materialize=lambda df: storage.reliable_checkpoint(spark, df))
     plan = Plan(plan.status, plan.cells, plan.points, plan.rows,
-                merged_superseded(spark, out_dir, plan.audit, plan.status))
+                small_table(merged_superseded(spark, out_dir, plan.audit, plan.status)))
     skip = finished_files(spark, out_dir, plan) if resume else None
     lines = write_run(spark, plan, catalog, out_dir, run, settings, skip)
     return ExportResult(plan=plan, lines=lines,

@@ -59,57 +59,67 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
-def publish_partitioned_text(spark: SparkSession, staging: str, out_dir: str,
-                             column: str = "rel_path") -> int:
-    """Move each ``{column}=<value>`` folder's single text file to ``out_dir/<value>``.
-
-    Partition values are the target paths relative to ``out_dir``; Spark percent-escapes them in
-    folder names and they are unescaped here. An existing target file is replaced in one rename
-    (never appended to). Returns the number of files moved.
-    """
-    jvm = _jvm(spark)
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    Path = jvm.org.apache.hadoop.fs.Path
-    fs, staging_path = _fs_for(spark, staging)
-    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(staging_path.toUri(), conf)
-    overwrite = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
-    unescape = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
-    prefix = f"{column}="
-    moved = 0
-    if not fs.exists(staging_path):
-        return 0
-    for status in fs.listStatus(staging_path):
-        name = status.getPath().getName()
-        if not status.isDirectory() or not name.startswith(prefix):
-            continue
-        target = Path(f"{out_dir.rstrip('/')}/{unescape(name[len(prefix):])}")
-        parts = [s.getPath() for s in fs.listStatus(status.getPath())
-                 if s.getPath().getName().startswith("part-")]
-        if len(parts) != 1:
-            raise RuntimeError(f"expected one written file in {name}, found {len(parts)}")
-        fs.mkdirs(target.getParent())
-        context.rename(parts[0], target, _rename_options(jvm, overwrite))
-        moved += 1
-    return moved
-
-
-def _rename_options(jvm, option):
-    arr = jvm.java.lang.reflect.Array.newInstance(option.getClass(), 1)
-    arr[0] = option
-    return arr
+def _arrow_fs(uri: str):
+    import pyarrow.fs as pafs
+    if uri.startswith("file:") and not uri.startswith("file://"):
+        uri = "file://" + uri[len("file:"):]
+    return pafs.FileSystem.from_uri(uri)
+
+
+def _file_writer(out_dir: str, staging: str):
+    """A mapInArrow function writing contiguous (rel_path, text) rows as one file per path."""
+
+    def write(batches):
+        import uuid
+
+        import pyarrow as pa
+        fs, root = _arrow_fs(out_dir)
+        _, stage = _arrow_fs(staging)
+        fs.create_dir(stage, recursive=True)
+        state = {"path": None, "stream": None, "tmp": None, "files": 0, "bytes": 0}
+
+        def finish():
+            if state["stream"] is None:
+                return
+            state["stream"].close()
+            target = f"{root.rstrip('/')}/{state['path']}"
+            fs.create_dir(target.rsplit("/", 1)[0], recursive=True)
+            fs.move(state["tmp"], target)
+            state["files"] += 1
+            state["stream"] = None
+
+        for batch in batches:
+            for path, text in zip(batch.column("rel_path").to_pylist(),
+                                  batch.column("text").to_pylist()):
+                if path != state["path"]:
+                    finish()
+                    state["path"] = path
+                    state["tmp"] = f"{stage}/{uuid.uuid4().hex}"
+                    state["stream"] = fs.open_output_stream(state["tmp"])
+                data = (text + "\n").encode("utf-8")
+                state["stream"].write(data)
+                state["bytes"] += len(data)
+        finish()
+        yield pa.RecordBatch.from_pydict({"files": [state["files"]], "bytes": [state["bytes"]]})
+
+    return write
 
 
 def write_text_files(spark: SparkSession, lines: DataFrame, out_dir: str, staging: str) -> int:
     """Write ``lines`` (rel_path, line, text) as one text file per rel_path under ``out_dir``.
 
-    All lines of one file go to one task (a file has one writer), sorted by line within the
-    task; the partitioned writer then emits exactly one file per rel_path.
+    Lines are hash-partitioned by file and sorted by line within each task, so every file is
+    written by exactly one task, which streams it into this run's staging folder and then moves
+    it into place, replacing any earlier file of that name. Files are spread over all tasks;
+    nothing passes through the driver but the count of files written.
     """
-    (lines.repartition("rel_path")
-     .sortWithinPartitions("rel_path", "line")
-     .select("rel_path", "text")
-     .write.mode("overwrite").partitionBy("rel_path").text(staging))
-    return publish_partitioned_text(spark, staging, out_dir)
+    from pyspark.sql import functions as F
+    from wattline.sources.workbook import ship_package
+    ship_package(spark)
+    ordered = (lines.repartition("rel_path").sortWithinPartitions("rel_path", "line")
+               .select("rel_path", "text"))
+    written = ordered.mapInArrow(_file_writer(out_dir, staging), "files long, bytes long")
+    return int(written.agg(F.sum("files")).first()[0] or 0)
 
 
 def existing_files(spark: SparkSession, out_dir: str) -> DataFrame:
