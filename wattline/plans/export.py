@@ -135,12 +135,14 @@ def plan_export(readings: DataFrame, manifest: DataFrame, catalog: DataFrame,
     return Plan(status=status, cells=means, points=points, rows=rows, audit=small_table(audit))
 
 
-def data_lines(means: DataFrame, rows: DataFrame, audit: DataFrame,
-               settings: ExportSettings = ExportSettings()) -> DataFrame:
-    """Lines of every data file: folder, data_file, line (0 = header) and text.
-
-    Each wide row is rendered on its own: the series' sorted point list (bounded by the number of
-    point names) is joined to it and mapped to quoted fields.
+def data_text(means: DataFrame, rows: DataFrame, audit: DataFrame,
+              settings: ExportSettings = ExportSettings()) -> DataFrame:
+    """Unnumbered lines of every data file: folder, data_file, line, wall and text.
+
+    The header has line 0 and a null wall; every wide row has line 1 and its wall, so sorting a
+    file's lines by (line, wall) gives the written order without numbering them. Each wide row
+    is rendered on its own: the series' sorted point list (bounded by the number of point names)
+    is joined to it and mapped to quoted fields.
     """
     present = present_cells(means)
     columns = present.groupBy(*SERIES_KEY).agg(
@@ -160,7 +162,18 @@ def data_lines(means: DataFrame, rows: DataFrame, audit: DataFrame,
             F.array(quote_field(F.col("ts_local"))),
             F.transform("columns", lambda c: quote_field(render_number(F.col("pts")[c])))
         )).alias("text"))
-    numbered = number_lines(body, ("folder", "data_file"), "wall")
+    return (header.withColumn("wall", F.lit(None).cast("timestamp_ntz"))
+            .unionByName(body.withColumn("line", F.lit(1).cast("bigint"))))
+
+
+def data_lines(means: DataFrame, rows: DataFrame, audit: DataFrame,
+               settings: ExportSettings = ExportSettings()) -> DataFrame:
+    """Lines of every data file: folder, data_file, line (0 = header, then 1, 2, ... in wall
+    order) and text."""
+    text = data_text(means, rows, audit, settings)
+    header = text.filter(F.col("line") == 0).select("folder", "data_file", "line", "text")
+    numbered = number_lines(text.filter(F.col("line") > 0).drop("line"),
+                            ("folder", "data_file"), "wall")
     return header.unionByName(numbered.select("folder", "data_file", "line", "text"))
 
 
@@ -208,6 +221,21 @@ def plan_lines(plan: Plan, catalog: DataFrame, settings: ExportSettings) -> Data
     return data.unionByName(units)
 
 
+def plan_text(plan: Plan, catalog: DataFrame, settings: ExportSettings) -> DataFrame:
+    """All bundle lines of the winning series for writing: rel_path, line, wall, text.
+
+    A file's lines are in order when sorted by (line, wall); data lines carry no line numbers,
+    so writing them needs no global numbering pass.
+    """
+    winners = plan.audit.filter(~F.col("superseded"))
+    data = data_text(plan.cells, plan.rows, winners, settings).select(
+        F.concat_ws("/", "folder", "data_file").alias("rel_path"), "line", "wall", "text")
+    units = units_lines(plan.points, winners, catalog).select(
+        F.concat_ws("/", "folder", "units_file").alias("rel_path"), "line",
+        F.lit(None).cast("timestamp_ntz").alias("wall"), "text")
+    return data.unionByName(units)
+
+
 def meta_dir(out_dir: str) -> str:
     return f"{out_dir.rstrip('/')}/_wattline"
 
@@ -219,7 +247,7 @@ def write_run(spark: SparkSession, plan: Plan, catalog: DataFrame, out_dir: str,
 
     Status is written first. Bundles of files in ``skip_written`` are not rewritten. The run's
     status and audit rows go to run-partitioned tables, replacing rows of the same run only.
-    Returns the lines written (rel_path, line, text).
+    Returns the lines written (rel_path, line, text), numbered only when they are read.
     """
     meta = meta_dir(out_dir)
     status = plan.status.withColumn("run", F.lit(run))
@@ -229,12 +257,13 @@ def write_run(spark: SparkSession, plan: Plan, catalog: DataFrame, out_dir: str,
     if skip_written is not None:
         audit = audit.join(checked_broadcast(skip_written), "source_file", "left_anti")
     staging = f"{meta}/staging-{storage.new_run_id()}"
-    lines = plan_lines(Plan(plan.status, plan.cells, plan.points, plan.rows, audit),
-                       catalog, settings)
+    pending = Plan(plan.status, plan.cells, plan.points, plan.rows, audit)
     try:
-        storage.write_text_files(spark, lines, out_dir, staging)
+        storage.write_text_files(spark, plan_text(pending, catalog, settings), out_dir, staging,
+                                 order=("line", "wall"))
     finally:
         storage.remove_own_folder(spark, staging)
+    lines = plan_lines(pending, catalog, settings)
     (plan.audit.withColumn("run", F.lit(run)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(f"{meta}/audit"))
     (plan.status.filter(F.col("ok")).select("source_file").withColumn("run", F.lit(run))

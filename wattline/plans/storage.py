@@ -27,9 +27,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def reliable_checkpoint(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """``df`` materialized in the shared checkpoint folder, with its lineage cut."""
-    checkpoint_root(spark)
-    return df.checkpoint(eager=True)
+    """``df`` written once as a Parquet table in the shared checkpoint folder and read back.
+
+    The lineage is cut as with ``DataFrame.checkpoint``, but the table is computed in a single
+    job (an RDD checkpoint computes it once to count and again to save) and stored by column,
+    so later reads prune columns and push filters into the scan. A lost executor re-reads it.
+    """
+    path = f"{checkpoint_root(spark)}/tables/{new_run_id()}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def new_run_id() -> str:
@@ -105,10 +111,11 @@ def _file_writer(out_dir: str, staging: str):
     return write
 
 
-def write_text_files(spark: SparkSession, lines: DataFrame, out_dir: str, staging: str) -> int:
-    """Write ``lines`` (rel_path, line, text) as one text file per rel_path under ``out_dir``.
+def write_text_files(spark: SparkSession, lines: DataFrame, out_dir: str, staging: str,
+                     order: tuple[str, ...] = ("line",)) -> int:
+    """Write ``lines`` (rel_path, text and the ``order`` columns) as one text file per rel_path.
 
-    Lines are hash-partitioned by file and sorted by line within each task, so every file is
+    Lines are hash-partitioned by file and sorted by ``order`` within each task, so every file is
     written by exactly one task, which streams it into this run's staging folder and then moves
     it into place, replacing any earlier file of that name. Files are spread over all tasks;
     nothing passes through the driver but the count of files written.
@@ -116,7 +123,7 @@ def write_text_files(spark: SparkSession, lines: DataFrame, out_dir: str, stagin
     from pyspark.sql import functions as F
     from wattline.sources.workbook import ship_package
     ship_package(spark)
-    ordered = (lines.repartition("rel_path").sortWithinPartitions("rel_path", "line")
+    ordered = (lines.repartition("rel_path").sortWithinPartitions("rel_path", *order)
                .select("rel_path", "text"))
     written = ordered.mapInArrow(_file_writer(out_dir, staging), "files long, bytes long")
     return int(written.agg(F.sum("files")).first()[0] or 0)
