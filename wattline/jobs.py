@@ -313,17 +313,18 @@ def write_units_csv(spark: SparkSession, folder: str) -> DataFrame:
     return export.units_lines(result.plan.points, winners, tables.point_units(spark, folder))
 
 
-def first_delivered_file(spark: SparkSession, folder: str) -> str:
-    """The earliest listed supported file that has readings: a default single-file target."""
+def first_delivered_file(spark: SparkSession, folder: str) -> DataFrame:
+    """The earliest listed supported file that has readings (source_file, first_listed_at):
+    the default target of a single-file export. Ties on the listing time go to the least path."""
     listing = status.supported_listing(tables.input_files(spark, folder))
     with_rows = tables.readings(spark, folder).select("source_file").distinct()
-    row = (listing.join(with_rows, "source_file", "left_semi")
-           .orderBy("first_listed_at", "source_file").select("source_file").first())
-    return row.source_file
+    return (listing.join(with_rows, "source_file", "left_semi")
+            .select("source_file", "first_listed_at")
+            .orderBy(F.col("first_listed_at").asc_nulls_last(), "source_file").limit(1))
 
 
 def export_single_file(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
-    path = path or first_delivered_file(spark, folder)
+    path = path or first_delivered_file(spark, folder).first().source_file
     manifest = export.manifest_for_paths(tables.input_files(spark, folder),
                                          status.paths_frame(spark, [path]))
     return export.status_with_series(_export(spark, folder, manifest), manifest)
