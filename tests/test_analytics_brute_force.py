@@ -72,3 +72,41 @@ def test_sample_is_reproducible_and_partition_free(spark):
     b = {tuple(r) for r in sample_series_for_review(readings.repartition(7), 0.01, 3).collect()}
     assert a == b
     assert abs(len(a) - 50) <= 3 * math.sqrt(5000 * 0.01 * 0.99)
+
+
+def test_heavy_buildings_match_exact_shares(spark, data_dir):
+    import collections
+    import os
+
+    import pyarrow.parquet as pq
+
+    from wattline.functions.nulls import NULL_TOKENS
+    from wattline.operators.analytics import approx_heavy_buildings
+    from wattline.sources import tables
+
+    folder = os.path.join(data_dir, "sf0.01")
+    names = pq.read_table(os.path.join(folder, "readings.parquet"),
+                          columns=["building"]).column("building").to_pylist()
+    counts = collections.Counter(b for b in names if b is not None and b not in NULL_TOKENS)
+    total = sum(counts.values())
+    expected = {b: n for b, n in counts.items() if n / total >= 0.01}
+    got = approx_heavy_buildings(tables.readings(spark, folder), 0.01).collect()
+    assert {r.building: r.est_rows for r in got} == expected
+    assert all(math.isclose(r.share, r.est_rows / total) for r in got)
+
+
+def test_heavy_buildings_on_odd_rows(spark):
+    from conftest import make_readings
+
+    from wattline.operators.analytics import approx_heavy_buildings
+
+    # Made-up rows: a hot building with most rows, null-token buildings that do not count,
+    # and two small buildings each holding exactly a quarter of the counted rows.
+    rows = ([("HOT", "m", "2025-01-01T00:00", "kW", "1")] * 10
+            + [("NA", "m", "2025-01-01T00:00", "kW", "1")] * 50
+            + [(None, "m", "2025-01-01T00:00", "kW", "1")] * 5
+            + [("A", "m", "2025-01-01T00:00", "kW", "1")] * 5
+            + [("B", "m", "2025-01-01T00:00", "kW", "1")] * 5)
+    got = approx_heavy_buildings(make_readings(spark, {"in/f.csv": rows}), 0.25).collect()
+    assert {r.building: (r.est_rows, r.share) for r in got} == {"HOT": (10, 0.5),
+                                                              "A": (5, 0.25), "B": (5, 0.25)}

@@ -151,7 +151,8 @@ def approx_heavy_buildings(readings: DataFrame, share: float = 0.01) -> DataFram
     """
     clean = normalize_nulls(readings.select("building")).filter(F.col("building").isNotNull())
     counts = clean.groupBy("building").agg(F.count(F.lit(1)).alias("est_rows"))
-    total = F.sum("est_rows").over(Window.partitionBy(F.lit(0)))
+    # The total is a scalar subquery: one distributed sum, not a window over a single partition.
+    total = counts.select(F.sum("est_rows")).scalar()
     shares = counts.withColumn("share", F.col("est_rows") / total)
     return shares.filter(F.col("share") >= share).select("building", "est_rows", "share")
 
