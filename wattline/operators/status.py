@@ -101,9 +101,22 @@ def accepted_files(status: DataFrame) -> DataFrame:
     return status.filter(F.col("ok")).select("source_file")
 
 
+# File lists up to this many paths are pushed into the scan as a literal IN filter.
+PUSHED_PATHS_MAX = 256
+
+
 def restrict_to(df: DataFrame, files: DataFrame) -> DataFrame:
-    """Rows of ``df`` whose source_file is in ``files``, broadcasting the list when small."""
-    return df.join(checked_broadcast(files.select("source_file")), "source_file", "left_semi")
+    """Rows of ``df`` whose source_file is in ``files``.
+
+    A list of at most ``PUSHED_PATHS_MAX`` paths (such as one streaming batch or a single-file
+    export) becomes a filter that reaches the Parquet scan, which then skips row groups by their
+    statistics. Longer lists are joined, broadcast when their size allows.
+    """
+    paths = files.select("source_file").filter(F.col("source_file").isNotNull()).distinct()
+    few = paths.limit(PUSHED_PATHS_MAX + 1).collect()
+    if len(few) <= PUSHED_PATHS_MAX:
+        return df.filter(F.col("source_file").isin([r.source_file for r in few]))
+    return df.join(checked_broadcast(paths), "source_file", "left_semi")
 
 
 def paths_frame(spark, paths: Iterable[str]) -> DataFrame:
