@@ -17,7 +17,7 @@ GOLDEN = 0.6180339887498949
 #: No document is taken more often than this.
 MOST_REPEATS = 3
 #: Rows in one window of a running sum or rank, about; larger sources are cut into such groups.
-GROUP_ROWS = 20_000
+GROUP_ROWS = 2_000
 
 
 def word_count(text: Column) -> Column:
@@ -89,7 +89,7 @@ def schedule(targets: DataFrame, slots: int, block: int) -> DataFrame:
     everything = Window.partitionBy(F.lit(0))
     running = everything.orderBy(F.col("source").isNull(), F.col("source").cast("binary"))
     total = F.sum("target").over(everything)
-    cells = max(1, min(slots, 1 << 20))
+    cells = 4 * targets.count() + 1
     stretches = (targets.filter("target > 0")
                  .withColumns({"high": F.sum("target").over(running) / total,
                                "low": (F.sum("target").over(running) - F.col("target")) / total})

@@ -4,15 +4,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm import bpe_codec, exact_dedup, mixing, quality, token_counts
+from wattline.llm import (bpe_codec, exact_dedup, mixing, quality, span_dedup, suffix_tree,
+                          token_counts, toxicity, warc)
 
 #: The vocabulary that the queries use, in the folder that TOKENIZER_DIR names.
 VOCABULARY = "byte_bpe_50k.json"
 
 
+def id_bucket(buckets: int) -> Column:
+    """A document's bucket by the CRC-32 of its id as text."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % buckets
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -50,3 +56,27 @@ def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document the mix of sources takes."""
     return mixing.mix(table(spark, folder, "documents"))
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written as a WARC record and read back through the index."""
+    pages = table(spark, folder, "pages")
+    archives = warc.new_archive_folder(pages)
+    return warc.read_records(warc.write_archives(pages, archives), archives).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def drop_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that earlier documents hold."""
+    return span_dedup.remove_repeated_passages(table(spark, folder, "documents"))
+
+
+def score_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probabilities of every document; one in ten is not learnt from."""
+    return suffix_tree.score_texts(table(spark, folder, "documents"), id_bucket(10) == 0)
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; the labels of one in three are not learnt from."""
+    return toxicity.toxicity_scores(table(spark, folder, "documents"),
+                                    table(spark, folder, "labels"), id_bucket(3) == 1)
