@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm import (bpe_codec, exact_dedup, mixing, quality, span_dedup, suffix_tree,
-                          token_counts, toxicity, warc)
+from wattline.llm import (bpe_codec, exact_dedup, mixing, near_copies, quality, span_dedup,
+                          suffix_tree, token_counts, toxicity, warc)
 
 #: The vocabulary that the queries use, in the folder that TOKENIZER_DIR names.
 VOCABULARY = "byte_bpe_50k.json"
@@ -80,3 +80,8 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document; the labels of one in three are not learnt from."""
     return toxicity.toxicity_scores(table(spark, folder, "documents"),
                                     table(spark, folder, "labels"), id_bucket(3) == 1)
+
+
+def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The component of near copies that every document belongs to."""
+    return near_copies.near_copies(table(spark, folder, "documents"))
