@@ -1,7 +1,7 @@
 """Shared-storage helpers: the checkpoint folder, run folders and moving written files.
 
-Files are written by Spark executors into a staging folder and then moved into place with the
-Hadoop FileSystem API, which works the same on local disks, HDFS and object stores.
+Files are written by Spark executors into a staging folder and then moved into place through
+Arrow's file systems, which cover local disks, HDFS and object stores.
 """
 
 from __future__ import annotations
@@ -65,10 +65,16 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
-def _arrow_fs(uri: str):
+def arrow_filesystem(uri: str):
+    """The Arrow file system of a folder and the folder's path in it.
+
+    Spark and Arrow name some stores differently: ``file:/x`` is ``file:///x`` here, and the
+    schemes ``s3a`` and ``s3n`` are ``s3``.
+    """
+    import re
+
     import pyarrow.fs as pafs
-    if uri.startswith("file:") and not uri.startswith("file://"):
-        uri = "file://" + uri[len("file:"):]
+    uri = re.sub(r"^file:/(?!/)", "file:///", re.sub(r"^s3[an]:", "s3:", uri))
     return pafs.FileSystem.from_uri(uri)
 
 
@@ -79,8 +85,8 @@ def _file_writer(out_dir: str, staging: str):
         import uuid
 
         import pyarrow as pa
-        fs, root = _arrow_fs(out_dir)
-        _, stage = _arrow_fs(staging)
+        fs, root = arrow_filesystem(out_dir)
+        _, stage = arrow_filesystem(staging)
         fs.create_dir(stage, recursive=True)
         state = {"path": None, "stream": None, "tmp": None, "files": 0, "bytes": 0}
 
