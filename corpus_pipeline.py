@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattline.llm import bpe_codec, exact_dedup, mixing, quality
+from wattline.llm import bpe_codec, exact_dedup, mixing, near_copies, quality
 from wattline.llm.queries import table, vocabulary_path
 from wattline.plans.storage import reliable_checkpoint
 
@@ -27,6 +27,11 @@ def exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
     return exact_dedup.drop_exact_copies(docs)
 
 
+def similar_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One document of each group of near copies."""
+    return near_copies.drop_near_copies(docs)
+
+
 def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
     return mixing.repeat_by_mix(docs)
@@ -40,6 +45,7 @@ def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 STAGES: list[tuple[str, Stage]] = [
     ("quality_rules", quality_rules),
     ("exact_copies", exact_copies),
+    ("similar_texts", similar_texts),
     ("source_mix", source_mix),
     ("token_ids", token_ids),
 ]

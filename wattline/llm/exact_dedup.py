@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattline.llm.text import packed
 from wattline.plans.storage import reliable_checkpoint
 
 #: A digest with more than this share of all rows is heavy; at most 1 / HEAVY_SHARE can be.
@@ -61,17 +62,14 @@ def drop_exact_copies(documents: DataFrame) -> DataFrame:
     The few columns of a decision are joined back, never the texts. Rows that repeat an id
     together with its text are told apart by nothing but their other columns; one of them stays.
     """
-    key = {"_id": F.col("doc_id").cast("long"), "_digest": normalised_digest(F.col("text")),
-           "_length": F.coalesce(F.length("text"), F.lit(0))}
-    groups = exact_groups(documents)
+    spark, groups = documents.sparkSession, exact_groups(documents)
     dropped = groups.filter(~F.col("kept"))
     # A dropped row that shares id and digest with the row that stays cannot be dropped by key.
-    repeated = dropped.filter(F.col("doc_id").eqNullSafe(F.col("keep_id")))
-    spark = documents.sparkSession
-    gone = reliable_checkpoint(spark, dropped.filter(~F.col("doc_id").eqNullSafe(F.col("keep_id")))
-                               .select("doc_id", "text_sha256").distinct())
-    twice = reliable_checkpoint(spark, repeated.select("doc_id", "text_sha256").distinct())
-    keyed = documents.withColumns(key)
+    same_id = F.col("doc_id").eqNullSafe(F.col("keep_id"))
+    gone = reliable_checkpoint(spark, dropped.filter(~same_id).select("doc_id", "text_sha256").distinct())
+    twice = reliable_checkpoint(spark, dropped.filter(same_id).select("doc_id", "text_sha256").distinct())
+    keyed = packed(documents, _id=F.col("doc_id").cast("long"), _digest=normalised_digest(F.col("text")),
+                   _length=F.coalesce(F.length("text"), F.lit(0)))
 
     def match(side: DataFrame) -> Column:
         return (keyed["_id"].eqNullSafe(side["doc_id"])) & (keyed["_digest"] == side["text_sha256"])
@@ -80,4 +78,4 @@ def drop_exact_copies(documents: DataFrame) -> DataFrame:
     copies = Window.partitionBy("_id", "_digest").orderBy(F.desc("_length"))
     one_each = (keyed.join(twice, match(twice), "left_semi")
                 .withColumn("_copy", F.row_number().over(copies)).filter("_copy = 1"))
-    return once.unionByName(one_each.drop("_copy")).drop(*key)
+    return once.select("_doc").unionByName(one_each.select("_doc")).select("_doc.*")

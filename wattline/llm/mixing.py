@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattline.llm.text import packed
 from wattline.plans.storage import reliable_checkpoint
 
 GOLDEN = 0.6180339887498949
@@ -147,8 +148,22 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> DataFrame
                - F.greatest(F.col("start"), F.col("block") * block))
     taken = (covered.join(times, F.col("source").eqNullSafe(F.col("_source"))
                           & (F.col("block") == F.col("_block")), "left")
-             .groupBy("doc_id", "source", "start", "size", "source_size", "target")
+             .groupBy("doc_id", "shuffled", "source", "start", "size", "source_size", "target")
              .agg(F.coalesce(F.sum(overlap * F.col("times")), F.lit(0)).alias("taken")))
     empty = placed.filter("size = 0").withColumn("taken", F.lit(0))
     return taken.unionByName(empty, allowMissingColumns=True).select(
-        "doc_id", "size", "source_size", "target", F.col("taken").cast("long"), "source")
+        "doc_id", "size", "source_size", "target", F.col("taken").cast("long"), "source", "shuffled")
+
+
+def repeat_by_mix(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
+    """The rows of ``documents`` as often as the mix takes them, with all their columns.
+
+    Only whole documents are taken: as often as their words are on average, rounded.
+    """
+    taken = mix(documents, weights).filter("taken > 0").groupBy(
+        F.col("doc_id").alias("_id"), F.col("shuffled").alias("_key")).agg(
+        F.round(F.sum("taken") / F.sum("size")).cast("int").alias("_times"))
+    taken = reliable_checkpoint(documents.sparkSession, taken.filter("_times > 0"))
+    keyed = packed(documents, _own=F.col("doc_id").cast("long"), _hash=F.xxhash64("doc_id", "text"))
+    return (keyed.join(taken, F.col("_own").eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("_key")))
+            .select("_doc", F.explode(F.sequence(F.lit(1), F.col("_times")))).select("_doc.*"))

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattline.llm.components import components
-from wattline.llm.text import WordHashes, arrow_map, lists, mix, text_bytes, windows
+from wattline.llm.text import WordHashes, arrow_map, lists, mix, packed, text_bytes, windows
 from wattline.plans.storage import reliable_checkpoint
 from wattline.sources.workbook import ship_package
 
@@ -40,7 +40,7 @@ CLASS = 1.5
 #: Parts beyond those in which similar sets can differ; so many parts agree at least.
 SPARE = 3
 #: Shingles held by one search, about.
-SLICE = 1_500_000
+SLICE = 200_000
 #: Up to so many nodes are broadcast to pick their texts; more are joined by a shuffle.
 BROADCAST_NODES = 200_000
 #: How much more a long list's probe costs than a step of the heap (the factor mu of DivideSkip).
@@ -262,12 +262,14 @@ def _sets(spark, texts: DataFrame, nodes: DataFrame, names: list[str]) -> DataFr
 
 
 def near_copies(documents: DataFrame) -> DataFrame:
-    """Per row: doc_id, n_shingles and component_id.
+    """Per row: doc_id, n_shingles, component_id, text_key and kept.
 
     A component holds all documents that a chain of similar pairs connects; its id is the least
     doc_id in it. Words are compared without regard to the case of A-Z. A text without words, or
     null, has no shingles and is alone. A null id is never the least, unless all are null.
-    Repeated rows are equal documents. Other columns are ignored.
+    ``kept`` marks one document of each component, the one with the least id; text_key, a hash of
+    id and text, tells apart rows that share an id. Rows that repeat both are one document. Other
+    columns are ignored.
     """
     spark = documents.sparkSession
     ship_package(spark)
@@ -278,11 +280,12 @@ def near_copies(documents: DataFrame) -> DataFrame:
         "doc_id long, row long, text_key long, size long, high long, low long, keys array<bigint>"))
     groups = (described.filter("size > 0").groupBy("high", "low")
               .agg(F.min("row").alias("node"), F.min_by("text_key", "row").alias("text_key"),
-                   F.min("doc_id").alias("least_id"), F.first("size").alias("size"), F.first("keys").alias("keys")))
+                   F.first("keys").alias("keys")))
     blocks = reliable_checkpoint(spark, _blocks(groups))
     slim = reliable_checkpoint(spark, described.filter("size > 0").groupBy("high", "low").agg(
         F.min("row").alias("node"), F.min_by("text_key", "row").alias("text_key"),
-        F.min("doc_id").alias("least_id"), F.first("size").alias("size")))
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("least"),
+        F.first("size").alias("size")))
     members = reliable_checkpoint(spark, blocks.join(slim.select("node", "text_key", "size"), "node"))
 
     held = members.groupBy("block").agg(F.ceil(F.sum("size") / SLICE).alias("slices"))
@@ -309,11 +312,21 @@ def near_copies(documents: DataFrame) -> DataFrame:
     connected = components(links)
 
     named = slim.join(connected, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    named = reliable_checkpoint(spark, named.select("high", "low", "root", "least_id"))
-    least = named.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    classes = reliable_checkpoint(spark, named.join(least, "root").select("high", "low", "component_id"))
-    return (described.select("doc_id", "size", "high", "low")
+    named = reliable_checkpoint(spark, named.select("high", "low", "root", "least"))
+    least = named.groupBy("root").agg(F.min("least").alias("least"))
+    classes = reliable_checkpoint(spark, named.drop("least").join(least, "root").select(
+        "high", "low", F.col("least.doc_id").alias("least_id"), F.col("least.text_key").alias("least_key")))
+    alone = F.col("size") == 0
+    return (described.select("doc_id", "text_key", "size", "high", "low")
             .join(classes, ["high", "low"], "left")
             .select("doc_id", F.col("size").alias("n_shingles"),
-                    F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-                    .alias("component_id")))
+                    F.when(alone, F.col("doc_id")).otherwise(F.col("least_id")).alias("component_id"), "text_key",
+                    (alone | (F.col("text_key") == F.col("least_key"))).alias("kept")))
+
+
+def drop_near_copies(documents: DataFrame) -> DataFrame:
+    """One document of each component, with all its columns."""
+    gone = reliable_checkpoint(documents.sparkSession, near_copies(documents).filter(~F.col("kept"))
+                               .select("text_key").distinct())
+    keyed = packed(documents, text_key=F.xxhash64("doc_id", "text"))
+    return keyed.join(gone, "text_key", "left_anti").select("_doc.*")

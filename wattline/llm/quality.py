@@ -14,8 +14,9 @@ from functools import cache
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from wattline.llm.text import WordHashes, arrow_map, text_bytes, windows
+from wattline.llm.text import WordHashes, arrow_map, packed, text_bytes, windows
 from wattline.plans.storage import reliable_checkpoint
 
 #: Width of a sketch's bins.
@@ -67,23 +68,19 @@ def measure(text: bytes) -> tuple[int, ...]:
             int(counts[_CAPITALS].sum()), int(counts[~_WHITE].sum()))
 
 
-def measured(documents: DataFrame) -> DataFrame:
-    """``documents`` with the columns of METRICS in a struct named ``_metrics``, others kept."""
-    kept = [f for f in documents.schema if f.name != "_text"]
+def measured(rows: DataFrame) -> DataFrame:
+    """``rows`` with the counts of METRICS, in a struct ``_metrics``, in place of ``_bytes``."""
+    kept = [f for f in rows.schema if f.name != "_bytes"]
     names = [field.split()[0] for field in METRICS.split(", ")]
 
     def work(batch):
-        values = zip(*map(measure, batch.column("_text").to_pylist()), strict=True)
-        return ({f"_{i}": batch.column(f"_{i}") for i in range(len(kept))}
-                | dict(zip(names, values, strict=True)))
+        values = np.array([measure(t) for t in batch.column("_bytes").to_pylist()], dtype=np.int64)
+        return ({f.name: batch.column(f.name) for f in kept}
+                | dict(zip(names, values.reshape(-1, len(names)).T.copy(), strict=True)))
 
-    # Columns travel by position, so that any names may occur in the table.
-    rows = documents.select(*(F.col(f"`{f.name}`").alias(f"_{i}") for i, f in enumerate(kept)),
-                            text_bytes(F.col("text")).alias("_text"))
-    schema = ", ".join([*(f"_{i} {f.dataType.simpleString()}" for i, f in enumerate(kept)), METRICS])
-    return arrow_map(rows, work, schema).select(
-        *(F.col(f"_{i}").alias(f.name) for i, f in enumerate(kept)),
-        F.struct(*names).alias("_metrics"))
+    schema = StructType([*kept, *(StructField(n, LongType()) for n in names)])
+    return arrow_map(rows.select(*(f.name for f in kept), "_bytes"), work, schema).select(
+        *(f.name for f in kept), F.struct(*names).alias("_metrics"))
 
 
 def _ratio(name: str):
@@ -158,9 +155,9 @@ def quality_report(documents: DataFrame) -> DataFrame:
     words in repeated runs. A null text has no words and fails. Null languages and sources are
     groups of their own; repeated rows are judged one by one; other columns are ignored.
     """
-    rows = documents.select(F.col("doc_id").cast("long"), "lang", "source", "text")
-    slim = measured(rows).drop("text")
-    metrics = reliable_checkpoint(documents.sparkSession, slim)
+    rows = documents.select(F.col("doc_id").cast("long"), "lang", "source",
+                            text_bytes(F.col("text")).alias("_bytes"))
+    metrics = reliable_checkpoint(documents.sparkSession, measured(rows))
     return judged(metrics, cutoffs(metrics)).select(
         "doc_id", "_metrics.n_words", "_metrics.word_chars", "_metrics.n_symbols",
         "_metrics.n_dup_lines", "_metrics.n_repeat_words",
@@ -173,7 +170,6 @@ def keep_good(documents: DataFrame) -> DataFrame:
     A first pass gathers the sketches; a second measures again and filters in place, so that no
     text is shuffled.
     """
-    groups = reliable_checkpoint(documents.sparkSession, cutoffs(
-        measured(documents.select("lang", "source", "text")).drop("text")))
-    return (judged(measured(documents), groups).filter("_kept")
-            .drop("_metrics", "_base_failed", "_kept"))
+    rows = packed(documents, lang=F.col("lang"), source=F.col("source"), _bytes=text_bytes(F.col("text")))
+    groups = reliable_checkpoint(documents.sparkSession, cutoffs(measured(rows.drop("_doc"))))
+    return judged(measured(rows), groups).filter("_kept").select("_doc.*")

@@ -14,6 +14,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wattline.sources.workbook import ship_package
 
@@ -28,10 +29,19 @@ def text_bytes(text: Column) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
-def arrow_map(rows: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
+def packed(documents: DataFrame, **columns: Column) -> DataFrame:
+    """``documents`` as one struct ``_doc`` beside new ``columns``, so that no names can clash.
+
+    ``select("_doc.*")`` gives the table back.
+    """
+    return documents.select(F.struct("*").alias("_doc"), *(c.alias(n) for n, c in columns.items()))
+
+
+def arrow_map(rows: DataFrame, work: Callable[[pa.RecordBatch], dict],
+              schema: str | StructType) -> DataFrame:
     """``work`` applied to batches of at most CHUNK_ROWS rows; it returns columns by name."""
     ship_package(rows.sparkSession)
-    names = [field.split()[0] for field in _fields(schema)]
+    names = schema.names if isinstance(schema, StructType) else [f.split()[0] for f in _fields(schema)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
