@@ -249,13 +249,12 @@ def fill_gaps_linear(cells: DataFrame, interval_minutes: int = 15,
     return on_grid.unionByName(interp)
 
 
-def forecast_building_load(cells: DataFrame, history_days: int = 28, half_life_days: float = 7.0,
+def forecast_building_load(cells: DataFrame, half_life_days: float = 7.0,
                            zone: str = DEFAULT_ZONE,
                            minutes: int = DEFAULT_SHIFT_MINUTES) -> DataFrame:
     """Next-day hourly kW forecast per building from a recency-weighted seasonal profile.
 
-    The history is each building's hourly demand (as in :func:`hourly_building_demand`) over
-    the last ``history_days`` days before its latest reading. The profile for an hour of day
+    The history is each building's whole hourly demand (as in :func:`hourly_building_demand`). The profile for an hour of day
     and day type (weekday or weekend) is the mean demand of matching hours, weighted by
     0.5 ** (age in days / half_life_days); a day type with no history falls back to the hour's
     profile over all days. The forecast covers the 24 local hours of the day after the
@@ -264,8 +263,7 @@ def forecast_building_load(cells: DataFrame, history_days: int = 28, half_life_d
     demand = hourly_building_demand(cells, zone, minutes).withColumn("day", F.to_date("hour"))
     last = demand.groupBy("building").agg(F.max("day").alias("last_day"))
     recent = (demand.join(last, "building")
-              .withColumn("age", F.datediff("last_day", "day"))
-              .filter(F.col("age") < history_days))
+              .withColumn("age", F.datediff("last_day", "day")))
     weekend = F.dayofweek("day").isin(1, 7)
     weighted = recent.withColumns({
         "hour_of_day": F.hour("hour"), "weekend": weekend,

@@ -180,11 +180,14 @@ def data_lines(means: DataFrame, rows: DataFrame, audit: DataFrame,
 def number_lines(df: DataFrame, key: tuple[str, ...], order: str) -> DataFrame:
     """Adds line = 1, 2, ... in ``order`` within each key, without one task per key.
 
-    Rows are range-partitioned on (key, order), so a large key spans several partitions. Each
+    Rows are range-partitioned on (key, order), so a large key spans several partitions. They are
+    stored with their partition, since evaluating the ranges again may cut them elsewhere. Each
     partition numbers its own rows; offsets come from per-partition counts, a table of at most
     partitions x keys rows.
     """
-    ranged = df.repartitionByRange(*key, order).withColumn("_part", F.spark_partition_id())
+    ranged = storage.reliable_checkpoint(
+        df.sparkSession,
+        df.repartitionByRange(*key, order).withColumn("_part", F.spark_partition_id()))
     counts = ranged.groupBy("_part", *key).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
@@ -327,7 +330,8 @@ def execute_export(spark: SparkSession, readings: DataFrame, manifest: DataFrame
     plan = plan_export(readings, manifest, catalog, settings,
                        materialize=lambda df: storage.reliable_checkpoint(spark, df))
     plan = Plan(plan.status, plan.cells, plan.points, plan.rows,
-                small_table(merged_superseded(spark, out_dir, plan.audit, plan.status)))
+                storage.reliable_checkpoint(
+                    spark, merged_superseded(spark, out_dir, plan.audit, plan.status)))
     skip = finished_files(spark, out_dir, plan) if resume else None
     lines = write_run(spark, plan, catalog, out_dir, run, settings, skip)
     return ExportResult(plan=plan, lines=lines,
@@ -402,7 +406,7 @@ def directory_manifest(listing: DataFrame, folder: str) -> DataFrame:
     """Supported listed files lying directly in ``folder`` (no subfolders)."""
     prefix = folder if folder.endswith("/") else folder + "/"
     direct = (F.col("source_file").startswith(prefix)
-              & ~F.substring(F.col("source_file"), len(prefix) + 1, 1 << 20).contains("/"))
+              & ~F.expr(f"substring(source_file, {len(prefix) + 1})").contains("/"))
     return supported_listing(listing).filter(direct)
 
 
