@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from wattline.operators import analytics, cleaning, quality, reshape, status, timefix, units
 from wattline.operators.cells import cell_aggregate, materialized_cells, mean_cells
 from wattline.plans import export
-from wattline.plans.storage import checkpoint_root, new_run_id
-from wattline.sources import tables
+from wattline.plans.storage import (checkpoint_root, new_run_id, reliable_checkpoint,
+                                    report_files)
+from wattline.sources import csv_text, delivered, tables, workbook
 
 
 def _export_dir(spark: SparkSession) -> str:
@@ -33,7 +34,10 @@ def normalize_null_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def coerce_numeric_values(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.coerce_numeric_values(tables.readings(spark, folder))
+    """Numeric values of clean files; the file status is stored as a report."""
+    readings = tables.readings(spark, folder)
+    files = report_files(spark, "coerce_numeric_values", cleaning.numeric_status(readings))
+    return cleaning.coerce_numeric_values(readings, files)
 
 
 def drop_null_series_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -344,6 +348,20 @@ def export_file_list(spark: SparkSession, folder: str,
     return export.status_with_series(_export(spark, folder, manifest), manifest)
 
 
+def export_paths(spark: SparkSession, paths: list[str], out_dir: str,
+                 catalog: DataFrame | None = None,
+                 settings: export.ExportSettings = export.ExportSettings()) -> DataFrame:
+    """Writes the bundles of CSV files and workbooks on storage under ``out_dir``.
+
+    ``paths`` are files or folders; ``catalog`` (pointName, Units) is the default one if absent.
+    Returns source_file, ok, reason and the number of bundles written for every file.
+    """
+    manifest, readings = delivered.read_delivered(spark, paths)
+    catalog = catalog if catalog is not None else units.default_catalog(spark)
+    result = export.execute_export(spark, readings, manifest, catalog, out_dir, settings)
+    return export.status_with_series(result, manifest)
+
+
 def export_incremental(spark: SparkSession, folder: str, cutoff=None) -> DataFrame:
     listing = tables.input_files(spark, folder)
     manifest = status.supported_listing(listing)
@@ -369,18 +387,23 @@ def csv_header_variants(spark: SparkSession, folder: str) -> DataFrame:
 # Raw file readers
 
 def scan_csv_texts(spark: SparkSession, folder: str) -> DataFrame:
-    from wattline.sources import csv_text
-    return csv_text.scan_csv_texts(tables.read_table(spark, folder, "csv_texts"))
+    """Readings of raw CSV texts; the file status is stored as a report."""
+    files = reliable_checkpoint(spark, csv_text.judged_texts(
+        tables.read_table(spark, folder, "csv_texts")))
+    report_files(spark, "scan_csv_texts", csv_text.csv_file_status(files))
+    return csv_text.csv_readings(files)
 
 
 def csv_malformed_records(spark: SparkSession, folder: str) -> DataFrame:
-    from wattline.sources import csv_text
     return csv_text.csv_malformed_records(tables.read_table(spark, folder, "csv_texts"))
 
 
 def scan_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    from wattline.sources import workbook
-    return workbook.scan_workbooks(tables.read_table(spark, folder, "workbooks"))
+    """Readings of workbooks; the file status is stored as a report."""
+    workbooks = tables.read_table(spark, folder, "workbooks")
+    decoded = reliable_checkpoint(spark, workbook.decoded_workbooks(workbooks))
+    report_files(spark, "scan_workbooks", workbook.workbook_status(workbooks, decoded))
+    return workbook.workbook_readings(decoded)
 
 
 def forecast_building_load(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from wattline.functions.nulls import TEXT_COLUMNS, is_token, normalize_nulls
 from wattline.functions.numbers import parse_number, parses_as_number
 from wattline.operators.cells import REQUIRED_COLUMNS, typed_readings
-from wattline.operators.status import missing_columns, restrict_to, supported_listing
+from wattline.operators.status import (accepted_files, missing_columns, restrict_to,
+                                       supported_listing)
 
 
 def normalize_null_tokens(readings: DataFrame) -> DataFrame:
@@ -17,23 +18,23 @@ def normalize_null_tokens(readings: DataFrame) -> DataFrame:
     return normalize_nulls(readings.select(*cols))
 
 
-def non_numeric_files(readings: DataFrame) -> DataFrame:
-    """source_file of files holding a present value that is not a number."""
-    typed = typed_readings(readings)
-    return (typed.groupBy("source_file").agg(F.bool_or("value_bad").alias("bad"))
-            .filter(F.col("bad")).select("source_file"))
+def numeric_status(readings: DataFrame) -> DataFrame:
+    """Per file: ok, or 'non_numeric_value' when a present value is not a number."""
+    bad = F.coalesce(F.bool_or("value_bad"), F.lit(False))
+    return (typed_readings(readings).groupBy("source_file").agg(bad.alias("bad"))
+            .select("source_file", (~F.col("bad")).alias("ok"),
+                    F.when(F.col("bad"), F.lit("non_numeric_value")).alias("reason")))
 
 
-def coerce_numeric_values(readings: DataFrame) -> DataFrame:
+def coerce_numeric_values(readings: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """value_num for every row of files whose present values all parse; other files are absent.
 
-    The file-level test is an aggregation to one row per file, joined back by a size-checked
-    broadcast, so no file's rows are gathered in one task.
+    ``files`` is the :func:`numeric_status` of the readings, best stored beforehand. It has one
+    row per file and is joined back by a size-checked broadcast, so no file's rows are gathered
+    in one task.
     """
-    typed = typed_readings(readings)
-    good = (typed.groupBy("source_file").agg(F.bool_or("value_bad").alias("bad"))
-            .filter(~F.col("bad")).select("source_file"))
-    return restrict_to(typed, good).select("source_file", "line_no", "value_num")
+    files = files if files is not None else numeric_status(readings)
+    return restrict_to(typed_readings(readings), accepted_files(files)).select("source_file", "line_no", "value_num")
 
 
 def drop_null_series_keys(readings: DataFrame) -> DataFrame:

@@ -248,14 +248,12 @@ def write_run(spark: SparkSession, plan: Plan, catalog: DataFrame, out_dir: str,
               skip_written: DataFrame | None = None) -> DataFrame:
     """Write status, bundles and audit of one run under ``out_dir``.
 
-    Status is written first. Bundles of files in ``skip_written`` are not rewritten. The run's
-    status and audit rows go to run-partitioned tables, replacing rows of the same run only.
+    Bundles of files in ``skip_written`` are not rewritten. The run's status and audit rows go to
+    run-partitioned tables, replacing rows of the same run only. Status is written last: a run
+    counts from then on, so one that dies earlier leaves the audit of the runs before it.
     Returns the lines written (rel_path, line, text), numbered only when they are read.
     """
     meta = meta_dir(out_dir)
-    status = plan.status.withColumn("run", F.lit(run))
-    (status.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run").parquet(f"{meta}/status"))
     audit = plan.audit
     if skip_written is not None:
         audit = audit.join(checked_broadcast(skip_written), "source_file", "left_anti")
@@ -263,7 +261,7 @@ def write_run(spark: SparkSession, plan: Plan, catalog: DataFrame, out_dir: str,
     pending = Plan(plan.status, plan.cells, plan.points, plan.rows, audit)
     try:
         storage.write_text_files(spark, plan_text(pending, catalog, settings), out_dir, staging,
-                                 order=("line", "wall"))
+                                 f"{meta}/files/run={run}", order=("line", "wall"))
     finally:
         storage.remove_own_folder(spark, staging)
     lines = plan_lines(pending, catalog, settings)
@@ -272,6 +270,8 @@ def write_run(spark: SparkSession, plan: Plan, catalog: DataFrame, out_dir: str,
     (plan.status.filter(F.col("ok")).select("source_file").withColumn("run", F.lit(run))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run").parquet(f"{meta}/done"))
+    (plan.status.withColumn("run", F.lit(run)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(f"{meta}/status"))
     return lines
 
 
@@ -350,11 +350,14 @@ def run_export(spark: SparkSession, readings: DataFrame, manifest: DataFrame,
 
 def merged_superseded(spark: SparkSession, out_dir: str, audit: DataFrame,
                       status: DataFrame) -> DataFrame:
-    """The run's audit with superseded decided together with earlier runs' series."""
+    """The run's audit with superseded decided together with earlier runs' series.
+
+    Series of files that this run judges again do not count, whether it accepts them or not.
+    """
     if not storage.path_exists(spark, f"{meta_dir(out_dir)}/status"):
         return audit
     prior = current_audit(spark, out_dir, audit, status).join(
-        audit.select("source_file").distinct(), "source_file", "left_anti")
+        status.select("source_file").distinct(), "source_file", "left_anti")
     cols = list(audit.drop("superseded").columns)
     together = (audit.drop("superseded").withColumn("_this", F.lit(True))
                 .unionByName(prior.select(*cols).withColumn("_this", F.lit(False))))
@@ -367,7 +370,7 @@ def next_run(spark: SparkSession, out_dir: str) -> str:
 
 
 def finished_files(spark: SparkSession, out_dir: str, plan: Plan) -> DataFrame | None:
-    """Files whose earlier run completed and whose bundle files all exist."""
+    """Files whose earlier run completed and whose bundle files all have the size last written."""
     meta = meta_dir(out_dir)
     if not storage.path_exists(spark, f"{meta}/done"):
         return None
@@ -377,9 +380,11 @@ def finished_files(spark: SparkSession, out_dir: str, plan: Plan) -> DataFrame |
     winners = audit.filter(~F.col("superseded"))
     expected = (winners.select("source_file", F.col("data_path").alias("rel_path"))
                 .unionByName(winners.select("source_file", F.col("units_path").alias("rel_path"))))
-    written = storage.existing_files(spark, out_dir).withColumn("found", F.lit(True))
-    missing = (expected.join(written, "rel_path", "left").filter(F.col("found").isNull())
-               .select("source_file"))
+    sizes = (spark.read.schema("rel_path string, bytes long, run string").parquet(f"{meta}/files")
+             .groupBy("rel_path").agg(F.max_by("bytes", "run").alias("bytes")))
+    whole = (storage.existing_files(spark, out_dir).join(sizes, ["rel_path", "bytes"])
+             .select("rel_path"))
+    missing = expected.join(whole, "rel_path", "left_anti").select("source_file")
     return done.select("source_file").distinct().join(missing, "source_file", "left_anti")
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -38,6 +39,21 @@ def reliable_checkpoint(spark: SparkSession, df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def report_files(spark: SparkSession, job: str, status: DataFrame) -> DataFrame:
+    """Stores a job's file status under the checkpoint folder and reads it back.
+
+    :func:`reported_files` finds the reports of a job.
+    """
+    path = f"{checkpoint_root(spark)}/file_status/{job}/{new_run_id()}"
+    status.withColumn("reported_at", F.current_timestamp()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def reported_files(spark: SparkSession, job: str) -> DataFrame:
+    """Every file status that runs of a job have stored, with the time of the report."""
+    return spark.read.parquet(f"{checkpoint_root(spark)}/file_status/{job}/*")
+
+
 def new_run_id() -> str:
     return uuid.uuid4().hex
 
@@ -58,6 +74,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def locate(spark: SparkSession, path: str) -> tuple[str, str]:
+    """Whether a path is a 'folder', a 'file' or 'missing', and its full name."""
+    fs, hpath = _fs_for(spark, path)
+    name = fs.makeQualified(hpath).toString()
+    if not fs.exists(hpath):
+        return "missing", name
+    return ("folder" if fs.getFileStatus(hpath).isDirectory() else "file"), name
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a staging folder that this run created."""
     fs, hpath = _fs_for(spark, path)
@@ -88,7 +113,8 @@ def _file_writer(out_dir: str, staging: str):
         fs, root = arrow_filesystem(out_dir)
         _, stage = arrow_filesystem(staging)
         fs.create_dir(stage, recursive=True)
-        state = {"path": None, "stream": None, "tmp": None, "files": 0, "bytes": 0}
+        state = {"path": None, "stream": None, "tmp": None, "bytes": 0}
+        written = []
 
         def finish():
             if state["stream"] is None:
@@ -97,7 +123,7 @@ def _file_writer(out_dir: str, staging: str):
             target = f"{root.rstrip('/')}/{state['path']}"
             fs.create_dir(target.rsplit("/", 1)[0], recursive=True)
             fs.move(state["tmp"], target)
-            state["files"] += 1
+            written.append((state["path"], state["bytes"]))
             state["stream"] = None
 
         for batch in batches:
@@ -108,40 +134,42 @@ def _file_writer(out_dir: str, staging: str):
                     state["path"] = path
                     state["tmp"] = f"{stage}/{uuid.uuid4().hex}"
                     state["stream"] = fs.open_output_stream(state["tmp"])
+                    state["bytes"] = 0
                 data = (text + "\n").encode("utf-8")
                 state["stream"].write(data)
                 state["bytes"] += len(data)
         finish()
-        yield pa.RecordBatch.from_pydict({"files": [state["files"]], "bytes": [state["bytes"]]})
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([path for path, _ in written], pa.string()),
+             pa.array([size for _, size in written], pa.int64())], ["rel_path", "bytes"])
 
     return write
 
 
 def write_text_files(spark: SparkSession, lines: DataFrame, out_dir: str, staging: str,
-                     order: tuple[str, ...] = ("line",)) -> int:
+                     inventory: str, order: tuple[str, ...] = ("line",)) -> None:
     """Write ``lines`` (rel_path, text and the ``order`` columns) as one text file per rel_path.
 
     Lines are hash-partitioned by file and sorted by ``order`` within each task, so every file is
     written by exactly one task, which streams it into this run's staging folder and then moves
-    it into place, replacing any earlier file of that name. Files are spread over all tasks;
-    nothing passes through the driver but the count of files written.
+    it into place, replacing any earlier file of that name. Files are spread over all tasks.
+    The table ``inventory`` gets the path and size of every file written (rel_path, bytes).
     """
-    from pyspark.sql import functions as F
     from wattline.sources.workbook import ship_package
     ship_package(spark)
     ordered = (lines.repartition("rel_path").sortWithinPartitions("rel_path", *order)
                .select("rel_path", "text"))
-    written = ordered.mapInArrow(_file_writer(out_dir, staging), "files long, bytes long")
-    return int(written.agg(F.sum("files")).first()[0] or 0)
+    ordered.mapInArrow(_file_writer(out_dir, staging), "rel_path string, bytes long").write.mode(
+        "overwrite").parquet(inventory)
 
 
 def existing_files(spark: SparkSession, out_dir: str) -> DataFrame:
-    """rel_path of every file under ``out_dir``, listed by Spark without reading contents."""
-    from pyspark.sql import functions as F
+    """rel_path and size of every file under ``out_dir``, listed without reading contents."""
     fs, root = _fs_for(spark, out_dir)
     if not fs.exists(root):
-        return spark.createDataFrame([], "rel_path string")
+        return spark.createDataFrame([], "rel_path string, bytes long")
     prefix = fs.makeQualified(root).toString().rstrip("/") + "/"
     listed = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-              .load(out_dir).select("path"))
-    return listed.select(F.expr(f"substring(path, {len(prefix) + 1})").alias("rel_path"))
+              .load(out_dir).select("path", "length"))
+    return listed.select(F.expr(f"substring(path, {len(prefix) + 1})").alias("rel_path"),
+                         F.col("length").alias("bytes"))

@@ -15,6 +15,7 @@ import re
 import tempfile
 import zipfile
 from collections.abc import Iterator
+from itertools import islice
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -23,7 +24,10 @@ from pyspark.sql import functions as F
 
 REQUIRED = ("building", "device", "timestamp", "pointName", "value")
 ROW_SCHEMA = ("source_file string, line_no bigint, building string, device string, "
-              "timestamp string, pointName string, value string, problem string")
+              "timestamp string, pointName string, value string, problem string, detail string")
+
+# Rows handed to Spark at once.
+_CHUNK_ROWS = 10_000
 
 # Built-in number formats that display dates or times.
 _DATE_FORMAT_IDS = set(range(14, 23)) | set(range(27, 37)) | {45, 46, 47} | set(range(50, 59))
@@ -158,8 +162,8 @@ def decode_workbook(path: str, content: bytes) -> Iterator[dict]:
         yield {"source_file": path, "problem": "unreadable"}
         return
     header = ["" if h is None else str(h) for h in rows[0]]
-    if any(c not in header for c in REQUIRED):
-        yield {"source_file": path, "problem": "missing_columns"}
+    if missing := [c for c in REQUIRED if c not in header]:
+        yield {"source_file": path, "problem": "missing_columns", "detail": ", ".join(missing)}
         return
     positions = {c: header.index(c) for c in REQUIRED}
     line_no = 0
@@ -179,13 +183,12 @@ _ARROW_SCHEMA = pa.schema([(c.split(" ")[0], pa.int64() if c.endswith("bigint")
 
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        out = []
-        for path, content in zip(batch.column("path").to_pylist(),
-                                 batch.column("content").to_pylist()):
-            out.extend(decode_workbook(path, content))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([row.get(f.name) for row in out], type=f.type) for f in _ARROW_SCHEMA],
-            schema=_ARROW_SCHEMA)
+        for path, content in zip(batch.column("path"), batch.column("content"), strict=True):
+            rows = decode_workbook(path.as_py(), content.as_py() or b"")
+            while chunk := list(islice(rows, _CHUNK_ROWS)):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([row.get(f.name) for row in chunk], type=f.type)
+                     for f in _ARROW_SCHEMA], schema=_ARROW_SCHEMA)
 
 
 _SHIPPED: set[int] = set()
@@ -211,27 +214,28 @@ def ship_package(spark: SparkSession) -> None:
 def decoded_workbooks(workbooks: DataFrame) -> DataFrame:
     """Every workbook decoded: data rows, plus one row with ``problem`` per failed file.
 
-    ``workbooks`` has the shape of a binary file listing (path, content). Each workbook is
-    decoded in one task; batches are kept small because a row holds a whole file.
+    ``workbooks`` has the shape of a binary file listing (path, content). Workbooks are decoded
+    one at a time and their rows handed on in chunks. ``detail`` names missing columns.
     """
     ship_package(workbooks.sparkSession)
     files = workbooks.select("path", "content")
     return files.mapInArrow(_decode_batches, ROW_SCHEMA)
 
 
-def scan_workbooks(workbooks: DataFrame) -> DataFrame:
-    """Long readings rows of the first sheet of every readable workbook."""
-    rows = decoded_workbooks(workbooks).filter(F.col("problem").isNull())
-    return rows.drop("problem")
+def workbook_readings(decoded: DataFrame) -> DataFrame:
+    """The data rows of decoded workbooks."""
+    return decoded.filter(F.col("problem").isNull()).drop("problem", "detail")
 
 
-def workbook_status(workbooks: DataFrame) -> DataFrame:
-    """Per workbook: ok, or 'unreadable' for bytes that are not a workbook."""
-    decoded = decoded_workbooks(workbooks)
-    problems = decoded.groupBy(F.col("source_file")).agg(F.max("problem").alias("reason"))
-    return problems.select("source_file", F.col("reason").isNull().alias("ok"), "reason")
+def scan_workbooks(workbooks: DataFrame) -> DataFrame:
+    """Long readings rows of the first sheet of every readable workbook."""
+    return workbook_readings(decoded_workbooks(workbooks))
 
 
-def read_workbook_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Workbook files on storage as (path, content) rows."""
-    return spark.read.format("binaryFile").load(paths).select("path", "content")
+def workbook_status(workbooks: DataFrame, decoded: DataFrame) -> DataFrame:
+    """Per workbook: ok, 'unreadable' for bytes that are not a workbook, or 'missing_columns'."""
+    problems = (decoded.filter(F.col("problem").isNotNull()).groupBy("source_file")
+                .agg(F.max("problem").alias("reason"), F.max("detail").alias("detail")))
+    return (workbooks.select(F.col("path").alias("source_file")).distinct()
+            .join(problems, "source_file", "left")
+            .select("source_file", F.col("reason").isNull().alias("ok"), "reason", "detail"))
