@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from array import array
 from functools import cache
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,9 +27,9 @@ FOREVER = 1 << 31
 
 
 class Encoder(dict):
-    """Token ids by piece, each encoded once while it stays in this bounded cache."""
+    """Token ids (32-bit, as bytes) by piece, each encoded once while in this bounded cache."""
 
-    LIMIT = 300_000
+    LIMIT = 500_000
 
     def __init__(self, vocab: Vocabulary):
         super().__init__()
@@ -65,32 +67,34 @@ class Encoder(dict):
         It would join a symbol of each if their merge came before both symbols are used up
         inside their own tokens. Among merges of one rank the leftmost comes first.
         """
-        key = left << 32 | right
-        if (known := self.apart.get(key)) is not None:
-            return known
         pairs = self.vocab.pairs
         answer = not any((merge := pairs.get(a << 32 | b)) and merge[0] < a_end and merge[0] <= b_end
                          for a, a_end in self.edge(left, 2) for b, b_end in self.edge(right, 1))
-        if len(self.apart) >= 4 * self.LIMIT:
+        if len(self.apart) >= 2 * self.LIMIT:
             self.apart.clear()
-        self.apart[key] = answer
+        self.apart[left << 32 | right] = answer
         return answer
 
-    def encode_piece(self, piece: bytes) -> array:
+    def encode_piece(self, piece: bytes) -> bytes:
         last: list[tuple[int, int] | None] = [None] * (len(piece) + 1)
+        known = self.apart.get
         for end, match in self.matches.iter(piece.decode("latin-1")):
             if last[end + 1] is None:
-                start = end + 1 - match[0]
-                if start == 0 or self.compatible(last[start][1], match[1]):
-                    last[end + 1] = match
+                length, token = match
+                if length <= end:
+                    before = last[end + 1 - length][1]
+                    apart = known(before << 32 | token)
+                    if not (self.compatible(before, token) if apart is None else apart):
+                        continue
+                last[end + 1] = match
         ids, at = [], len(piece)
         while at:
             length, token = last[at]
             ids.append(token)
             at -= length
-        return array("i", reversed(ids))
+        return array("i", reversed(ids)).tobytes()
 
-    def __missing__(self, piece: str) -> array:
+    def __missing__(self, piece: str) -> bytes:
         ids = self.encode_piece(piece.encode("utf-8"))
         if len(piece) <= 64:
             if len(self) >= self.LIMIT:
@@ -114,6 +118,25 @@ def encoder(content: str) -> Encoder:
     return Encoder(vocabulary(content))
 
 
+@cache
+def token_bytes(content: str) -> pa.LargeBinaryArray:
+    """The bytes of every token, by id."""
+    tokens = vocabulary(content).tokens
+    return pa.array([tokens.get(i) for i in range(max(tokens) + 1)], pa.large_binary())
+
+
+def decode_lists(ids: pa.ListArray, tokens: pa.LargeBinaryArray) -> list[str]:
+    """The text of every list of ids; a null list gives an empty text."""
+    ends = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False))
+    if not len(ends) or not ends[-1]:
+        return [""] * len(ends)
+    # The tokens of all lists lie end to end in one buffer, so that a text is one slice of it.
+    _, offsets, data = tokens.take(ids.flatten()).buffers()
+    cuts = np.frombuffer(offsets, dtype=np.int64)[np.concatenate([[0], ends])].tolist()
+    data = memoryview(data)
+    return [str(data[a:b], "utf-8", "replace") for a, b in pairwise(cuts)]
+
+
 def encode(documents: DataFrame, vocabulary_path: str) -> DataFrame:
     """Per row: doc_id and ``ids``, the token ids of the whole text.
 
@@ -142,9 +165,7 @@ def decode(encoded: DataFrame, vocabulary_path: str) -> DataFrame:
     kept = [f for f in encoded.schema if f.name != "ids"]
 
     def work(batch):
-        tokens = vocabulary(shared.value).tokens
-        texts = [b"".join(map(tokens.__getitem__, ids or ())).decode("utf-8", "replace")
-                 for ids in batch.column("ids").to_pylist()]
+        texts = decode_lists(batch.column("ids"), token_bytes(shared.value))
         return {f.name: batch.column(f.name) for f in kept} | {"text": pa.array(texts, pa.string())}
 
     schema = ", ".join([*(f"{f.name} {f.dataType.simpleString()}" for f in kept), "text string"])
