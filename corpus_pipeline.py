@@ -28,8 +28,8 @@ def exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def similar_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies."""
-    return near_copies.drop_near_copies(docs)
+    """One document of each group that shares 80% of its runs of five words, or more."""
+    return near_copies.drop_near_copies(docs, width=5, percent=80)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

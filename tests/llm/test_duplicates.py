@@ -49,11 +49,11 @@ def similar_texts():
     return texts
 
 
-def brute_components(rows):
+def brute_components(rows, width=3, percent=90):
     sets = []
     for r in rows:
         words = (r.text or "").encode().lower().split()
-        sets.append({tuple(words[i:i + 3]) for i in range(max(1, len(words) - 2))} if words else set())
+        sets.append({tuple(words[i:i + width]) for i in range(max(1, len(words) - width + 1))} if words else set())
     up = list(range(len(rows)))
 
     def root(x):
@@ -63,7 +63,7 @@ def brute_components(rows):
 
     for i, a in enumerate(sets):
         for j in range(i):
-            if a and sets[j] and 100 * len(a & sets[j]) >= 90 * len(a | sets[j]):
+            if a and sets[j] and 100 * len(a & sets[j]) >= percent * len(a | sets[j]):
                 up[root(i)] = root(j)
     least = defaultdict(set)
     for i, r in enumerate(rows):
@@ -74,10 +74,11 @@ def brute_components(rows):
 
 def test_near_copies_equal_brute_force(spark, odd_documents, no_documents, monkeypatch):
     texts = spark.createDataFrame(list(enumerate(similar_texts())), "doc_id long, text string")
-    for frame, slice_ in ((odd_documents, 200_000), (texts, 200_000), (texts, 500)):
+    for frame, slice_, *likeness in ((odd_documents, 200_000, 3, 90), (texts, 200_000, 5, 80), (texts, 500, 3, 90)):
         monkeypatch.setattr(near_copies, "SLICE", slice_)
-        found = near_copies.near_copies(frame).collect()
-        assert sorted((str(r.doc_id), r.n_shingles, str(r.component_id)) for r in found) == brute_components(rows_of(frame))
+        found = near_copies.near_copies(frame, *likeness).collect()
+        assert sorted((str(r.doc_id), r.n_shingles, str(r.component_id)) for r in found) == brute_components(
+            rows_of(frame), *likeness)
     kept = near_copies.drop_near_copies(texts)
     assert kept.count() == len({x[2] for x in brute_components(rows_of(texts))})
     assert near_copies.near_copies(no_documents).count() == 0

@@ -1,4 +1,4 @@
-"""Documents whose sets of word shingles have a Jaccard similarity of 0.9 or more.
+"""Documents whose sets of word shingles have a high Jaccard similarity: 0.9 or more by default.
 
 1. Documents with equal sets become one node.
 2. Shingles are dealt into more parts than two similar sets can differ in, so that similar
@@ -32,8 +32,9 @@ from wattline.llm.text import WordHashes, arrow_map, lists, mix, packed, text_by
 from wattline.plans.storage import reliable_checkpoint
 from wattline.sources.workbook import ship_package
 
+#: Words in a shingle, unless a caller says otherwise.
 WIDTH = 3
-#: Similar means 100 * intersection >= PERCENT * union.
+#: Similar means 100 * intersection >= percent * union; the percentage unless a caller gives one.
 PERCENT = 90
 #: Sizes are classed so that each class reaches up to this many times its least size.
 CLASS = 1.5
@@ -52,33 +53,33 @@ def _hashes() -> WordHashes:
     return WordHashes()
 
 
-def shingles(text: bytes) -> np.ndarray:
+def shingles(text: bytes, width: int = WIDTH) -> np.ndarray:
     """The sorted hashes of a text's distinct shingles; a shorter text is one shingle."""
     words = _hashes().of(text.lower().split())
-    return np.unique(windows(words, min(WIDTH, len(words)))) if len(words) else words
+    return np.unique(windows(words, min(width, len(words)))) if len(words) else words
 
 
-def needed(a: int, b: int) -> int:
+def needed(a: int, b: int, percent: int = PERCENT) -> int:
     """The least intersection of similar sets of these sizes."""
-    return -(-PERCENT * (a + b) // (100 + PERCENT))
+    return -(-percent * (a + b) // (100 + percent))
 
 
 def _class(size: int) -> int:
     return int(math.log(size) / math.log(CLASS) + 1e-9)
 
 
-def part_keys(values: np.ndarray) -> np.ndarray:
+def part_keys(values: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     """The keys of a set's parts; two similar sets that are not equal share one at least.
 
     A pair is handled in the size class of its larger set, where both have the same parts. A
     set with SPARE empty parts or more also has keys for these, since it may agree on them alone.
     """
     size, found = len(values), []
-    if PERCENT * (size + 1) > 100 * size:
+    if percent * (size + 1) > 100 * size:
         return np.empty(0, dtype=np.uint64)  # too small to be similar without being equal
-    for group in range(_class(size), _class(size * 100 // PERCENT) + 1):
+    for group in range(_class(size), _class(size * 100 // percent) + 1):
         largest = math.ceil(CLASS ** (group + 1))
-        differ = 2 * largest - 2 * needed(largest, largest) + 1
+        differ = 2 * largest - 2 * needed(largest, largest, percent) + 1
         parts = differ + SPARE
         part = (mix(values + np.uint64(group)) % np.uint64(parts)).astype(np.int64)
         order = np.argsort(part, kind="stable")
@@ -91,9 +92,9 @@ def part_keys(values: np.ndarray) -> np.ndarray:
     return np.concatenate(found)
 
 
-def _describe(batch: pa.RecordBatch) -> dict:
-    sets = [shingles(t) for t in batch.column("bytes").to_pylist()]
-    keys = [part_keys(s) for s in sets]
+def _describe(batch: pa.RecordBatch, width: int, percent: int) -> dict:
+    sets = [shingles(t, width) for t in batch.column("bytes").to_pylist()]
+    keys = [part_keys(s, percent) for s in sets]
     digest = np.array([(s.sum(dtype=np.uint64), mix(s ^ np.uint64(len(s))).sum(dtype=np.uint64)) for s in sets],
                       dtype=np.uint64).reshape(-1, 2).view(np.int64)
     return {n: batch.column(n) for n in ("doc_id", "row", "text_key")} | {
@@ -155,7 +156,8 @@ class Joined(dict):
 class InvertedLists:
     """For every shingle, the sorted positions of the sets that hold it."""
 
-    def __init__(self, sets: list[np.ndarray]):
+    def __init__(self, sets: list[np.ndarray], percent: int = PERCENT):
+        self.percent = percent
         self.sizes = [len(s) for s in sets]
         flat = np.concatenate([np.empty(0, np.int64), *sets])
         owner = np.repeat(np.arange(len(sets)), self.sizes)
@@ -171,7 +173,7 @@ class InvertedLists:
             return
         at = np.minimum(np.searchsorted(self.values, values), len(self.values) - 1)
         at = at[self.values[at] == values]
-        threshold = -(-PERCENT * size // 100)  # what any similar set shares at least
+        threshold = -(-self.percent * size // 100)  # what any similar set shares at least
         if len(at) < threshold:
             return
         at = at[np.argsort(self.starts[at + 1] - self.starts[at], kind="stable")]
@@ -187,7 +189,7 @@ class InvertedLists:
                 count += 1
                 continue
             other = self.sizes[position]
-            wanted = needed(size, other)
+            wanted = needed(size, other, self.percent)
             # The probes that may fail before too few lists are left.
             misses = count + long - wanted
             if count >= threshold - long and misses >= 0 and not skip(position):
@@ -202,7 +204,7 @@ class InvertedLists:
             position, count = follower, 1
 
 
-def _search(table: pa.Table) -> pa.Table:
+def _search(table: pa.Table, percent: int) -> pa.Table:
     """The links of one slice, as (a, b) from each node to the least node it is joined to."""
     nodes, hubs = table["node"].to_pylist(), table["hub"].to_pylist()
     like_hub, indexed = table["like_hub"].to_pylist(), table["indexed"].to_pylist()
@@ -216,7 +218,7 @@ def _search(table: pa.Table) -> pa.Table:
     inside = [i for i, x in enumerate(indexed) if x]
     queries = [i for i, like in enumerate(like_hub) if not like]
     if queries:
-        index = InvertedLists([sets[i] for i in inside])
+        index = InvertedLists([sets[i] for i in inside], percent)
         for i in queries:
             known = lambda p, i=i: joined.root(nodes[inside[p]]) == joined.root(nodes[i])
             for p in index.similar(sets[i], known):
@@ -246,14 +248,14 @@ def _blocks(groups: DataFrame) -> DataFrame:
     return placed.join(hubs, "root").select("node", F.col("root").alias("block"), "hub")
 
 
-def _sets(spark, texts: DataFrame, nodes: DataFrame, names: list[str]) -> DataFrame:
+def _sets(spark, texts: DataFrame, nodes: DataFrame, names: list[str], width: int) -> DataFrame:
     """``nodes`` (with text_key and ``names``) and the shingles of their texts."""
     kept = [f"{f.name} {f.dataType.simpleString()}" for f in nodes.schema if f.name in names]
     small = nodes.count() <= BROADCAST_NODES
     picked = texts.join(F.broadcast(nodes) if small else nodes, "text_key").select(*names, "bytes")
 
     def work(batch: pa.RecordBatch) -> dict:
-        sets = [shingles(t) for t in batch.column("bytes").to_pylist()]
+        sets = [shingles(t, width) for t in batch.column("bytes").to_pylist()]
         return {n: batch.column(n) for n in names} | {
             "shingles": lists(np.concatenate([np.empty(0, np.uint64), *sets]).view(np.int64),
                               [len(s) for s in sets])}
@@ -261,10 +263,11 @@ def _sets(spark, texts: DataFrame, nodes: DataFrame, names: list[str]) -> DataFr
     return arrow_map(picked, work, ", ".join([*kept, "shingles array<bigint>"]))
 
 
-def near_copies(documents: DataFrame) -> DataFrame:
+def near_copies(documents: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """Per row: doc_id, n_shingles, component_id, text_key and kept.
 
-    A component holds all documents that a chain of similar pairs connects; its id is the least
+    Similar documents share ``percent`` of their distinct shingles of ``width`` words or more. A
+    component holds all documents that a chain of similar pairs connects; its id is the least
     doc_id in it. Words are compared without regard to the case of A-Z. A text without words, or
     null, has no shingles and is alone. A null id is never the least, unless all are null.
     ``kept`` marks one document of each component, the one with the least id; text_key, a hash of
@@ -276,7 +279,8 @@ def near_copies(documents: DataFrame) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("text_key"),
                              text_bytes(F.col("text")).alias("bytes"))
     described = reliable_checkpoint(spark, arrow_map(
-        texts.withColumn("row", F.monotonically_increasing_id()), _describe,
+        texts.withColumn("row", F.monotonically_increasing_id()),
+        lambda batch: _describe(batch, width, percent),
         "doc_id long, row long, text_key long, size long, high long, low long, keys array<bigint>"))
     groups = (described.filter("size > 0").groupBy("high", "low")
               .agg(F.min("row").alias("node"), F.min_by("text_key", "row").alias("text_key"),
@@ -290,13 +294,13 @@ def near_copies(documents: DataFrame) -> DataFrame:
 
     held = members.groupBy("block").agg(F.ceil(F.sum("size") / SLICE).alias("slices"))
     hubs = _sets(spark, texts, members.filter("node = hub").join(held, "block")
-                 .select("text_key", "block", "slices"), ["block", "slices"])
+                 .select("text_key", "block", "slices"), ["block", "slices"], width)
     hubs = hubs.select(F.col("block").alias("_block"), "slices", F.col("shingles").alias("of_hub"))
-    sets = _sets(spark, texts, members.select("text_key", "node", "block", "hub"), ["node", "block", "hub"])
+    sets = _sets(spark, texts, members.select("text_key", "node", "block", "hub"), ["node", "block", "hub"], width)
     common = F.size(F.array_intersect("shingles", "of_hub"))
     union = F.size("shingles") + F.size("of_hub") - common
     judged = (sets.join(hubs, F.col("block") == F.col("_block"))
-              .withColumn("like_hub", 100 * common >= PERCENT * union).drop("of_hub", "_block"))
+              .withColumn("like_hub", 100 * common >= percent * union).drop("of_hub", "_block"))
     # A node is indexed in one slice of its block; one unlike the hub is looked up in all.
     home = F.pmod(F.xxhash64("node"), F.col("slices"))
     everywhere = F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)
@@ -308,7 +312,7 @@ def near_copies(documents: DataFrame) -> DataFrame:
     dealt = (judged.withColumn("slice", F.explode(F.when(F.col("like_hub"), F.array(home)).otherwise(everywhere)))
              .select(group.alias("part"), "node", "hub", "like_hub", (F.col("slice") == home).alias("indexed"),
                      "shingles"))
-    links = dealt.groupBy("part").applyInArrow(_search, "a long, b long")
+    links = dealt.groupBy("part").applyInArrow(lambda rows: _search(rows, percent), "a long, b long")
     connected = components(links)
 
     named = slim.join(connected, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -324,9 +328,9 @@ def near_copies(documents: DataFrame) -> DataFrame:
                     (alone | (F.col("text_key") == F.col("least_key"))).alias("kept")))
 
 
-def drop_near_copies(documents: DataFrame) -> DataFrame:
+def drop_near_copies(documents: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """One document of each component, with all its columns."""
-    gone = reliable_checkpoint(documents.sparkSession, near_copies(documents).filter(~F.col("kept"))
+    gone = reliable_checkpoint(documents.sparkSession, near_copies(documents, width, percent).filter(~F.col("kept"))
                                .select("text_key").distinct())
     keyed = packed(documents, text_key=F.xxhash64("doc_id", "text"))
     return keyed.join(gone, "text_key", "left_anti").select("_doc.*")
