@@ -116,3 +116,12 @@ def render_local(utc: Column, zone: str = DEFAULT_ZONE) -> Column:
     hh = F.lpad(F.floor(absolute / 60).cast("string"), 2, "0")
     mm = F.lpad((absolute % 60).cast("string"), 2, "0")
     return F.when(utc.isNotNull(), F.concat(render_wall(local), sign, hh, F.lit(":"), mm))
+
+
+def parse_local(text: Column) -> Column:
+    """The instant of local text with offset, as :func:`render_local` writes it; null if it is none."""
+    wall = F.substring(text, F.lit(1), F.length(text) - 6).try_cast("timestamp_ntz")
+    offset = F.regexp_extract(text, r"([+-])([0-9]{2}):([0-9]{2})\z", 2).try_cast("int") * 60 \
+        + F.regexp_extract(text, r"([+-])([0-9]{2}):([0-9]{2})\z", 3).try_cast("int")
+    west = F.substring(text, -6, 1) == "-"
+    return F.timestamp_add("MINUTE", F.when(west, offset).otherwise(-offset), wall)

@@ -8,14 +8,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.operators import analytics, cleaning, quality, reshape, status, timefix, units
+from wattline.operators import analytics, cleaning, history, quality, reshape, status, timefix, units
 from wattline.operators.cells import cell_aggregate, materialized_cells, mean_cells
-from wattline.plans import export
+from wattline.plans import bundles, export
 from wattline.plans.storage import (checkpoint_root, new_run_id, reliable_checkpoint,
                                     report_files)
 from wattline.sources import csv_text, delivered, tables, workbook
 
 
+#: What the exports of listed files report.
+FILE_REPORT = ("source_file", "ok", "reason", "series")
+
+
 def _export_dir(spark: SparkSession) -> str:
     return f"{checkpoint_root(spark)}/exports/{new_run_id()}"
 
@@ -288,6 +292,18 @@ def reading_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return quality.reading_gaps(tables.readings(spark, folder))
 
 
+def device_history(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The current history of every device and point, stored as a table under ``out_dir``."""
+    merged = history.device_history(_accepted_cells(spark, folder), tables.input_files(spark, folder),
+                                    tables.point_units(spark, folder))
+    return history.replace_history(merged, out_dir or _export_dir(spark))
+
+
+def missing_device_days(spark: SparkSession, folder: str) -> DataFrame:
+    """The days that each device still lacks after all deliveries."""
+    return history.missing_device_days(_accepted_cells(spark, folder))
+
+
 # Export entry points
 
 def _export(spark: SparkSession, folder: str, manifest: DataFrame,
@@ -331,12 +347,12 @@ def export_single_file(spark: SparkSession, folder: str, path: str | None = None
     path = path or first_delivered_file(spark, folder).first().source_file
     manifest = export.manifest_for_paths(tables.input_files(spark, folder),
                                          status.paths_frame(spark, [path]))
-    return export.status_with_series(_export(spark, folder, manifest), manifest)
+    return export.status_with_series(_export(spark, folder, manifest), manifest).select(*FILE_REPORT)
 
 
 def export_directory(spark: SparkSession, folder: str, directory: str = "drop/p00/") -> DataFrame:
     manifest = export.directory_manifest(tables.input_files(spark, folder), directory)
-    return export.status_with_series(_export(spark, folder, manifest), manifest)
+    return export.status_with_series(_export(spark, folder, manifest), manifest).select(*FILE_REPORT)
 
 
 def export_file_list(spark: SparkSession, folder: str,
@@ -345,7 +361,7 @@ def export_file_list(spark: SparkSession, folder: str,
     names = (status.paths_frame(spark, paths) if paths is not None
              else listing.select("source_file").distinct())
     manifest = export.manifest_for_paths(listing, names)
-    return export.status_with_series(_export(spark, folder, manifest), manifest)
+    return export.status_with_series(_export(spark, folder, manifest), manifest).select(*FILE_REPORT)
 
 
 def export_paths(spark: SparkSession, paths: list[str], out_dir: str,
@@ -354,7 +370,8 @@ def export_paths(spark: SparkSession, paths: list[str], out_dir: str,
     """Writes the bundles of CSV files and workbooks on storage under ``out_dir``.
 
     ``paths`` are files or folders; ``catalog`` (pointName, Units) is the default one if absent.
-    Returns source_file, ok, reason and the number of bundles written for every file.
+    Returns for every file source_file, ok, reason, the number of bundles written, their folders
+    and the lines below the header in their data files.
     """
     manifest, readings = delivered.read_delivered(spark, paths)
     catalog = catalog if catalog is not None else units.default_catalog(spark)
@@ -362,6 +379,20 @@ def export_paths(spark: SparkSession, paths: list[str], out_dir: str,
     return export.status_with_series(result, manifest)
 
 
+def load_bundles(spark: SparkSession, folder: str) -> DataFrame:
+    """The values of an output folder, read back from its data and units files alone."""
+    out_dir = _export_dir(spark)
+    _export(spark, folder, status.supported_listing(tables.input_files(spark, folder)), out_dir)
+    return bundles.load_bundles(spark, out_dir, f"{checkpoint_root(spark)}/tables/{new_run_id()}")
+
+
+def bundle_file_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Sizes and line counts of an output folder's bundle files, held against its audit."""
+    out_dir = _export_dir(spark)
+    result = _export(spark, folder, status.supported_listing(tables.input_files(spark, folder)), out_dir)
+    return bundles.file_inventory(bundles.bundle_files(spark, out_dir), result.audit)
+
+
 def export_incremental(spark: SparkSession, folder: str, cutoff=None) -> DataFrame:
     listing = tables.input_files(spark, folder)
     manifest = status.supported_listing(listing)

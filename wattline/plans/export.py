@@ -8,7 +8,6 @@ written through a staging folder.
 
 from __future__ import annotations
 
-import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -326,7 +325,7 @@ def execute_export(spark: SparkSession, readings: DataFrame, manifest: DataFrame
     earlier run finished (listed in its done table with every bundle file present) are not
     rewritten; every other file's bundles are replaced whole.
     """
-    run = run or next_run(spark, out_dir)
+    run = run or storage.next_label()
     plan = plan_export(readings, manifest, catalog, settings,
                        materialize=lambda df: storage.reliable_checkpoint(spark, df))
     plan = Plan(plan.status, plan.cells, plan.points, plan.rows,
@@ -364,11 +363,6 @@ def merged_superseded(spark: SparkSession, out_dir: str, audit: DataFrame,
     return mark_superseded(together).filter(F.col("_this")).drop("_this").select(*audit.columns)
 
 
-def next_run(spark: SparkSession, out_dir: str) -> str:
-    """A run label that sorts after every earlier run of ``out_dir``."""
-    return f"{time.time_ns():020d}"
-
-
 def finished_files(spark: SparkSession, out_dir: str, plan: Plan) -> DataFrame | None:
     """Files whose earlier run completed and whose bundle files all have the size last written."""
     meta = meta_dir(out_dir)
@@ -416,10 +410,14 @@ def directory_manifest(listing: DataFrame, folder: str) -> DataFrame:
 
 
 def status_with_series(result: ExportResult, manifest: DataFrame) -> DataFrame:
-    """source_file, ok, reason and the number of bundles written, per manifest file."""
+    """Per manifest file: source_file, ok, reason, the bundles written (series), their folders
+    and the lines below the header in their data files (data_rows)."""
     written = (result.audit.filter(~F.col("superseded")).groupBy("source_file")
-               .agg(F.count(F.lit(1)).alias("series")))
+               .agg(F.count(F.lit(1)).alias("series"), F.array_sort(F.collect_set("folder")).alias("folders"),
+                    F.sum("data_rows").alias("data_rows")))
     status = result.status.join(manifest.select("source_file"), "source_file", "left_semi")
     return (status.join(written, "source_file", "left")
             .select("source_file", "ok", "reason",
-                    F.coalesce(F.col("series"), F.lit(0).cast("bigint")).alias("series")))
+                    F.coalesce(F.col("series"), F.lit(0).cast("bigint")).alias("series"),
+                    F.coalesce("folders", F.array().cast("array<string>")).alias("folders"),
+                    F.coalesce(F.col("data_rows"), F.lit(0).cast("bigint")).alias("data_rows")))

@@ -6,6 +6,7 @@ Arrow's file systems, which cover local disks, HDFS and object stores.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +59,11 @@ def new_run_id() -> str:
     return uuid.uuid4().hex
 
 
+def next_label() -> str:
+    """A run label that sorts after every earlier one."""
+    return f"{time.time_ns():020d}"
+
+
 def _jvm(spark: SparkSession):
     return spark.sparkContext._jvm
 
