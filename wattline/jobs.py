@@ -24,11 +24,11 @@ def _export_dir(spark: SparkSession) -> str:
     return f"{checkpoint_root(spark)}/exports/{new_run_id()}"
 
 
-def accepted_readings(readings: DataFrame, listing: DataFrame) -> DataFrame:
-    """Readings of the files that the file checks accept."""
+def accepted_cells(readings: DataFrame, listing: DataFrame) -> DataFrame:
+    """The cell aggregate of the files that the file checks accept."""
     manifest = status.supported_listing(listing)
     cells = materialized_cells(status.restrict_to(readings, manifest))
-    return status.restrict_to(readings, status.accepted_files(status.file_status(manifest, cells)))
+    return status.restrict_to(cells, status.accepted_files(status.file_status(manifest, cells)))
 
 
 # Cleaning and validation
@@ -133,8 +133,8 @@ def unknown_points(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unknown_point_warnings(spark: SparkSession, folder: str) -> DataFrame:
-    good = accepted_readings(tables.readings(spark, folder), tables.input_files(spark, folder))
-    return units.unknown_point_warnings(good, tables.point_units(spark, folder))
+    cells = accepted_cells(tables.readings(spark, folder), tables.input_files(spark, folder))
+    return units.unknown_point_warnings(export.series_points(cells), tables.point_units(spark, folder))
 
 
 def building_point_inventory(spark: SparkSession, folder: str) -> DataFrame:
@@ -197,10 +197,7 @@ def audit_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def accepted_mean_cells(readings: DataFrame, listing: DataFrame) -> DataFrame:
     """Mean cells of the accepted files."""
-    manifest = status.supported_listing(listing)
-    cells = materialized_cells(status.restrict_to(readings, manifest))
-    accepted = status.accepted_files(status.file_status(manifest, cells))
-    return status.restrict_to(mean_cells(cells), accepted)
+    return mean_cells(accepted_cells(readings, listing))
 
 
 def _accepted_cells(spark: SparkSession, folder: str) -> DataFrame:

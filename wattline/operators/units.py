@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wattline.functions.joins import checked_broadcast
 from wattline.functions.nulls import normalize_nulls
 from wattline.operators.cells import SERIES_KEY
-from wattline.operators.reshape import ordered_points, series_rows
+from wattline.operators.reshape import ordered_points
 
 
 # The default point-to-unit catalog of the export format, as pairs of exact point name and unit
@@ -75,16 +75,14 @@ def unknown_points(readings: DataFrame, catalog: DataFrame) -> DataFrame:
                                                F.count(F.lit(1)).alias("series"))
 
 
-def unknown_first_seen(readings: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per series and unknown point: its first line."""
-    rows = series_rows(readings).filter(F.col("pointName").isNotNull())
-    first = rows.groupBy(*SERIES_KEY, "pointName").agg(F.min("line_no").alias("first_line"))
-    return first.join(checked_broadcast(catalog.select("pointName")), "pointName", "left_anti")
+def unknown_point_warnings(points: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One warning per series: its unknown point names by first line, joined by ', '.
 
-
-def unknown_point_warnings(readings: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One warning per series: its unknown point names by first line, joined by ', '."""
-    ordered = ordered_points(unknown_first_seen(readings, catalog), name="names")
+    ``points`` has one row per series and point name, with its first line.
+    """
+    unknown = points.filter(F.col("pointName").isNotNull()).join(
+        checked_broadcast(catalog.select("pointName")), "pointName", "left_anti")
+    ordered = ordered_points(unknown, name="names")
     return ordered.select(*SERIES_KEY, F.array_join("names", ", ").alias("points"),
                           F.size("names").cast("bigint").alias("count"))
 
