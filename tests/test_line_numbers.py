@@ -2,7 +2,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from wattline.plans.export import number_lines
+from wattline.operators.numbering import number_lines
 from wattline.sources.csv_text import scan_csv_texts
 
 
@@ -20,6 +20,12 @@ def test_lines_count_up_over_partitions(spark, coalesce):
     assert all((r.n, r.lines, r.low, r.high) == (100_000, 100_000, 1, 100_000) for r in found)
 
 
+def test_all_rows_are_ranked_without_a_key(spark):
+    rows = spark.range(50_000).select(F.struct(-(F.col("id") % 7), "id").alias("order"))
+    found = [r.order for r in number_lines(rows, (), "order").orderBy("line").collect()]
+    assert found == sorted(found) and len(found) == 50_000
+
+
 def test_a_long_file_is_read_in_linear_time(spark):
     lines = "".join(f"B1,D{i % 9},2025-01-01T00:00:00,kW,{i}\n" for i in range(60_000))
     texts = spark.createDataFrame([("a.csv", "building,device,timestamp,pointName,value\n" + lines)],

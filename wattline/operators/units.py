@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.functions.joins import checked_broadcast
 from wattline.functions.nulls import normalize_nulls
 from wattline.operators.cells import SERIES_KEY
+from wattline.operators.numbering import number_lines
 from wattline.operators.reshape import ordered_points
 
 
@@ -128,5 +129,6 @@ def unknown_point_fleet_summary(readings: DataFrame, catalog: DataFrame) -> Data
         F.count_distinct("building").alias("buildings"),
         F.count(F.lit(1)).alias("series"),
         F.sum("rows").alias("rows"))
-    order = Window.orderBy(F.desc("buildings"), F.desc("rows"), F.asc("pointName"))
-    return summary.withColumn("rank", F.row_number().over(order))
+    order = F.struct(-F.col("buildings"), -F.col("rows"), F.col("pointName"))
+    ranked = number_lines(summary.withColumn("_order", order), (), "_order")
+    return ranked.select(*summary.columns, F.col("line").cast("int").alias("rank"))

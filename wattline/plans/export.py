@@ -19,6 +19,7 @@ from wattline.functions.render import quote_field, render_number
 from wattline.functions.timestamps import DEFAULT_SHIFT_MINUTES, DEFAULT_ZONE
 from wattline.operators.calendar import wall_calendar
 from wattline.operators.cells import SERIES_KEY, cell_aggregate, has_series_key, mean_cells
+from wattline.operators.numbering import number_lines
 from wattline.operators.reshape import WIDE_KEY, present_cells
 from wattline.operators.status import (accepted_files, distinct_listing, file_status,
                                        restrict_to, supported_listing)
@@ -176,27 +177,6 @@ def data_lines(means: DataFrame, rows: DataFrame, audit: DataFrame,
     return header.unionByName(numbered.select("folder", "data_file", "line", "text"))
 
 
-def number_lines(df: DataFrame, key: tuple[str, ...], order: str) -> DataFrame:
-    """Adds line = 1, 2, ... in ``order`` within each key, without one task per key.
-
-    Rows are range-partitioned on (key, order), so a large key spans several partitions. They are
-    stored with their partition, since evaluating the ranges again may cut them elsewhere. Each
-    partition numbers its own rows; offsets come from per-partition counts, a table of at most
-    partitions x keys rows.
-    """
-    ranged = storage.reliable_checkpoint(
-        df.sparkSession,
-        df.repartitionByRange(*key, order).withColumn("_part", F.spark_partition_id()))
-    counts = ranged.groupBy("_part", *key).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    local = Window.partitionBy("_part", *key).orderBy(order)
-    numbered = ranged.withColumn("_local", F.row_number().over(local))
-    return (numbered.join(offsets.select("_part", *key, "_offset"), ["_part", *key])
-            .withColumn("line", (F.col("_offset") + F.col("_local")).cast("bigint"))
-            .drop("_part", "_local", "_offset"))
-
-
 def units_lines(points: DataFrame, audit: DataFrame, catalog: DataFrame) -> DataFrame:
     """Lines of every units file: header, then one line per point in first-line order."""
     units = checked_broadcast(catalog.select("pointName", "Units"))
