@@ -12,6 +12,7 @@ from wattline.functions.timestamps import DEFAULT_SHIFT_MINUTES, DEFAULT_ZONE
 from wattline.operators.calendar import with_corrected_time
 from wattline.operators.cells import SERIES_KEY
 from wattline.operators.reshape import numeric_mean_cells, present_cells, split_series
+from wattline.plans.storage import reliable_checkpoint
 
 POINT_KEY = (*SERIES_KEY, "pointName")
 CUMULATIVE_POINTS = ("kWh", "GasVolume", "WaterVolume")
@@ -168,7 +169,7 @@ def sample_series_for_review(readings: DataFrame, fraction: float = 0.01,
 def sigma_clip_outliers(cells: DataFrame, limit: float = 3.0, max_rounds: int = 50) -> DataFrame:
     """Per point, repeatedly drop cell means beyond ``limit`` standard deviations.
 
-    The state between rounds is a small table per point of the (mu, sigma) bands found so far:
+    The state between rounds is a stored table per point of the (mu, sigma) bands found so far:
     a cell is kept while it lies inside every band. Each round is one aggregation over the
     cells; the loop ends when no point drops a cell.
     """
@@ -183,8 +184,8 @@ def sigma_clip_outliers(cells: DataFrame, limit: float = 3.0, max_rounds: int =
     state = checked_broadcast(bands)
     for _ in range(max_rounds):
         kept = values.join(state, "pointName").filter(F.forall("bands", inside))
-        stats = kept.groupBy("pointName").agg(F.avg("x").alias("mu"),
-                                              F.stddev_pop("x").alias("sigma"))
+        stats = checked_broadcast(kept.groupBy("pointName").agg(
+            F.avg("x").alias("mu"), F.stddev_pop("x").alias("sigma")))
         band = F.struct("mu", "sigma")
         scored = kept.join(stats, "pointName").groupBy("pointName").agg(
             F.first(band).alias("band"),
@@ -196,11 +197,9 @@ def sigma_clip_outliers(cells: DataFrame, limit: float = 3.0, max_rounds: int =
                         (F.col("rounds") + F.when(F.col("drop") > 0, 1).otherwise(0))
                         .alias("rounds"),
                         (F.coalesce(F.col("drop"), F.lit(0)) > 0).alias("active")))
-        collected = rows.collect()
-        state.unpersist()
-        state = checked_broadcast(spark.createDataFrame(
-            collected, f"pointName string, bands {band_type}, rounds int, active boolean"))
-        if not any(r.active for r in collected):
+        stored = reliable_checkpoint(spark, rows)
+        state = checked_broadcast(stored)
+        if stored.filter("active").isEmpty():
             break
     final = values.join(state, "pointName").withColumn("kept", F.forall("bands", inside))
     return final.groupBy("pointName", "rounds").agg(
