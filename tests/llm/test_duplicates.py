@@ -121,3 +121,17 @@ def test_sentences_cover_the_text():
     for text in (b"", b" a. b! \n\n c", b"x " * 50 + b". y", "一。二！三".encode()):
         parts = span_dedup.sentences(text)
         assert b"".join(text[a:b] for a, b, _ in parts) == text
+
+
+def test_long_sentences_are_cut_alike_whatever_precedes():
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(5)).encode()
+    for _ in range(50):
+        passage = [word() for _ in range(100)]
+        texts = [b" ".join([word() for _ in range(n)] + passage) for n in (0, 1, 7, 40)]
+        parts = [[b" ".join(words) for _, _, words in span_dedup.sentences(t)] for t in texts]
+        assert all(len(p.split()) <= span_dedup.LONGEST for own in parts for p in own)
+        shared = set(parts[0]).intersection(*parts[1:])
+        assert sum(len(p.split()) for p in shared) >= 100 - 2 * span_dedup.LONGEST
+    same = span_dedup.sentences(b"x " * 1000)
+    assert len(same) < 1000 / span_dedup.LONGEST * 1.2

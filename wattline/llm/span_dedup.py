@@ -8,6 +8,7 @@ share is therefore kept once, whatever surrounds it.
 from __future__ import annotations
 
 import re
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +23,33 @@ from wattline.plans.storage import reliable_checkpoint
 RUN = 3
 #: Runs with fewer words say too little to be called repeated.
 LEAST_WORDS = 12
-#: A longer sentence counts as several, cut after so many words.
+#: A sentence with more words counts as several, none of them longer than this.
 LONGEST = 16
 
 #: Where a sentence ends: closing marks before white space, wide closing marks, line ends.
 _END = re.compile(rb"[.!?]+[\x20\x09-\x0D]+|(?:\xe3\x80\x82|\xef\xbc\x81|\xef\xbc\x9f)+|[\r\n]+")
 
 
+def cuts(words: list[bytes]) -> list[int]:
+    """Where a long sentence is cut: word indexes, chosen by the words around them alone.
+
+    Of any LONGEST - 1 neighbouring places, the one whose two words have the least hash is a cut.
+    Equal passages are thus cut alike, whatever precedes them.
+    """
+    hashes = list(map(crc32, words[1:], map(crc32, words)))
+    reach, found, at = LONGEST - 1, [], -1
+    while True:
+        ahead = hashes[at + 1:at + 1 + reach]
+        lower = next((i for i, h in enumerate(ahead) if h < hashes[at]), None) if at >= 0 else None
+        if lower is None:
+            if len(ahead) < reach:
+                return found
+            lower = reach - 1 - ahead[::-1].index(min(ahead))
+        at += 1 + lower
+        if at:
+            found.append(at)
+
+
 def sentences(text: bytes) -> list[tuple[int, int, list[bytes]]]:
     """(start, end, words) of the sentences of a text; together they cover it."""
     found, start = [], 0
@@ -37,13 +58,16 @@ def sentences(text: bytes) -> list[tuple[int, int, list[bytes]]]:
         ends.append(len(text))
     for end in ends:
         words = text[start:end].split()
-        while len(words) > LONGEST:
-            at = start
-            for word in words[:LONGEST]:
-                at = text.index(word, at) + len(word)
-            at = text.index(words[LONGEST], at)
-            found.append((start, at, words[:LONGEST]))
-            start, words = at, words[LONGEST:]
+        if len(words) > LONGEST:
+            done = 0
+            for cut in cuts(words):
+                at = start
+                for word in words[done:cut]:
+                    at = text.index(word, at) + len(word)
+                at = text.index(words[cut], at)
+                found.append((start, at, words[done:cut]))
+                start, done = at, cut
+            words = words[done:]
         if words or not found:
             found.append((start, end, words))
         else:
