@@ -135,3 +135,25 @@ def test_long_sentences_are_cut_alike_whatever_precedes():
         assert sum(len(p.split()) for p in shared) >= 100 - 2 * span_dedup.LONGEST
     same = span_dedup.sentences(b"x " * 1000)
     assert len(same) < 1000 / span_dedup.LONGEST * 1.2
+
+
+def test_lists_and_short_texts_are_removed(spark):
+    menu = "".join(f"Dish {i}\nwith rice\n" for i in range(40))
+    docs = [(1, "Our menu for today is here.\n" + menu + "Bye."), (2, "Other words come first.\n" + menu),
+            (3, "Only one sentence here"), (4, "Only one sentence here"), (5, "Two of them. Here."),
+            (6, "\nTwo of them. Here."), (7, "One. Two. Three. Four and a last line of nine whole words here. Ah. Oh. No."),
+            (8, "One. Two. Three. Four and a last line of nine whole words here. Ah. Oh. No.")]
+    found = {r.doc_id: r.text for r in span_dedup.remove_repeated_passages(
+        spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert found == {**dict(docs), 2: "Other words come first.\n", 4: "", 6: "", 8: ""}
+
+
+def test_runs_cover_every_passage():
+    rng = random.Random(9)
+    for _ in range(300):
+        lines = [" ".join(f"w{rng.randrange(10 ** 6)}" for _ in range(rng.choice([1, 1, 2, 9]))) + "\n" for _ in range(12)]
+        if sum(len(x.split()) for x in lines) < span_dedup.LEAST_WORDS:
+            continue
+        own = span_dedup.runs("".join(lines).encode())
+        longer = {h for _, _, h in span_dedup.runs("".join(["a b\n", *lines, "c d\n"]).encode())}
+        assert {i for at, size, h in own if h in longer for i in range(at, at + size)} == set(range(12))
