@@ -101,6 +101,56 @@ def test_suffix_tree_learns_contexts(spark):
     assert gain[0] > -0.45 and gain[1] < -1.5
 
 
+def brute_scores(texts):
+    """Scores of texts by a tree that they teach, each state looked up in turn."""
+    texts = [(*t.encode().split(), b"\n") for t in texts]
+    seen = Counter(t[i:i + n] for t in texts for n in (1, 2, 3) for i in range(len(t) - n + 1))
+    total, once = sum(map(len, texts)), sum(n == 1 for k, n in seen.items() if len(k) == 1)
+    unseen, states = min(0.5, max(once, 1) / total), {}
+
+    def chance(context, word):
+        if not context:
+            return seen[(word,)] / total * (1 - unseen)
+        if context not in states:
+            return chance(context[1:], word)
+        listed, weight = states[context]
+        return listed[word] if word in listed else weight * chance(context[1:], word)
+
+    for length in (1, 2):
+        for context in [k for k, n in seen.items() if len(k) == length and n >= suffix_tree.CONTEXT and k[-1] != b"\n"]:
+            size = seen[context]
+            own = {k[-1]: (n - 0.5) / size for k, n in seen.items() if k[:-1] == context and n >= 2}
+            parent = {w: chance(context[1:], w) for w in own}
+            rest, others = 1 - sum(own.values()), max(1 - sum(parent.values()), 1e-9)
+            gain = sum(p * math.log(p / parent[w]) for w, p in own.items()) + rest * math.log(rest / others)
+            if own and gain >= max(0.01, (len(own) + 3 * math.sqrt(2 * len(own))) / (2 * size)):
+                states[context] = own, rest / others
+    assert {len(c) for c in states} == {1, 2}
+    return [sum(math.log10(chance(t[max(0, i - 2):i], t[i])) for i in range(len(t))) for t in texts]
+
+
+def test_suffix_tree_equals_brute_force(spark, monkeypatch):
+    rng, texts = random.Random(11), []
+    for _ in range(400):
+        words = [rng.randrange(12), rng.randrange(12)]
+        while len(words) < 20:
+            words.append(rng.choice([(words[-1] + 1) % 12, (words[-1] * 5 + words[-2] * 7) % 12, rng.randrange(40)]))
+        texts.append(" ".join(f"w{w}" for w in words))
+    docs, expected = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), brute_scores(texts)
+    # All runs broadcast, and most of them looked up.
+    for share in (1e-6, 0.02):
+        monkeypatch.setattr(suffix_tree, "SHARE", share)
+        found = dict(suffix_tree.score_texts(docs, F.lit(False)).select("doc_id", "score").collect())
+        assert all(abs(found[i] - x) < 1e-6 for i, x in enumerate(expected))
+
+
+def test_suffix_tree_learns_rare_contexts(spark):
+    """Made-up texts in which no word makes up 1/10,000 of all tokens."""
+    texts = [(i, " ".join(f"w{(i * 20 + k) % 12_000}" for k in range(20))) for i in range(7_200)]
+    found = suffix_tree.score_texts(spark.createDataFrame(texts, "doc_id long, text string"), F.lit(False))
+    assert found.agg(F.sum("score") / F.sum("n_tokens")).first()[0] > -0.5
+
+
 def test_toxicity_on_held_out_documents(spark, odd_documents, no_documents):
     """Made-up insults in made-up texts."""
     rng = random.Random(6)
