@@ -157,3 +157,12 @@ def test_runs_cover_every_passage():
         own = span_dedup.runs("".join(lines).encode())
         longer = {h for _, _, h in span_dedup.runs("".join(["a b\n", *lines, "c d\n"]).encode())}
         assert {i for at, size, h in own if h in longer for i in range(at, at + size)} == set(range(12))
+
+
+def test_searches_of_a_large_block_are_bounded(spark):
+    rows = [(i, 0, 0, 20, 20, i % 10 == 0, list(range(10))) for i in range(2000)]
+    judged = spark.createDataFrame(rows, "node long, block long, hub long, slices long, searches long, "
+                                         "like_hub boolean, shingles array<long>")
+    dealt = near_copies._dealt(judged, 4)
+    assert max(r["count"] for r in dealt.groupBy("part").count().collect()) < 400
+    assert dealt.filter("sought").count() == 20 * 1800

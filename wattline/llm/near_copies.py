@@ -10,8 +10,9 @@
    a similar set must occur in T of the inverted lists of their shingles. DivideSkip merges
    the short lists through a heap and probes the long ones by binary search.
 
-A large block is cut into slices, each of which is searched by itself. Nodes like their hub are
-already linked and need no search, so a large group of copies costs one comparison per copy.
+A large block is cut into slices, and so are its nodes that need a search. Each search takes one
+slice of either, so that its size is bounded. Nodes like their hub are already linked and need no
+search, so a large group of copies costs one comparison per copy.
 """
 
 from __future__ import annotations
@@ -207,7 +208,7 @@ class InvertedLists:
 def _search(table: pa.Table, percent: int) -> pa.Table:
     """The links of one slice, as (a, b) from each node to the least node it is joined to."""
     nodes, hubs = table["node"].to_pylist(), table["hub"].to_pylist()
-    like_hub, indexed = table["like_hub"].to_pylist(), table["indexed"].to_pylist()
+    like_hub, indexed, sought = (table[n].to_pylist() for n in ("like_hub", "indexed", "sought"))
     column = table["shingles"].combine_chunks()
     offsets, values = column.offsets.to_numpy(), column.values.to_numpy()
     sets = [values[a:b] for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
@@ -216,7 +217,7 @@ def _search(table: pa.Table, percent: int) -> pa.Table:
         if like:
             joined.join(node, hub)
     inside = [i for i, x in enumerate(indexed) if x]
-    queries = [i for i, like in enumerate(like_hub) if not like]
+    queries = [i for i, x in enumerate(sought) if x]
     if queries:
         index = InvertedLists([sets[i] for i in inside], percent)
         for i in queries:
@@ -263,6 +264,25 @@ def _sets(spark, texts: DataFrame, nodes: DataFrame, names: list[str], width: in
     return arrow_map(picked, work, ", ".join([*kept, "shingles array<bigint>"]))
 
 
+def _dealt(judged: DataFrame, bins: int) -> DataFrame:
+    """The nodes of each search, ``part``: those of a slice, and those to be looked up in it.
+
+    A node is indexed in one slice of its block, for each slice of the nodes that need a search.
+    One unlike the hub is looked up in all slices. Small blocks share a search.
+    """
+    searches = F.coalesce("searches", F.lit(1).cast("long"))
+    home, own = F.pmod(F.xxhash64("node"), F.col("slices")), F.pmod(F.xxhash64("node", F.lit(1)), searches)
+    upto = lambda count: F.sequence(F.lit(0).cast("long"), count - 1)
+    pair = lambda i, j: F.struct(i.alias("search"), j.alias("slice"))
+    indexed = F.transform(upto(searches), lambda i: pair(i, home))
+    sought = F.transform(upto(F.col("slices")), lambda j: pair(own, j))
+    group = F.when(F.col("slices") == 1, F.pmod(F.xxhash64("block"), F.lit(bins))
+                   ).otherwise(F.xxhash64("block", "at.search", "at.slice"))
+    return (judged.withColumn("at", F.explode(F.when(F.col("like_hub"), indexed).otherwise(F.array_union(indexed, sought))))
+            .select(group.alias("part"), "node", "hub", "like_hub", (F.col("at.slice") == home).alias("indexed"),
+                    (~F.col("like_hub") & (F.col("at.search") == own)).alias("sought"), "shingles"))
+
+
 def near_copies(documents: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """Per row: doc_id, n_shingles, component_id, text_key and kept.
 
@@ -299,20 +319,13 @@ def near_copies(documents: DataFrame, width: int = WIDTH, percent: int = PERCENT
     sets = _sets(spark, texts, members.select("text_key", "node", "block", "hub"), ["node", "block", "hub"], width)
     common = F.size(F.array_intersect("shingles", "of_hub"))
     union = F.size("shingles") + F.size("of_hub") - common
-    judged = (sets.join(hubs, F.col("block") == F.col("_block"))
-              .withColumn("like_hub", 100 * common >= percent * union).drop("of_hub", "_block"))
-    # A node is indexed in one slice of its block; one unlike the hub is looked up in all.
-    home = F.pmod(F.xxhash64("node"), F.col("slices"))
-    everywhere = F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)
+    judged = reliable_checkpoint(spark, sets.join(hubs, F.col("block") == F.col("_block"))
+                                 .withColumn("like_hub", 100 * common >= percent * union).drop("of_hub", "_block"))
+    searches = (judged.filter(~F.col("like_hub")).groupBy(F.col("block").alias("_block"))
+                .agg(F.ceil(F.sum(F.size("shingles")) / SLICE).alias("searches")))
     total = members.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
     bins = max(spark.sparkContext.defaultParallelism, total // SLICE)
-    # Small blocks share a search; a slice of a large one has its own.
-    group = F.when(F.col("slices") == 1, F.pmod(F.xxhash64("block"), F.lit(bins))
-                   ).otherwise(F.xxhash64("block", "slice"))
-    dealt = (judged.withColumn("slice", F.explode(F.when(F.col("like_hub"), F.array(home)).otherwise(everywhere)))
-             .select(group.alias("part"), "node", "hub", "like_hub", (F.col("slice") == home).alias("indexed"),
-                     "shingles"))
-    links = dealt.groupBy("part").applyInArrow(lambda rows: _search(rows, percent), "a long, b long")
+    links = _dealt(judged.join(searches, F.col("block") == F.col("_block"), "left"), bins).groupBy("part").applyInArrow(lambda rows: _search(rows, percent), "a long, b long")
     connected = components(links)
 
     named = slim.join(connected, "node", "left").withColumn("root", F.coalesce("root", "node"))
