@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattline.llm import bpe_codec, exact_dedup, mixing, near_copies, quality
 from wattline.llm.queries import table, vocabulary_path
@@ -38,8 +39,10 @@ def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The token ids of every document."""
-    return bpe_codec.encode(docs, vocabulary_path())
+    """The token ids of every document, and the text decoded from them."""
+    encoded = bpe_codec.encode(docs, vocabulary_path())
+    decoded = bpe_codec.decode(encoded.withColumn("token_ids", F.col("ids")), vocabulary_path())
+    return decoded.withColumnRenamed("token_ids", "ids")
 
 
 STAGES: list[tuple[str, Stage]] = [

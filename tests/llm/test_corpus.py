@@ -200,3 +200,9 @@ def test_every_stage_takes_odd_documents(spark, odd_documents, no_documents, out
             assert result.count() <= 3 * frame.count()
             if name != corpus_pipeline.STAGES[-1][0]:
                 assert result.columns == frame.columns
+
+
+def test_token_ids_come_with_their_text(spark, odd_documents, out_dir):
+    found = corpus_pipeline.token_ids(spark, odd_documents, out_dir)
+    assert found.columns == ["doc_id", "ids", "text"]
+    assert sorted(r.text for r in found.collect()) == sorted(r.text or "" for r in odd_documents.collect())
