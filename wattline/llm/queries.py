@@ -7,11 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm import (bpe_codec, exact_dedup, mixing, near_copies, quality, span_dedup,
-                          suffix_tree, token_counts, toxicity, warc)
+from wattline.llm import (bpe_codec, exact_dedup, lexical_search, mixing, near_copies, quality,
+                          span_dedup, suffix_tree, token_counts, token_store, toxicity, warc, whitening)
+from wattline.plans.storage import checkpoint_root, new_run_id
 
-#: The vocabulary that the queries use, in the folder that TOKENIZER_DIR names.
+#: The vocabularies that the queries use, in the folder that TOKENIZER_DIR names.
 VOCABULARY = "byte_bpe_50k.json"
+WORD_VOCABULARY = "word_bpe_49k.json"
 
 
 def id_bucket(buckets: int) -> Column:
@@ -23,8 +25,8 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def vocabulary_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+def vocabulary_path(name: str = VOCABULARY) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,3 +87,21 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The component of near copies that every document belongs to."""
     return near_copies.near_copies(table(spark, folder, "documents"))
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The whitened components of every embedding."""
+    rows = whitening.whitened_components(table(spark, folder, "embeddings"))
+    return rows.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def search_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that rank highest for every benchmark item."""
+    return lexical_search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def store_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Position, number and checksum of every document's token ids, as read back from their files."""
+    store = f"{checkpoint_root(spark)}/tokens/{new_run_id()}"
+    token_store.write_tokens(table(spark, folder, "documents"), vocabulary_path(WORD_VOCABULARY), store)
+    return token_store.with_checksums(token_store.read_tokens(spark, store))

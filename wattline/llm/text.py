@@ -53,10 +53,10 @@ def arrow_map(rows: DataFrame, work: Callable[[pa.RecordBatch], dict],
 
 
 def _fields(schema: str) -> list[str]:
-    """The top-level fields of a schema text; commas inside <...> belong to a type."""
+    """The top-level fields of a schema text; commas inside <...> or (...) belong to a type."""
     fields, depth = [""], 0
     for c in schema:
-        depth += (c == "<") - (c == ">")
+        depth += (c in "<(") - (c in ">)")
         if c == "," and not depth:
             fields.append("")
         else:
