@@ -2,7 +2,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from wattline.llm import bpe_codec, token_counts
+from wattline.llm import bpe_codec, pretokens, token_counts
 from wattline.llm.pretokens import vocabulary
 
 TEXTS = ["", "Hello world's end, it's 2024!", "  two  spaces \n\n x", "a<|endoftext|>b <|endoftext|>",
@@ -40,3 +40,11 @@ def test_tables(spark, odd_documents, no_documents, vocabulary_file):
         for r in given_rows)
     assert token_counts.token_counts(no_documents, vocabulary_file).count() == 0
     assert bpe_codec.encode(no_documents, vocabulary_file).count() == 0
+
+
+def test_every_character_is_split_as_the_library_does(vocabulary_file):
+    split = Tokenizer.from_file(vocabulary_file).pre_tokenizer.pre_tokenize_str
+    for start in range(0, 0x110000, 64):
+        codes = [c for c in range(start, start + 64) if not 0xD800 <= c < 0xE000]
+        text = "".join(f"a{chr(c)}1{chr(c)}! " for c in codes)
+        assert pretokens.pieces(text) == [text[a:b] for _, (a, b) in split(text)]

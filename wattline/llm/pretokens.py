@@ -5,27 +5,26 @@ from __future__ import annotations
 import json
 import re
 import sys
-import unicodedata
 from functools import cache
 
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 #: Unicode's white space (the property White_Space).
 WHITE = "\t-\r \x85\xa0  -     　"
 
 
 def _ranges(kind: str, last: int) -> str:
-    """The code points up to ``last`` of a general category's letter, as a character class."""
-    out, start = [], None
-    for code in range(last + 2):
-        inside = code <= last and unicodedata.category(chr(code))[0] == kind
-        if inside and start is None:
-            start = code
-        elif not inside and start is not None:
-            out.append(f"{re.escape(chr(start))}-{re.escape(chr(code - 1))}")
-            start = None
-    return "".join(out)
+    """The code points up to ``last`` of a general category's letter, as a character class.
+
+    The tokenizers library says which they are, since its Unicode version decides.
+    """
+    signs = "".join(chr(c) for c in range(last + 1) if not 0xD800 <= c < 0xE000)
+    runs = [r for r, _ in Split(Regex(rf"\p{{{kind}}}+"), "removed", invert=True).pre_tokenize_str(signs)]
+    # Runs of neighbours; the gap of the surrogates holds no letters or numbers beside it.
+    return "".join(f"{re.escape(r[0])}-{re.escape(r[-1])}" for r in runs)
 
 
 @cache

@@ -6,12 +6,13 @@ is far smaller than a row group; the sorted and counting columns are delta-encod
 pages are small and have page indexes, so a reader of few documents fetches few pages, and one of
 metadata fetches no ids.
 
-White space never reaches a token of the vocabularies this is made for (word BPE that drops it),
-so each word between white space is encoded once per worker and its ids are kept for later texts.
+The vocabularies this is made for (word BPE) drop white space and join nothing across it, so each
+word is encoded once per worker and its ids are kept for later texts.
 """
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -41,28 +42,61 @@ _LAYOUT = {
 }
 
 
+# Words of ASCII and Latin letters, digits and signs whose composed form is their own. The
+# tokenizer splits them into these pieces, which it encodes one by one.
+_PLAIN = re.compile("[!-~¡-¬®-±´-¸º»¿-įı-ɏ]+")
+_PIECE = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[^\W\d_]+|\d|(?:\W|_)+")
+
+
 class WordIds(dict):
-    """Little-endian 32-bit ids of words, each encoded once while it stays in this bounded cache."""
+    """Little-endian 32-bit ids of words, each encoded once while it stays in this bounded cache.
+
+    Words that were not seen lately are cut into pieces, which repeat far more. The new pieces of
+    many words are encoded in one call, and their ids told apart by the mark that ends a piece.
+    """
 
     LIMIT = 400_000
     LONGEST = 64
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
-        self.tokenizer = tokenizer
-
-    def _encoded(self, words: list[bytes]) -> list[bytes]:
-        found = self.tokenizer.encode_batch([w.decode() for w in words], add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
+        self.tokenizer, self.pieces = tokenizer, {}
+        names = [re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(names) or "(?!)")
+        self.ends = np.zeros(tokenizer.get_vocab_size(), dtype=bool)
+        for token, i in tokenizer.get_vocab().items():
+            self.ends[i] = token.endswith(tokenizer.model.end_of_word_suffix)
+
+    def _add_pieces(self, pieces: list[str]) -> None:
+        ids = np.array(self.tokenizer.encode(" ".join(pieces), add_special_tokens=False).ids, dtype="<u4")
+        cuts = (np.flatnonzero(self.ends[ids]) + 1) * 4
+        content = ids.tobytes()
+        self.pieces.update(zip(pieces, (content[a:b] for a, b in zip([0, *cuts], cuts)), strict=True))
+
+    def _add(self, words: list[bytes]) -> None:
+        plain, others = [], []
+        for w in words:
+            text = w.decode()
+            if _PLAIN.fullmatch(text) and not self.special.search(text):
+                plain.append((w, _PIECE.findall(text.lower())))
+            else:
+                others.append((w, text))
+        if len(self.pieces) > self.LIMIT:
+            self.pieces.clear()
+        if new := list({p for _, own in plain for p in own if p not in self.pieces}):
+            self._add_pieces(new)
+        for w, own in plain:
+            self[w] = b"".join(map(self.pieces.__getitem__, own))
+        encoded = self.tokenizer.encode_batch([text for _, text in others], add_special_tokens=False)
+        self.update((w, np.array(e.ids, dtype="<u4").tobytes()) for (w, _), e in zip(others, encoded, strict=True))
 
     def of(self, texts: list[bytes]) -> list[bytes]:
         """The ids of every text."""
-        split = [t.split() for t in texts]
-        new = list({w for words in split for w in words}.difference(self))
-        if len(self) + len(new) > self.LIMIT:
+        if len(self) > self.LIMIT:
             self.clear()
-            new = list({w for words in split for w in words})
-        self.update(zip(new, self._encoded(new), strict=True))
+        split = [t.split() for t in texts]
+        new = list({w for words in split for w in words if w not in self})
+        self._add(new)
         found = [b"".join(map(self.__getitem__, words)) for words in split]
         for w in new:
             if len(w) > self.LONGEST:
