@@ -96,7 +96,7 @@ def test_heavy_buildings_match_exact_shares(spark, data_dir):
 
 
 def test_heavy_buildings_on_odd_rows(spark):
-    from conftest import make_readings
+    from landing_rows import make_readings
 
     from wattline.operators.analytics import approx_heavy_buildings
 

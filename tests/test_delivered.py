@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from conftest import make_listing, make_readings
+from landing_rows import make_listing, make_readings
 from test_workbook import package
 from wattline import jobs
 from wattline.operators.status import supported_listing

@@ -2,7 +2,7 @@
 
 import os
 
-from conftest import make_listing, make_readings
+from landing_rows import make_listing, make_readings
 from wattline.operators.status import supported_listing
 from wattline.operators.units import default_catalog
 from wattline.plans.export import run_export

@@ -3,7 +3,7 @@ and a rejected file writes nothing."""
 
 import os
 
-from conftest import make_listing, make_readings
+from landing_rows import make_listing, make_readings
 from wattline import jobs
 from wattline.operators.status import supported_listing
 from wattline.operators.units import default_catalog

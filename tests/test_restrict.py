@@ -1,6 +1,6 @@
 """Restricting rows to a file list gives the same rows whether the list is pushed or joined."""
 
-from conftest import make_readings
+from landing_rows import make_readings
 from wattline.operators import status
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # A reading parses when, with every comma removed, it is an optional sign and digits with an
 # optional fraction and exponent, or inf/infinity in any letter case. Spark's own cast would also
 # take forms such as 1d or 0x1p3, so the pattern guards it.
-NUMBER_PATTERN = r"^[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity))$"
+NUMBER_PATTERN = r"^[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity))\z"
 
 
 def strip_commas(c: Column) -> Column:

@@ -14,11 +14,11 @@ DEFAULT_SHIFT_MINUTES = 15
 
 # ISO 8601 local date-time: a date, optionally T or one space and HH:mm, optional :ss and an
 # optional fraction of up to six digits.
-_ISO_LOCAL = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?)?$"
+_ISO_LOCAL = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?)?\z"
 # Compact basic form yyyyMMddTHHmmss.
-_COMPACT = r"^([0-9]{4})([0-9]{2})([0-9]{2})T([0-9]{2})([0-9]{2})([0-9]{2})$"
+_COMPACT = r"^([0-9]{4})([0-9]{2})([0-9]{2})T([0-9]{2})([0-9]{2})([0-9]{2})\z"
 # A trailing designator that makes the text an instant rather than a wall time.
-_OFFSET = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+_OFFSET = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 # Probes used to find the other offsets in force around an instant. A time is ambiguous when a
 # second instant, at one of the neighbouring offsets, shows the same local time.
