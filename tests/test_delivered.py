@@ -10,7 +10,7 @@ from test_workbook import package
 from wattline import jobs
 from wattline.operators.status import supported_listing
 from wattline.operators.units import default_catalog
-from wattline.plans import export, storage
+from wattline.plans import export, ledger, storage
 
 HEADER = "building,device,timestamp,pointName,value\n"
 
@@ -106,3 +106,49 @@ def test_scans_report_their_files(spark, data_dir):
         assert rows.join(status.filter("not ok"), "source_file").isEmpty()
         assert set(status.filter("reason is not null").toPandas()["reason"]) <= {reason, "missing_columns"}
         assert not status.isEmpty()
+
+
+def test_folders_follow_their_holder_through_deliveries(spark, deliver, out_dir):
+    folder = "B_m_2025-01-15_2025-01-15"
+    value = lambda: open(os.path.join(out_dir, folder, "B_m.csv"), encoding="utf-8").read().split('"')[-2]
+    deliver({"a.csv": reading("1"), "b.csv": reading("2")})
+    assert value() == "2"
+    assert deliver({"b.csv": reading("oops")}, resume=True) == {("a.csv", "B", "m", False)}
+    assert value() == "1"  # b.csv was rejected, and a.csv was not delivered again
+    deliver({"c.csv": reading("3")})
+    assert value() == "3"
+    deliver({"a.csv": reading("1"), "c.csv": reading("4")}, resume=True)
+    assert value() == "4"  # new content is written even by a resumed run
+    moved = [("B", "m", "2025-02-01T00:00:00", "kW", "5")]
+    assert deliver({"c.csv": moved}) == {("a.csv", "B", "m", False), ("c.csv", "B", "m", False)}
+    assert value() == "1"
+
+
+def test_folders_of_a_run_that_died_are_settled(spark, deliver, out_dir, monkeypatch):
+    deliver({"a.csv": reading("1")})
+    clean = bundles(out_dir)
+    with monkeypatch.context() as patch:
+        patch.setattr(ledger.Ledger, "compact", lambda self: None)
+        append = ledger.Ledger.append
+
+        def die(self, name, rows, run):
+            if name == "files":
+                raise RuntimeError("lost")
+            append(self, name, rows, run)
+        patch.setattr(ledger.Ledger, "append", die)
+        with pytest.raises(RuntimeError, match="lost"):
+            deliver({"b.csv": reading("2")})
+    assert bundles(out_dir) != clean
+    deliver({"x.csv": reading("oops")})
+    assert bundles(out_dir) == clean
+
+
+def test_record_is_compacted(spark, deliver, out_dir, monkeypatch):
+    monkeypatch.setattr(ledger, "RUNS_KEPT", 2)
+    deliver({"a.csv": reading("1"), "b.csv": reading("2")})
+    deliver({"c.csv": reading("3", "C")})
+    first = ledger.Ledger(spark, out_dir)
+    assert not first.folder.endswith("0" * 20) and first.table("status").select("run").distinct().count() == 1
+    assert deliver({"b.csv": reading("oops")}) == {("a.csv", "B", "m", False), ("c.csv", "C", "m", False)}
+    assert '"1"' in bundles(out_dir)["B_m_2025-01-15_2025-01-15/B_m.csv"]
+    assert ledger.stale_folders(spark, out_dir).count() == 0

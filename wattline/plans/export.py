@@ -25,11 +25,11 @@ from wattline.operators.status import (accepted_files, distinct_listing, file_st
                                        restrict_to, supported_listing)
 from wattline.operators.timefix import corrected_rows, date_ranges
 from wattline.plans import storage
+from wattline.plans.ledger import Ledger, current_audit, current_status, mark_superseded, meta_dir
 
 ACTION = "pivot_and_time_format"
 AUDIT_COLUMNS = ("source_file", "building", "device", "folder", "start_date", "end_date",
                  "data_rows", "points", "unknown_points", "superseded")
-STATUS_COLUMNS = ("source_file", "ok", "reason", "detail")
 
 
 @dataclass(frozen=True)
@@ -52,17 +52,6 @@ def bundle_columns(df: DataFrame) -> DataFrame:
     })
 
 
-def mark_superseded(series: DataFrame) -> DataFrame:
-    """superseded is true when another series with the same folder has a greater key.
-
-    The window holds one row per series of one folder, so it is bounded by the number of
-    series that collide on a name, not by the data.
-    """
-    key = F.struct(*SERIES_KEY)
-    by_folder = Window.partitionBy("folder")
-    return series.withColumn("superseded", F.max(key).over(by_folder) != key)
-
-
 def series_points(cells: DataFrame) -> DataFrame:
     """Per series and point (null included): rows and first line, from the cell aggregate."""
     return (cells.filter(has_series_key()).groupBy(*SERIES_KEY, "pointName")
@@ -193,102 +182,112 @@ def units_lines(points: DataFrame, audit: DataFrame, catalog: DataFrame) -> Data
     return header.unionByName(body)
 
 
-def plan_lines(plan: Plan, catalog: DataFrame, settings: ExportSettings) -> DataFrame:
-    """All bundle lines of the winning series: rel_path, line, text."""
-    winners = plan.audit.filter(~F.col("superseded"))
-    data = data_lines(plan.cells, plan.rows, winners, settings).select(
-        F.concat_ws("/", "folder", "data_file").alias("rel_path"), "line", "text")
-    units = units_lines(plan.points, winners, catalog).select(
-        F.concat_ws("/", "folder", "units_file").alias("rel_path"), "line", "text")
-    return data.unionByName(units)
-
-
-def plan_text(plan: Plan, catalog: DataFrame, settings: ExportSettings) -> DataFrame:
-    """All bundle lines of the winning series for writing: rel_path, line, wall, text.
+def plan_text(plan: Plan, series: DataFrame, catalog: DataFrame, settings: ExportSettings) -> DataFrame:
+    """The bundle lines of ``series`` for writing, in their ``place``: rel_path, line, wall, text.
 
     A file's lines are in order when sorted by (line, wall); data lines carry no line numbers,
     so writing them needs no global numbering pass.
     """
-    winners = plan.audit.filter(~F.col("superseded"))
-    data = data_text(plan.cells, plan.rows, winners, settings).select(
+    placed = series.withColumn("folder", F.col("place"))
+    data = data_text(plan.cells, plan.rows, placed, settings).select(
         F.concat_ws("/", "folder", "data_file").alias("rel_path"), "line", "wall", "text")
-    units = units_lines(plan.points, winners, catalog).select(
+    units = units_lines(plan.points, placed, catalog).select(
         F.concat_ws("/", "folder", "units_file").alias("rel_path"), "line",
         F.lit(None).cast("timestamp_ntz").alias("wall"), "text")
     return data.unionByName(units)
 
 
-def meta_dir(out_dir: str) -> str:
-    return f"{out_dir.rstrip('/')}/_wattline"
+def with_content(plan: Plan, catalog: DataFrame, settings: ExportSettings) -> DataFrame:
+    """File status with ``content``: a hash of all that decides a file's bundles.
 
+    The cells and points of a file differ in their keys, so no two of them cancel out.
+    """
+    units = catalog.agg(F.coalesce(F.bit_xor(F.xxhash64("pointName", "Units")), F.lit(0))).first()[0]
+    hashed = lambda df, *columns: df.select("source_file", F.xxhash64("building", "device", "pointName", *columns).alias("h"))
+    of_file = hashed(plan.cells, "wall", "n", "mean").unionByName(hashed(plan.points, "rows", "first_line")).groupBy(
+        "source_file").agg(F.bit_xor("h").alias("_cells"))
+    return plan.status.join(of_file, "source_file", "left").withColumn("content", F.xxhash64(
+        "_cells", F.lit(settings.zone), F.lit(settings.shift_minutes), F.lit(units))).drop("_cells")
 
-def write_run(spark: SparkSession, plan: Plan, catalog: DataFrame, out_dir: str,
-              run: str, settings: ExportSettings,
-              skip_written: DataFrame | None = None) -> DataFrame:
-    """Write status, bundles and audit of one run under ``out_dir``.
 
-    Bundles of files in ``skip_written`` are not rewritten. The run's status and audit rows go to
-    run-partitioned tables, replacing rows of the same run only. Status is written last: a run
-    counts from then on, so one that dies earlier leaves the audit of the runs before it.
-    Returns the lines written (rel_path, line, text), numbered only when they are read.
+def settle(plan: Plan, status: DataFrame, ledger: Ledger, run: str, resume: bool) -> DataFrame:
+    """All current series once this run has ended, each with the ``step`` that its files need.
+
+    'write': this run renders them, into the bundle folder or, when superseded, aside.
+    'put_aside': a series of another file loses its folder and its files move out of the way.
+    'put_back': a series of another file gets its folder back. Null: the files are right already.
+    ``judged`` marks the series of this run's files.
     """
-    meta = meta_dir(out_dir)
-    audit = plan.audit
-    if skip_written is not None:
-        audit = audit.join(checked_broadcast(skip_written), "source_file", "left_anti")
-    staging = f"{meta}/staging-{storage.new_run_id()}"
-    pending = Plan(plan.status, plan.cells, plan.points, plan.rows, audit)
-    try:
-        storage.write_text_files(spark, plan_text(pending, catalog, settings), out_dir, staging,
-                                 f"{meta}/files/run={run}", order=("line", "wall"))
-    finally:
-        storage.remove_own_folder(spark, staging)
-    lines = plan_lines(pending, catalog, settings)
-    (plan.audit.withColumn("run", F.lit(run)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(f"{meta}/audit"))
-    (plan.status.filter(F.col("ok")).select("source_file").withColumn("run", F.lit(run))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run").parquet(f"{meta}/done"))
-    (plan.status.withColumn("run", F.lit(run)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(f"{meta}/status"))
-    return lines
-
-
-def _read_log(spark: SparkSession, path: str, like: DataFrame | None) -> DataFrame:
-    reader = spark.read
-    if like is not None:
-        reader = reader.schema(like.withColumn("run", F.lit("")).schema)
-    return reader.parquet(path)
-
-
-def current_audit(spark: SparkSession, out_dir: str, like: DataFrame | None = None,
-                  status_like: DataFrame | None = None) -> DataFrame:
-    """Audit rows of each file's latest run, with superseded recomputed over all of them.
-
-    The audit is an append-only log partitioned by run; a file processed again replaces all of
-    its series, so a series key never appears twice.
+    spark, key = ledger.spark, list(SERIES_KEY)
+    before = ledger.audit().withColumnsRenamed({"superseded": "was_superseded", "aside": "was_aside"}).drop("run")
+    unsettled = ledger.unsettled().withColumn("unsettled", F.lit(True))
+    aside = F.concat(F.lit("_wattline/aside/"), F.sha2(F.to_json(F.array(F.lit(run), *key)), 256))
+    judged = (plan.audit.drop("superseded").withColumns({"aside": aside, "judged": F.lit(True)})
+              .join(before.select(*key, F.col("folder").alias("was_folder"), "was_superseded", "was_aside"), key, "left"))
+    others = before.join(status.select("source_file"), "source_file", "left_anti").withColumns(
+        {"aside": F.col("was_aside"), "judged": F.lit(False), "was_folder": F.col("folder")})
+    series = mark_superseded(judged.unionByName(others.select(*judged.columns))).join(unsettled, "folder", "left")
+
+    step = F.when(~F.col("was_superseded") & F.col("superseded"), "put_aside").when(
+        (F.col("was_superseded") | F.col("unsettled")) & ~F.col("superseded"), "put_back")
+    same = F.lit(False)
+    if resume:
+        old = ledger.status().filter("ok").select("source_file", F.col("content").alias("_old"))
+        equal = status.join(old, "source_file").filter(F.col("content") == F.col("_old")).select(
+            "source_file", F.lit(True).alias("equal"))
+        whole = storage.existing_files(spark, ledger.out_dir).join(ledger.sizes(), ["rel_path", "bytes"])
+        folders = whole.groupBy(F.substring_index("rel_path", "/", 1).alias("folder")).agg((F.count("*") >= 2).alias("whole"))
+        series = series.join(equal, "source_file", "left").join(folders, "folder", "left")
+        in_place = ~F.col("superseded") & ~F.col("was_superseded") & F.col("whole") & F.col("unsettled").isNull()
+        same = F.coalesce(F.col("equal") & (F.col("folder") == F.col("was_folder"))
+                          & (in_place | (F.col("superseded") & F.col("was_superseded"))), F.lit(False))
+    return series.select(*plan.audit.columns, "judged",
+                         F.when(F.col("judged") & same, F.col("was_aside")).otherwise(F.col("aside")).alias("aside"),
+                         F.when(F.col("judged"), F.when(~same, "write")).otherwise(step).alias("step"))
+
+
+def write_run(spark: SparkSession, plan: Plan, status: DataFrame, series: DataFrame, catalog: DataFrame,
+              ledger: Ledger, run: str, settings: ExportSettings) -> None:
+    """Bring the bundles to the state that ``series`` describes (see :func:`settle`) and record the run.
+
+    Files that lose their folder are copied aside before anything is replaced, so a run that dies
+    at any point leaves every series' files somewhere, and the next one settles the folders that
+    it had begun to change. Status is written last: a run counts from then on.
     """
-    meta = meta_dir(out_dir)
-    status = _read_log(spark, f"{meta}/status", status_like)
-    latest = status.groupBy("source_file").agg(F.max("run").alias("run"))
-    audit = _read_log(spark, f"{meta}/audit", like).join(latest, ["source_file", "run"],
-                                                         "left_semi")
-    return mark_superseded(audit.drop("superseded"))
+    out_dir = ledger.out_dir
+    staging = f"{meta_dir(out_dir)}/staging-{storage.new_run_id()}"
 
+    def files(step: str, source: str, target: str) -> DataFrame:
+        return series.filter(F.col("step") == step).select(F.explode(F.array(*(
+            F.struct(F.concat_ws("/", source, name).alias("source"), F.concat_ws("/", target, name).alias("target"))
+            for name in ("data_file", "units_file")))).alias("f")).select("f.*")
 
-def current_status(spark: SparkSession, out_dir: str, like: DataFrame | None = None) -> DataFrame:
-    """Each file's status from its latest run."""
-    status = _read_log(spark, f"{meta_dir(out_dir)}/status", like)
-    latest = status.groupBy("source_file").agg(F.max("run").alias("run"))
-    return status.join(latest, ["source_file", "run"], "left_semi").select(*STATUS_COLUMNS)
+    steps = {r.step for r in series.select("step").distinct().collect()}
+    try:
+        if "put_aside" in steps:
+            storage.copy_files(spark, files("put_aside", "folder", "aside"), out_dir, staging, replace=False)
+        changing = series.filter("not superseded and step is not null").select("folder").distinct()
+        ledger.append("touched", changing, run)
+        pending = series.filter("step = 'write'").withColumn(
+            "place", F.when(F.col("superseded"), F.col("aside")).otherwise(F.col("folder")))
+        written = storage.write_text_files(spark, plan_text(plan, pending, catalog, settings), out_dir, staging,
+                                           order=("line", "wall"))
+        if "put_back" in steps:
+            written = written.unionByName(
+                storage.copy_files(spark, files("put_back", "aside", "folder"), out_dir, staging, replace=True))
+    finally:
+        storage.remove_own_folder(spark, staging)
+    ledger.append("files", written, run)
+    ledger.append("audit", series.filter("judged"), run)
+    ledger.append("status", status, run)
+    ledger.compact()
 
 
 @dataclass
 class ExportResult:
-    """Outcome of one export run: its plan, the lines it wrote and the current audit."""
+    """Outcome of one export run: its plan, the current audit and the current file status."""
 
     plan: Plan
-    lines: DataFrame
     audit: DataFrame
     status: DataFrame
 
@@ -299,23 +298,24 @@ def execute_export(spark: SparkSession, readings: DataFrame, manifest: DataFrame
                    run: str | None = None) -> ExportResult:
     """Run the export over the files of ``manifest`` under ``out_dir``.
 
-    Earlier runs in ``out_dir`` are kept: a file processed again replaces its series, and the
-    superseded marks are decided over the series of all runs, so a bundle written earlier by a
-    greater series key is never overwritten by a lesser one. With ``resume``, files that an
-    earlier run finished (listed in its done table with every bundle file present) are not
-    rewritten; every other file's bundles are replaced whole.
+    Earlier runs in ``out_dir`` count: a file processed again replaces its series, and of all
+    series that share a folder the greatest key holds it. After any sequence of runs every current
+    bundle folder has the files that one run over the latest deliveries would write; if a series
+    gives up a folder, the next one gets it back without being delivered again. Folders that no
+    series holds any more are left (see :func:`wattline.plans.ledger.stale_folders`).
+
+    With ``resume``, files whose content is the same as before and whose bundles are whole are not
+    written again.
     """
     run = run or storage.next_label()
     plan = plan_export(readings, manifest, catalog, settings,
                        materialize=lambda df: storage.reliable_checkpoint(spark, df))
-    plan = Plan(plan.status, plan.cells, plan.points, plan.rows,
-                storage.reliable_checkpoint(
-                    spark, merged_superseded(spark, out_dir, plan.audit, plan.status)))
-    skip = finished_files(spark, out_dir, plan) if resume else None
-    lines = write_run(spark, plan, catalog, out_dir, run, settings, skip)
-    return ExportResult(plan=plan, lines=lines,
-                        audit=current_audit(spark, out_dir, plan.audit, plan.status),
-                        status=current_status(spark, out_dir, plan.status))
+    ledger = Ledger(spark, out_dir)
+    status = storage.reliable_checkpoint(spark, with_content(plan, catalog, settings))
+    series = storage.reliable_checkpoint(spark, settle(plan, status, ledger, run, resume))
+    plan = Plan(plan.status, plan.cells, plan.points, plan.rows, series.filter("judged").select(*plan.audit.columns))
+    write_run(spark, plan, status, series, catalog, ledger, run, settings)
+    return ExportResult(plan=plan, audit=series.select(*plan.audit.columns), status=current_status(spark, out_dir))
 
 
 def run_export(spark: SparkSession, readings: DataFrame, manifest: DataFrame,
@@ -327,41 +327,6 @@ def run_export(spark: SparkSession, readings: DataFrame, manifest: DataFrame,
                           run).audit
 
 
-def merged_superseded(spark: SparkSession, out_dir: str, audit: DataFrame,
-                      status: DataFrame) -> DataFrame:
-    """The run's audit with superseded decided together with earlier runs' series.
-
-    Series of files that this run judges again do not count, whether it accepts them or not.
-    """
-    if not storage.path_exists(spark, f"{meta_dir(out_dir)}/status"):
-        return audit
-    prior = current_audit(spark, out_dir, audit, status).join(
-        status.select("source_file").distinct(), "source_file", "left_anti")
-    cols = list(audit.drop("superseded").columns)
-    together = (audit.drop("superseded").withColumn("_this", F.lit(True))
-                .unionByName(prior.select(*cols).withColumn("_this", F.lit(False))))
-    return mark_superseded(together).filter(F.col("_this")).drop("_this").select(*audit.columns)
-
-
-def finished_files(spark: SparkSession, out_dir: str, plan: Plan) -> DataFrame | None:
-    """Files whose earlier run completed and whose bundle files all have the size last written."""
-    meta = meta_dir(out_dir)
-    if not storage.path_exists(spark, f"{meta}/done"):
-        return None
-    done = spark.read.schema("source_file string, run string").parquet(f"{meta}/done")
-    audit = _read_log(spark, f"{meta}/audit", plan.audit).join(done, ["source_file", "run"],
-                                                               "left_semi")
-    winners = audit.filter(~F.col("superseded"))
-    expected = (winners.select("source_file", F.col("data_path").alias("rel_path"))
-                .unionByName(winners.select("source_file", F.col("units_path").alias("rel_path"))))
-    sizes = (spark.read.schema("rel_path string, bytes long, run string").parquet(f"{meta}/files")
-             .groupBy("rel_path").agg(F.max_by("bytes", "run").alias("bytes")))
-    whole = (storage.existing_files(spark, out_dir).join(sizes, ["rel_path", "bytes"])
-             .select("rel_path"))
-    missing = expected.join(whole, "rel_path", "left_anti").select("source_file")
-    return done.select("source_file").distinct().join(missing, "source_file", "left_anti")
-
-
 def superseded_groups(audit: DataFrame) -> DataFrame:
     """Folders shared by two or more series, with the winning (greatest) series key."""
     key = F.struct(*SERIES_KEY)

@@ -89,6 +89,13 @@ def locate(spark: SparkSession, path: str) -> tuple[str, str]:
     return ("folder" if fs.getFileStatus(hpath).isDirectory() else "file"), name
 
 
+def subfolders(spark: SparkSession, path: str, pattern: str) -> list[str]:
+    """The folders directly in ``path`` whose names match a glob pattern."""
+    fs, hpath = _fs_for(spark, path)
+    found = fs.globStatus(_jvm(spark).org.apache.hadoop.fs.Path(hpath, pattern)) or []
+    return [f"{path}/{f.getPath().getName()}" for f in found if f.isDirectory()]
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a staging folder that this run created."""
     fs, hpath = _fs_for(spark, path)
@@ -153,20 +160,52 @@ def _file_writer(out_dir: str, staging: str):
 
 
 def write_text_files(spark: SparkSession, lines: DataFrame, out_dir: str, staging: str,
-                     inventory: str, order: tuple[str, ...] = ("line",)) -> None:
+                     order: tuple[str, ...] = ("line",)) -> DataFrame:
     """Write ``lines`` (rel_path, text and the ``order`` columns) as one text file per rel_path.
 
     Lines are hash-partitioned by file and sorted by ``order`` within each task, so every file is
     written by exactly one task, which streams it into this run's staging folder and then moves
     it into place, replacing any earlier file of that name. Files are spread over all tasks.
-    The table ``inventory`` gets the path and size of every file written (rel_path, bytes).
+    Returns the path and size of every file written (rel_path, bytes).
     """
     from wattline.sources.workbook import ship_package
     ship_package(spark)
     ordered = (lines.repartition("rel_path").sortWithinPartitions("rel_path", *order)
                .select("rel_path", "text"))
-    ordered.mapInArrow(_file_writer(out_dir, staging), "rel_path string, bytes long").write.mode(
-        "overwrite").parquet(inventory)
+    return reliable_checkpoint(spark, ordered.mapInArrow(_file_writer(out_dir, staging), "rel_path string, bytes long"))
+
+
+def copy_files(spark: SparkSession, pairs: DataFrame, out_dir: str, staging: str, replace: bool) -> DataFrame:
+    """Copy files (source, target) within ``out_dir``; returns target and size as rel_path and bytes.
+
+    Each copy is made in the staging folder and then moved into place. A source that is missing is
+    passed over, and so is a target that exists, unless ``replace`` is set.
+    """
+    from wattline.sources.workbook import ship_package
+    ship_package(spark)
+
+    def copy(batches):
+        import uuid
+
+        import pyarrow as pa
+        fs, root = arrow_filesystem(out_dir)
+        _, stage = arrow_filesystem(staging)
+        there = lambda path: fs.get_file_info(path).is_file
+        for batch in batches:
+            done = []
+            for source, target in zip(*(batch.column(n).to_pylist() for n in ("source", "target")), strict=True):
+                old, new = f"{root.rstrip('/')}/{source}", f"{root.rstrip('/')}/{target}"
+                if there(old) and (replace or not there(new)):
+                    fs.create_dir(stage, recursive=True)
+                    fs.create_dir(new.rsplit("/", 1)[0], recursive=True)
+                    made = f"{stage}/{uuid.uuid4().hex}"
+                    fs.copy_file(old, made)
+                    fs.move(made, new)
+                    done.append((target, fs.get_file_info(new).size))
+            yield pa.RecordBatch.from_arrays([pa.array([t for t, _ in done], pa.string()),
+                                              pa.array([n for _, n in done], pa.int64())], ["rel_path", "bytes"])
+
+    return reliable_checkpoint(spark, pairs.mapInArrow(copy, "rel_path string, bytes long"))
 
 
 def existing_files(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -94,16 +94,15 @@ def stream_export_files(stream: DataFrame, readings: DataFrame, catalog: DataFra
                         settings: export.ExportSettings = export.ExportSettings()) -> DataFrame:
     """The export run once per batch of arriving files; returns the current audit.
 
-    Each batch is one export run labelled by its batch id, so a replayed batch replaces its own
-    run. Bundles depend only on the batch's files; superseded marks consider all series seen.
+    Each batch is one export run. A replayed batch judges its files again, which replaces their
+    series. Bundles depend only on the batch's files; superseded marks consider all series seen.
     """
     spark = stream.sparkSession
     seen = f"{export.meta_dir(out_dir)}/arrivals"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         files = new_files(batch, seen, batch_id)
-        export.execute_export(spark, readings, files, catalog, out_dir, settings,
-                              run=f"batch-{batch_id:012d}")
+        export.execute_export(spark, readings, files, catalog, out_dir, settings)
         _append_batch(files.select("source_file"), seen, batch_id)
 
     run_stream(stream, handle, checkpoint)
