@@ -36,6 +36,10 @@ def test_folder_of_files_becomes_bundles(spark, tmp_path):
             ("B4", "m2", "2025-01-15T00:00:00", "kWh", "7")]
     (inbox / "w.xlsx").write_bytes(package("".join(f"<row>{cells(*r)}</row>" for r in rows)))
     (inbox / "short.xlsx").write_bytes(package(f"<row>{cells('building', 'device')}</row>"))
+    (inbox / "empty.csv").write_text("")
+    (inbox / "_hidden.csv").write_text(HEADER + "B5,m1,2025-01-15T00:00:00,kW,1\n")
+    whole = (inbox / "w.xlsx").read_bytes()
+    (inbox / "torn.xlsx").write_bytes(whole[:700] + b"\xff\x00\xff" + whole[703:])
     lone = tmp_path / "lone.txt"
     lone.write_text("named, but of no known format")
 
@@ -43,11 +47,12 @@ def test_folder_of_files_becomes_bundles(spark, tmp_path):
     assert {os.path.basename(r.source_file): (r.reason, r.series) for r in status.collect()} == {
         "a.CSV": (None, 1), "long.csv": ("unreadable", 0), "old.xls": ("unreadable", 0),
         "w.xlsx": (None, 1), "short.xlsx": ("missing_columns", 0), "gone.csv": ("unreadable", 0),
+        "empty.csv": ("unreadable", 0), "_hidden.csv": (None, 1), "torn.xlsx": ("unreadable", 0),
         "lone.txt": ("unsupported_format", 0)}
     written = bundles(out)
     assert written["B1_m1_2025-01-15_2025-01-15/B1_m1.csv"] == (
         '"timestamp","kW"\n"2025-01-15 00:15:00-08:00","1.5"\n')
-    assert len(written) == 4
+    assert len(written) == 6
 
 
 @pytest.fixture()

@@ -316,18 +316,22 @@ def render_export_cells(spark: SparkSession, folder: str) -> DataFrame:
                         render_number(F.col("mean")).alias("text"))
 
 
+def _written_lines(spark: SparkSession, folder: str, kind: str, name: str) -> DataFrame:
+    """The lines of an export's data or units files, read back from storage."""
+    out_dir = _export_dir(spark)
+    _export(spark, folder, status.supported_listing(tables.input_files(spark, folder)), out_dir)
+    files = bundles.bundle_files(spark, out_dir).filter(F.col("kind") == kind)
+    return bundles.bundle_lines(files).select("folder", F.col("file").alias(name), "line", "text")
+
+
 def write_series_csv(spark: SparkSession, folder: str) -> DataFrame:
-    manifest = status.supported_listing(tables.input_files(spark, folder))
-    result = _export(spark, folder, manifest)
-    winners = result.plan.audit.filter(~F.col("superseded"))
-    return export.data_lines(result.plan.cells, result.plan.rows, winners)
+    """Every series' data file written, and its lines as they are on storage."""
+    return _written_lines(spark, folder, "data", "data_file")
 
 
 def write_units_csv(spark: SparkSession, folder: str) -> DataFrame:
-    manifest = status.supported_listing(tables.input_files(spark, folder))
-    result = _export(spark, folder, manifest)
-    winners = result.plan.audit.filter(~F.col("superseded"))
-    return export.units_lines(result.plan.points, winners, tables.point_units(spark, folder))
+    """Every series' units file written, and its lines as they are on storage."""
+    return _written_lines(spark, folder, "units", "units_file")
 
 
 def first_delivered_file(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,6 @@ from wattline.functions.render import quote_field, render_number
 from wattline.functions.timestamps import DEFAULT_SHIFT_MINUTES, DEFAULT_ZONE
 from wattline.operators.calendar import wall_calendar
 from wattline.operators.cells import SERIES_KEY, cell_aggregate, has_series_key, mean_cells
-from wattline.operators.numbering import number_lines
 from wattline.operators.reshape import WIDE_KEY, present_cells
 from wattline.operators.status import (accepted_files, distinct_listing, file_status,
                                        restrict_to, supported_listing)
@@ -155,17 +154,6 @@ def data_text(means: DataFrame, rows: DataFrame, audit: DataFrame,
             .unionByName(body.withColumn("line", F.lit(1).cast("bigint"))))
 
 
-def data_lines(means: DataFrame, rows: DataFrame, audit: DataFrame,
-               settings: ExportSettings = ExportSettings()) -> DataFrame:
-    """Lines of every data file: folder, data_file, line (0 = header, then 1, 2, ... in wall
-    order) and text."""
-    text = data_text(means, rows, audit, settings)
-    header = text.filter(F.col("line") == 0).select("folder", "data_file", "line", "text")
-    numbered = number_lines(text.filter(F.col("line") > 0).drop("line"),
-                            ("folder", "data_file"), "wall")
-    return header.unionByName(numbered.select("folder", "data_file", "line", "text"))
-
-
 def units_lines(points: DataFrame, audit: DataFrame, catalog: DataFrame) -> DataFrame:
     """Lines of every units file: header, then one line per point in first-line order."""
     units = checked_broadcast(catalog.select("pointName", "Units"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -80,13 +80,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def locate(spark: SparkSession, path: str) -> tuple[str, str]:
-    """Whether a path is a 'folder', a 'file' or 'missing', and its full name."""
+def locate(spark: SparkSession, path: str) -> tuple[str, str, int | None]:
+    """Whether a path is a 'folder', a 'file' or 'missing', its full name and a file's length."""
     fs, hpath = _fs_for(spark, path)
     name = fs.makeQualified(hpath).toString()
     if not fs.exists(hpath):
-        return "missing", name
-    return ("folder" if fs.getFileStatus(hpath).isDirectory() else "file"), name
+        return "missing", name, None
+    found = fs.getFileStatus(hpath)
+    return ("folder", name, None) if found.isDirectory() else ("file", name, found.getLen())
 
 
 def subfolders(spark: SparkSession, path: str, pattern: str) -> list[str]:
@@ -104,16 +105,32 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
 
 
 def arrow_filesystem(uri: str):
-    """The Arrow file system of a folder and the folder's path in it.
+    """The Arrow file system of a file or folder and its path in it.
 
-    Spark and Arrow name some stores differently: ``file:/x`` is ``file:///x`` here, and the
-    schemes ``s3a`` and ``s3n`` are ``s3``.
+    Names are Spark's, in which no character is escaped. The schemes ``s3a`` and ``s3n`` are
+    ``s3`` here.
     """
     import re
+    from urllib.parse import quote
 
     import pyarrow.fs as pafs
-    uri = re.sub(r"^file:/(?!/)", "file:///", re.sub(r"^s3[an]:", "s3:", uri))
-    return pafs.FileSystem.from_uri(uri)
+    if not re.match("[a-z][a-z0-9+.-]+:", uri) or uri.startswith("file:"):
+        return pafs.LocalFileSystem(), re.sub("^file:/+", "/", uri)
+    return pafs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", uri), safe=":/@?=&"))
+
+
+#: Bytes of files that a task opens, about.
+TASK_BYTES = 32 << 20
+
+
+def spread(files: DataFrame, size: Column) -> DataFrame:
+    """Rows that each name a file or part of one, dealt to tasks by the bytes they stand for.
+
+    The rows are small, so Spark would put them all into one task otherwise.
+    """
+    found = files.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(size), F.lit(0)).alias("bytes")).first()
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(max(1, min(found.n, max(cores, found.bytes // TASK_BYTES))))
 
 
 def _file_writer(out_dir: str, staging: str):

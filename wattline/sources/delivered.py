@@ -2,68 +2,63 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable
-from functools import reduce
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
+import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.functions.names import extension
+from wattline.functions.names import extension, is_supported
 from wattline.operators.cells import REQUIRED_COLUMNS
-from wattline.plans.storage import locate, reliable_checkpoint
-from wattline.sources import csv_text, workbook
+from wattline.plans.storage import arrow_filesystem, locate, reliable_checkpoint
+from wattline.sources import csv_files, workbook
+from wattline.sources.workbook import ship_package
 
-_SUPPORTED_NAMES = "*.{[cC][sS][vV],[xX][lL][sS],[xX][lL][sS][xX]}"
-_FILE_COLUMNS = "path string, length long, content binary"
+def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for folder in batch.column("folder").to_pylist():
+            fs, root = arrow_filesystem(folder)
+            found = [f for f in fs.get_file_info(pafs.FileSelector(root)) if f.is_file]
+            yield pa.RecordBatch.from_arrays([pa.array([f"{folder.rstrip('/')}/{f.base_name}" for f in found], pa.string()),
+                                              pa.array([f.size for f in found], pa.int64())], names=["path", "length"])
 
 
 def find_files(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
-    """The files that ``paths`` name: path, length and content.
+    """The files that ``paths`` name: path and length.
 
     A folder stands for the CSV files and workbooks directly inside it, whatever the letter case
-    of their extensions. A path that does not exist gives a row without length and content.
+    of their extensions; empty files and hidden names count too. A path that does not exist gives
+    a row without length. Folders are listed by the tasks of a job, one folder each.
     """
-    found: dict[str, list[str]] = {"folder": [], "file": [], "missing": []}
+    ship_package(spark)
+    folders, files = [], []
     for path in dict.fromkeys(paths):
-        kind, name = locate(spark, path)
-        found[kind].append(name)
-
-    def load(names: list[str], pattern: str) -> DataFrame:
-        plain = [re.sub(r"([\\{}\[\]*?])", r"\\\1", n) for n in names]
-        return (spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(plain)
-                .select("path", "length", "content"))
-
-    parts = [spark.createDataFrame([(n, None, None) for n in found["missing"]], _FILE_COLUMNS)]
-    if found["folder"]:
-        parent = F.regexp_extract("path", "^(.*)/[^/]*$", 1)
-        parts.append(load(found["folder"], _SUPPORTED_NAMES).filter(
-            parent.isin([n.rstrip("/") for n in found["folder"]])))
-    if found["file"]:
-        parts.append(load(found["file"], "*"))
-    return reduce(DataFrame.unionByName, parts).dropDuplicates(["path"])
+        kind, name, length = locate(spark, path)
+        folders.append((name,)) if kind == "folder" else files.append((name, length))
+    listed = (spark.createDataFrame(folders, "folder string").repartition(max(len(folders), 1), "folder")
+              .mapInArrow(_list_folders, "path string, length long").filter(is_supported(F.col("path"))))
+    return reliable_checkpoint(spark, spark.createDataFrame(files, "path string, length long").unionByName(listed)
+                               .dropDuplicates(["path"]))
 
 
 def read_delivered(spark: SparkSession, paths: Iterable[str]) -> tuple[DataFrame, DataFrame]:
     """The manifest (source_file, size_bytes, header) and the readings of files on storage.
 
     A file that cannot be read has no header in the manifest, so that the file checks report it.
-    Every file is parsed once, into a table in the checkpoint folder.
+    Each file is opened by the tasks that parse it.
     """
     files = find_files(spark, paths)
     kind = extension(F.col("path"))
-    texts = reliable_checkpoint(spark, csv_text.judged_texts(
-        files.filter(kind == "csv").select("path", F.col("content").cast("string").alias("content"))))
-    books = files.filter(kind.isin("xls", "xlsx"))
-    decoded = reliable_checkpoint(spark, workbook.decoded_workbooks(books))
+    headers, readings = csv_files.read_csv_files(files.filter(kind == "csv"))
+    books = files.filter(kind.isin("xls", "xlsx") & F.col("length").isNotNull())
+    decoded = reliable_checkpoint(spark, workbook.decoded_files(books))
 
     required = F.array(*map(F.lit, REQUIRED_COLUMNS))
     present = F.array_except(required, F.split(F.coalesce("detail", F.lit("")), ", "))
-    headers = texts.select("source_file", F.when(~F.col("too_long"), F.col("header")).alias("header"))
     headers = headers.unionByName(workbook.workbook_status(books, decoded).select(
         "source_file", F.when(F.col("ok") | (F.col("reason") == "missing_columns"), present)
         .alias("header")))
     manifest = files.select(F.col("path").alias("source_file"), F.col("length").alias("size_bytes")).join(
         headers, "source_file", "left")
-    readings = csv_text.csv_readings(texts).unionByName(workbook.workbook_readings(decoded))
-    return reliable_checkpoint(spark, manifest), readings
+    return reliable_checkpoint(spark, manifest), readings.unionByName(workbook.workbook_readings(decoded))

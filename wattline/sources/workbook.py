@@ -16,12 +16,16 @@ import tempfile
 import zipfile
 from collections.abc import Iterator
 from itertools import islice
+from typing import BinaryIO
 from xml.etree import ElementTree
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattline.functions.joins import checked_broadcast
+from wattline.plans.storage import arrow_filesystem, spread
+
 REQUIRED = ("building", "device", "timestamp", "pointName", "value")
 ROW_SCHEMA = ("source_file string, line_no bigint, building string, device string, "
               "timestamp string, pointName string, value string, problem string, detail string")
@@ -111,63 +115,87 @@ def _date_styles(z: zipfile.ZipFile) -> set[int]:
     return dates
 
 
-def sheet_rows(content: bytes) -> list[list[str | None]]:
-    """Cell values of the first sheet, one list per sheet row element, as text."""
-    z = zipfile.ZipFile(io.BytesIO(content))
-    path, date1904 = _first_sheet_path(z)
-    shared = []
-    if "xl/sharedStrings.xml" in z.namelist():
-        sst = ElementTree.fromstring(z.read("xl/sharedStrings.xml"))
-        shared = [_text_of(si) for si in _children(sst, "si")]
-    dates = _date_styles(z)
-    rows = []
-    for _, node in ElementTree.iterparse(io.BytesIO(z.read(path))):
-        if _local(node.tag) != "row":
+def _shared_strings(z: zipfile.ZipFile) -> list[str]:
+    if "xl/sharedStrings.xml" not in z.namelist():
+        return []
+    with z.open("xl/sharedStrings.xml") as content:
+        return [_text_of(node) for node in _elements(content, "si")]
+
+
+def _elements(content: BinaryIO, name: str) -> Iterator[ElementTree.Element]:
+    """The elements of a name, each dropped with all before it once the next one is asked for."""
+    opened = []
+    for event, node in ElementTree.iterparse(content, ("start", "end")):
+        if event == "start":
+            opened.append(node)
             continue
-        cells: dict[int, str | None] = {}
-        for position, c in enumerate(_children(node, "c")):
-            ref = c.get("r")
-            index = _column_index(ref) if ref else position
-            kind = c.get("t", "n")
-            v = next((x.text for x in _children(c, "v")), None)
-            if kind == "s":
-                cells[index] = shared[int(v)] if v is not None else None
-            elif kind == "inlineStr":
-                cells[index] = "".join(_text_of(i) for i in _children(c, "is"))
-            elif kind in ("str", "d"):
-                cells[index] = v
-            elif kind == "b":
-                cells[index] = None if v is None else ("TRUE" if v == "1" else "FALSE")
-            elif kind == "e" or v is None:
-                cells[index] = None
-            elif int(c.get("s", "0")) in dates:
-                cells[index] = _serial_to_text(float(v), date1904)
-            else:
-                cells[index] = _number_text(v)
-        width = max(cells) + 1 if cells else 0
-        rows.append([cells.get(i) for i in range(width)])
-        node.clear()
-    return rows
-
-
-def decode_workbook(path: str, content: bytes) -> Iterator[dict]:
-    """Long rows of one workbook, or a single row naming the problem."""
+        opened.pop()
+        if _local(node.tag) == name:
+            yield node
+            if opened:
+                opened[-1].clear()
+
+
+def sheet_rows(file: BinaryIO) -> Iterator[list[str | None]]:
+    """Cell values of the first sheet, one list per sheet row element, as text.
+
+    Rows are parsed as they are asked for, so memory holds one row and the shared strings.
+    """
+    z = zipfile.ZipFile(file)
+    path, date1904 = _first_sheet_path(z)
+    shared, dates = _shared_strings(z), _date_styles(z)
+    with z.open(path) as content:
+        for node in _elements(content, "row"):
+            cells: dict[int, str | None] = {}
+            for position, c in enumerate(_children(node, "c")):
+                ref = c.get("r")
+                index = _column_index(ref) if ref else position
+                cells[index] = _cell_text(c, shared, dates, date1904)
+            yield [cells.get(i) for i in range(max(cells) + 1 if cells else 0)]
+
+
+def _cell_text(c: ElementTree.Element, shared: list[str], dates: set[int], date1904: bool) -> str | None:
+    kind = c.get("t", "n")
+    if kind == "inlineStr":
+        return "".join(_text_of(i) for i in _children(c, "is"))
+    v = next((x.text for x in _children(c, "v")), None)
+    if v is None or kind == "e":
+        return None
+    if kind == "s":
+        return shared[int(v)]
+    if kind in ("str", "d"):
+        return v
+    if kind == "b":
+        return "TRUE" if v == "1" else "FALSE"
+    return _serial_to_text(float(v), date1904) if int(c.get("s", "0")) in dates else _number_text(v)
+
+
+def decode_workbook(path: str, file: BinaryIO) -> Iterator[dict]:
+    """Long rows of one workbook, or a row naming the problem.
+
+    Damage may show only after some rows; the row that names it then follows them. Whatever the
+    parsers make of damaged bytes is such a problem, but errors of the storage are not.
+    """
     try:
-        rows = sheet_rows(content)
-    except (zipfile.BadZipFile, KeyError, ElementTree.ParseError, StopIteration, IndexError,
-            ValueError):
+        yield from _sheet_readings(path, sheet_rows(file))
+    except Exception as error:
+        if isinstance(error, OSError) and error.errno:
+            raise
         yield {"source_file": path, "problem": "unreadable"}
-        return
-    if not rows:
+
+
+def _sheet_readings(path: str, rows: Iterator[list[str | None]]) -> Iterator[dict]:
+    header = next(rows, None)
+    if header is None:
         yield {"source_file": path, "problem": "unreadable"}
         return
-    header = ["" if h is None else str(h) for h in rows[0]]
+    header = ["" if h is None else str(h) for h in header]
     if missing := [c for c in REQUIRED if c not in header]:
         yield {"source_file": path, "problem": "missing_columns", "detail": ", ".join(missing)}
         return
     positions = {c: header.index(c) for c in REQUIRED}
     line_no = 0
-    for row in rows[1:]:
+    for row in rows:
         if all(v is None for v in row):
             continue
         line_no += 1
@@ -181,14 +209,24 @@ _ARROW_SCHEMA = pa.schema([(c.split(" ")[0], pa.int64() if c.endswith("bigint")
                            for c in ROW_SCHEMA.split(", ")])
 
 
-def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _row_batches(rows: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+    while chunk := list(islice(rows, _CHUNK_ROWS)):
+        yield pa.RecordBatch.from_arrays([pa.array([row.get(f.name) for row in chunk], type=f.type)
+                                          for f in _ARROW_SCHEMA], schema=_ARROW_SCHEMA)
+
+
+def _decode_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, content in zip(batch.column("path"), batch.column("content"), strict=True):
-            rows = decode_workbook(path.as_py(), content.as_py() or b"")
-            while chunk := list(islice(rows, _CHUNK_ROWS)):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([row.get(f.name) for row in chunk], type=f.type)
-                     for f in _ARROW_SCHEMA], schema=_ARROW_SCHEMA)
+            yield from _row_batches(decode_workbook(path.as_py(), io.BytesIO(content.as_py() or b"")))
+
+
+def _decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for path in batch.column("path").to_pylist():
+            fs, name = arrow_filesystem(path)
+            with fs.open_input_file(name) as file:
+                yield from _row_batches(decode_workbook(path, file))
 
 
 _SHIPPED: set[int] = set()
@@ -218,13 +256,19 @@ def decoded_workbooks(workbooks: DataFrame) -> DataFrame:
     one at a time and their rows handed on in chunks. ``detail`` names missing columns.
     """
     ship_package(workbooks.sparkSession)
-    files = workbooks.select("path", "content")
-    return files.mapInArrow(_decode_batches, ROW_SCHEMA)
+    return workbooks.select("path", "content").mapInArrow(_decode_contents, ROW_SCHEMA)
+
+
+def decoded_files(files: DataFrame) -> DataFrame:
+    """As :func:`decoded_workbooks`, for workbooks on storage (path, length), opened where they are decoded."""
+    ship_package(files.sparkSession)
+    return spread(files.select("path", "length"), F.col("length")).mapInArrow(_decode_files, ROW_SCHEMA)
 
 
 def workbook_readings(decoded: DataFrame) -> DataFrame:
-    """The data rows of decoded workbooks."""
-    return decoded.filter(F.col("problem").isNull()).drop("problem", "detail")
+    """The data rows of the decoded workbooks that have no problem."""
+    failed = decoded.filter(F.col("problem").isNotNull()).select("source_file").distinct()
+    return decoded.join(checked_broadcast(failed), "source_file", "left_anti").drop("problem", "detail")
 
 
 def scan_workbooks(workbooks: DataFrame) -> DataFrame:
