@@ -1,82 +1,134 @@
-"""Zone calendars: daylight-saving status and offsets per distinct wall-clock minute.
+"""Daylight-saving status, instants and local times of rows, from a table of the zone's transitions.
 
-Converting every row between zones is costly, while the answer only changes at transitions,
-which fall on minute boundaries. The distinct minutes of a dataset are bounded by the time span
-it covers, not by its volume, so they are classified once, checked for size and broadcast, and
-every row gets its status, instant and corrected local time from a join.
-
-For a wall minute m with unique instant u (status ok), the calendar holds the UTC offset
-u - m and the local offset of the corrected instant u + shift. Because offsets and the shift are
-whole minutes, a wall time w in m has instant w + (u - m), corrected instant w + (u - m) + shift,
-and corrected local time that instant plus the local offset.
+Converting every row between zones is costly, while the answer only changes at transitions. These
+are listed once per zone and become literal arrays with one slot per year, so each row looks up
+its year and compares a few bounds: no join, no pass over the data to find its times. Times in
+years that the table does not cover are converted one by one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import datetime, timedelta
+from functools import cache
+from zoneinfo import ZoneInfo
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattline.functions.joins import checked_broadcast
 from wattline.functions.timestamps import (DEFAULT_SHIFT_MINUTES, DEFAULT_ZONE, dst_status,
-                                           render_wall, shift, to_local, to_utc)
+                                           render_wall, to_local, to_utc)
 
+#: Years whose transitions are listed.
+FIRST_YEAR, LAST_YEAR = 1970, 2099
+#: What stands in place of an offset where a wall time has no instant or two.
+GAP, AMBIGUOUS = 1_000_000, 1_000_001
 
-def minute_of(ts: Column) -> Column:
-    """The timestamp truncated to its minute, keeping TIMESTAMP_NTZ."""
-    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts),
-                                F.minute(ts), F.lit(0))
+_EPOCH = datetime(1970, 1, 1)
+Bound = tuple[int, int]
 
 
-def wall_calendar(df: DataFrame, wall: str = "wall", zone: str = DEFAULT_ZONE,
-                  minutes: int = DEFAULT_SHIFT_MINUTES) -> DataFrame:
-    """Per distinct wall minute of ``df``: dst, utc_offset and shifted_local_min.
+@cache
+def transitions(zone: str) -> list[tuple[int, int, int]]:
+    """The zone's transitions: the second since 1970 in UTC, and the offsets before and after it."""
+    rules = ZoneInfo(zone)
+    offset = lambda second: int((_EPOCH + timedelta(seconds=second)).replace(tzinfo=ZoneInfo("UTC"))
+                                .astimezone(rules).utcoffset().total_seconds())
+    found, step = [], 86_400
+    start, end = (int((datetime(y, 1, 1) - _EPOCH).total_seconds()) for y in (FIRST_YEAR - 1, LAST_YEAR + 2))
+    before = offset(start) if start >= 0 else offset(0)
+    for day in range(max(start, 0), end, step):
+        after = offset(day + step)
+        if after != before:
+            low, high = day, day + step
+            while high - low > 1:
+                middle = (low + high) // 2
+                low, high = (middle, high) if offset(middle) == before else (low, middle)
+            found.append((high, before, after))
+            before = after
+    return found
 
-    The result is checked for size and broadcast when small.
-    """
-    walls = (df.select(minute_of(F.col(wall)).alias("wall_minute"))
-             .filter(F.col("wall_minute").isNotNull()).distinct())
-    status = dst_status(F.col("wall_minute"), zone)
-    instant = to_utc(F.col("wall_minute"), zone)
-    corrected = shift(instant, minutes)
-    calendar = walls.select(
-        "wall_minute", status.alias("dst"),
-        F.when(status == "ok", instant - F.col("wall_minute")).alias("utc_offset"),
-        F.when(status == "ok", F.timestamp_diff("MINUTE", corrected, to_local(corrected, zone)))
-        .alias("shifted_local_min"))
-    return checked_broadcast(calendar)
-
-
-def with_wall_status(df: DataFrame, wall: str = "wall", zone: str = DEFAULT_ZONE,
-                     calendar: DataFrame | None = None) -> DataFrame:
+
+def _wall_bounds(zone: str) -> list[Bound]:
+    """From which wall second on which offset, GAP or AMBIGUOUS holds."""
+    bounds = []
+    for at, before, after in transitions(zone):
+        bounds += [(at + min(before, after), GAP if after > before else AMBIGUOUS), (at + max(before, after), after)]
+    return bounds
+
+
+def _instant_bounds(zone: str) -> list[Bound]:
+    """From which second in UTC on which offset holds."""
+    return [(at, after) for at, _, after in transitions(zone)]
+
+
+@cache
+def _by_year(bounds_of: Callable[[str], list[Bound]], zone: str) -> tuple[int, str, str]:
+    """The most bounds of a year, and as SQL arrays the bounds and values of all years."""
+    bounds, starts, values = bounds_of(zone), [], []
+    years = [int((datetime(y, 1, 1) - _EPOCH).total_seconds()) for y in range(FIRST_YEAR, LAST_YEAR + 2)]
+    own = [[b for b in bounds if a <= b[0] < z] for a, z in zip(years, years[1:])]
+    most = max(map(len, own))
+    moves = transitions(zone)
+    value = moves[0][1] if moves else int(ZoneInfo(zone).utcoffset(_EPOCH).total_seconds())
+    for found in own:
+        starts += [str(b) for b, _ in found] + [str(2 ** 62)] * (most - len(found))
+        values += [str(value), *(str(v) for _, v in found)] + ["0"] * (most - len(found))
+        value = found[-1][1] if found else value
+    return most, f"array({', '.join(starts)})", f"array({', '.join(values)})"
+
+
+def _look_up(bounds_of: Callable[[str], list[Bound]], zone: str, ts: Column, otherwise: Column) -> Column:
+    most, starts, values = _by_year(bounds_of, zone)
+    seconds = F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), ts)
+    year = F.year(ts) - FIRST_YEAR
+    found = F.get(F.expr(values), year * (most + 1))
+    for i in range(most):
+        found = F.when(seconds >= F.get(F.expr(starts), year * most + i),
+                       F.get(F.expr(values), year * (most + 1) + i + 1)).otherwise(found)
+    return F.when(F.year(ts).between(FIRST_YEAR, LAST_YEAR), found).otherwise(otherwise)
+
+
+def wall_offset(wall: Column, zone: str = DEFAULT_ZONE) -> Column:
+    """The UTC offset in seconds of a wall time, or GAP or AMBIGUOUS; null for a null time."""
+    status = dst_status(wall, zone)
+    slow = F.when(status == "gap", GAP).when(status == "ambiguous", AMBIGUOUS).otherwise(
+        F.timestamp_diff("SECOND", to_utc(wall, zone), wall))
+    return F.when(wall.isNotNull(), _look_up(_wall_bounds, zone, wall, slow))
+
+
+def instant_offset(utc: Column, zone: str = DEFAULT_ZONE) -> Column:
+    """The UTC offset in seconds at an instant held as UTC wall time."""
+    return _look_up(_instant_bounds, zone, utc, F.timestamp_diff("SECOND", utc, to_local(utc, zone)))
+
+
+def _status(offset: Column) -> Column:
+    return F.when(offset == GAP, F.lit("gap")).when(offset == AMBIGUOUS, F.lit("ambiguous")).when(
+        offset.isNotNull(), F.lit("ok"))
+
+
+def with_wall_status(df: DataFrame, wall: str = "wall", zone: str = DEFAULT_ZONE) -> DataFrame:
     """Adds ``dst`` ('ok', 'ambiguous', 'gap'; null for a null wall)."""
-    calendar = calendar if calendar is not None else wall_calendar(df, wall, zone)
-    keyed = df.withColumn("_wall_minute", minute_of(F.col(wall)))
-    joined = keyed.join(calendar.select(F.col("wall_minute").alias("_wall_minute"), "dst"),
-                        "_wall_minute", "left")
-    return joined.drop("_wall_minute")
+    return df.withColumn("dst", _status(wall_offset(F.col(wall), zone)))
 
 
 def with_corrected_time(df: DataFrame, wall: str = "wall", zone: str = DEFAULT_ZONE,
-                        minutes: int = DEFAULT_SHIFT_MINUTES,
-                        calendar: DataFrame | None = None, local: bool = False) -> DataFrame:
+                        minutes: int = DEFAULT_SHIFT_MINUTES, local: bool = False) -> DataFrame:
     """Adds ``dst`` and ``ts_utc`` (the unique instant plus the shift, null unless ok).
 
     With ``local``, also adds ``local`` (the corrected time in ``zone``) and ``ts_local`` (its
     text with the UTC offset, such as 2025-01-15 00:15:00-08:00).
     """
-    calendar = calendar if calendar is not None else wall_calendar(df, wall, zone, minutes)
-    keyed = df.withColumn("_wall_minute", minute_of(F.col(wall)))
-    joined = keyed.join(calendar.withColumnRenamed("wall_minute", "_wall_minute"),
-                        "_wall_minute", "left")
-    out = joined.withColumn("ts_utc", shift(F.col(wall) + F.col("utc_offset"), minutes))
+    offset = F.col("_offset")
+    out = df.withColumn("_offset", wall_offset(F.col(wall), zone)).withColumns({
+        "dst": _status(offset),
+        "ts_utc": F.when(offset < GAP, F.timestamp_add("SECOND", 60 * minutes - offset, F.col(wall)))})
     if local:
-        offset = F.col("shifted_local_min")
-        local_time = F.timestamp_add("MINUTE", offset, F.col("ts_utc"))
+        out = out.withColumn("_offset", F.when(F.col("ts_utc").isNotNull(), instant_offset(F.col("ts_utc"), zone)))
+        out = out.withColumn("local", F.timestamp_add("SECOND", offset, F.col("ts_utc")))
         sign = F.when(offset < 0, F.lit("-")).otherwise(F.lit("+"))
-        absolute = F.abs(offset)
-        text = F.concat(render_wall(local_time), sign,
-                        F.lpad(F.floor(absolute / 60).cast("string"), 2, "0"), F.lit(":"),
-                        F.lpad((absolute % 60).cast("string"), 2, "0"))
-        out = out.withColumns({"local": local_time,
-                               "ts_local": F.when(F.col("ts_utc").isNotNull(), text)})
-    return out.drop("_wall_minute", "utc_offset", "shifted_local_min")
+        absolute = F.floor(F.abs(offset) / 60)
+        out = out.withColumn("ts_local", F.concat(
+            render_wall(F.col("local")), sign, F.lpad(F.floor(absolute / 60).cast("string"), 2, "0"), F.lit(":"),
+            F.lpad((absolute % 60).cast("string"), 2, "0")))
+    return out.drop("_offset")

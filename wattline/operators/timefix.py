@@ -34,12 +34,11 @@ def classify_daylight_saving(readings: DataFrame, zone: str = DEFAULT_ZONE) -> D
 
 
 def wide_rows(cells: DataFrame, zone: str = DEFAULT_ZONE,
-              minutes: int = DEFAULT_SHIFT_MINUTES, calendar: DataFrame | None = None,
-              local: bool = False) -> DataFrame:
+              minutes: int = DEFAULT_SHIFT_MINUTES, local: bool = False) -> DataFrame:
     """Distinct (series, wall) of present mean cells with dst status and corrected ts_utc
     (and, with ``local``, the corrected local time and its text)."""
     return with_corrected_time(present_cells(cells).select(*WIDE_KEY).distinct(), "wall",
-                               zone, minutes, calendar, local)
+                               zone, minutes, local)
 
 
 def without_gap_files(rows: DataFrame) -> DataFrame:
@@ -49,10 +48,9 @@ def without_gap_files(rows: DataFrame) -> DataFrame:
 
 
 def corrected_rows(cells: DataFrame, zone: str = DEFAULT_ZONE,
-                   minutes: int = DEFAULT_SHIFT_MINUTES, calendar: DataFrame | None = None,
-                   local: bool = False) -> DataFrame:
+                   minutes: int = DEFAULT_SHIFT_MINUTES, local: bool = False) -> DataFrame:
     """Wide rows of gap-free files with ts_utc (instant plus shift, null if ambiguous)."""
-    return without_gap_files(wide_rows(cells, zone, minutes, calendar, local))
+    return without_gap_files(wide_rows(cells, zone, minutes, local))
 
 
 def shift_timestamps(readings: DataFrame, zone: str = DEFAULT_ZONE,

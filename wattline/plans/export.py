@@ -17,7 +17,6 @@ from wattline.functions.joins import checked_broadcast
 from wattline.functions.names import escape_name
 from wattline.functions.render import quote_field, render_number
 from wattline.functions.timestamps import DEFAULT_SHIFT_MINUTES, DEFAULT_ZONE
-from wattline.operators.calendar import wall_calendar
 from wattline.operators.cells import SERIES_KEY, cell_aggregate, has_series_key, mean_cells
 from wattline.operators.reshape import WIDE_KEY, present_cells
 from wattline.operators.status import (accepted_files, distinct_listing, file_status,
@@ -103,12 +102,11 @@ def plan_export(readings: DataFrame, manifest: DataFrame, catalog: DataFrame,
     cells = cell_aggregate(restrict_to(readings, files))
     if materialize is not None:
         cells = materialize(cells)
-    calendar = wall_calendar(cells, "wall", settings.zone, settings.shift_minutes)
-    status = small_table(file_status(manifest, cells, settings.zone, calendar))
+    status = small_table(file_status(manifest, cells, settings.zone))
     accepted = accepted_files(status)
     good_cells = restrict_to(cells, accepted)
     means = mean_cells(good_cells)
-    rows = corrected_rows(means, settings.zone, settings.shift_minutes, calendar, local=True)
+    rows = corrected_rows(means, settings.zone, settings.shift_minutes, local=True)
     points = series_points(good_cells)
     wide_counts = rows.groupBy(*SERIES_KEY).agg(F.count(F.lit(1)).alias("data_rows"))
     audit = (series_summary(points, catalog)
