@@ -62,6 +62,10 @@ def _instant_bounds(zone: str) -> list[Bound]:
     return [(at, after) for at, _, after in transitions(zone)]
 
 
+def _timestamp(second: int) -> str:
+    return f"TIMESTAMP_NTZ'{_EPOCH + timedelta(seconds=second)}'"
+
+
 @cache
 def _by_year(bounds_of: Callable[[str], list[Bound]], zone: str) -> tuple[int, str, str]:
     """The most bounds of a year, and as SQL arrays the bounds and values of all years."""
@@ -72,7 +76,7 @@ def _by_year(bounds_of: Callable[[str], list[Bound]], zone: str) -> tuple[int, s
     moves = transitions(zone)
     value = moves[0][1] if moves else int(ZoneInfo(zone).utcoffset(_EPOCH).total_seconds())
     for found in own:
-        starts += [str(b) for b, _ in found] + [str(2 ** 62)] * (most - len(found))
+        starts += [_timestamp(b) for b, _ in found] + [_timestamp(years[-1])] * (most - len(found))
         values += [str(value), *(str(v) for _, v in found)] + ["0"] * (most - len(found))
         value = found[-1][1] if found else value
     return most, f"array({', '.join(starts)})", f"array({', '.join(values)})"
@@ -80,11 +84,10 @@ def _by_year(bounds_of: Callable[[str], list[Bound]], zone: str) -> tuple[int, s
 
 def _look_up(bounds_of: Callable[[str], list[Bound]], zone: str, ts: Column, otherwise: Column) -> Column:
     most, starts, values = _by_year(bounds_of, zone)
-    seconds = F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), ts)
     year = F.year(ts) - FIRST_YEAR
     found = F.get(F.expr(values), year * (most + 1))
     for i in range(most):
-        found = F.when(seconds >= F.get(F.expr(starts), year * most + i),
+        found = F.when(ts >= F.get(F.expr(starts), year * most + i),
                        F.get(F.expr(values), year * (most + 1) + i + 1)).otherwise(found)
     return F.when(F.year(ts).between(FIRST_YEAR, LAST_YEAR), found).otherwise(otherwise)
 
@@ -109,7 +112,8 @@ def _status(offset: Column) -> Column:
 
 def with_wall_status(df: DataFrame, wall: str = "wall", zone: str = DEFAULT_ZONE) -> DataFrame:
     """Adds ``dst`` ('ok', 'ambiguous', 'gap'; null for a null wall)."""
-    return df.withColumn("dst", _status(wall_offset(F.col(wall), zone)))
+    # The offset is a column of its own, so that it is looked up once.
+    return df.withColumn("_offset", wall_offset(F.col(wall), zone)).withColumn("dst", _status(F.col("_offset"))).drop("_offset")
 
 
 def with_corrected_time(df: DataFrame, wall: str = "wall", zone: str = DEFAULT_ZONE,
