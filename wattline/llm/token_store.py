@@ -6,8 +6,8 @@ is far smaller than a row group; the sorted and counting columns are delta-encod
 pages are small and have page indexes, so a reader of few documents fetches few pages, and one of
 metadata fetches no ids.
 
-The vocabularies this is made for (word BPE) drop white space and join nothing across it, so each
-word is encoded once per worker and its ids are kept for later texts.
+The vocabularies this is made for (word BPE) drop white space and encode the pieces of a text one by
+one, so each piece is encoded once per worker and its ids are kept for later texts.
 """
 
 from __future__ import annotations
@@ -42,79 +42,77 @@ _LAYOUT = {
 }
 
 
-# Words of ASCII and Latin letters, digits and signs whose composed form is their own. The
-# tokenizer splits them into these pieces, which it encodes one by one.
-_PLAIN = re.compile("[!-~¡-¬®-±´-¸º»¿-įı-ɏ]+")
-_PIECE = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[^\W\d_]+|\d|(?:\W|_)+")
+# Texts of white space and of ASCII and Latin letters, digits and signs whose composed form is
+# their own. The tokenizer splits them into these pieces, which it encodes one by one.
+_PLAIN = re.compile("[\t-\r -~¡-¬®-±´-¸º»¿-įı-ɏ]*")
+_PIECE = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[^\W\d_]+|\d|(?:[^\w\s]|_)+")
 
 
-class WordIds(dict):
-    """Little-endian 32-bit ids of words, each encoded once while it stays in this bounded cache.
+class PieceIds(dict):
+    """Little-endian 32-bit ids of pieces, each encoded once while it stays in this bounded cache.
 
-    Words that were not seen lately are cut into pieces, which repeat far more. The new pieces of
-    many words are encoded in one call, and their ids told apart by the mark that ends a piece.
+    The new pieces of many texts are encoded in one call, and their ids told apart by the mark that
+    ends a piece. Words with other characters, or with special tokens, are encoded whole; they are
+    kept as bytes, so that no piece is taken for one.
     """
 
-    LIMIT = 400_000
+    LIMIT = 500_000
     LONGEST = 64
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
-        self.tokenizer, self.pieces = tokenizer, {}
+        self.tokenizer = tokenizer
         names = [re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(names) or "(?!)")
         self.ends = np.zeros(tokenizer.get_vocab_size(), dtype=bool)
         for token, i in tokenizer.get_vocab().items():
             self.ends[i] = token.endswith(tokenizer.model.end_of_word_suffix)
 
-    def _add_pieces(self, pieces: list[str]) -> None:
+    def cut(self, text: bytes) -> list[str | bytes]:
+        """The pieces and whole words of a text, in order."""
+        plain = lambda part: _PLAIN.fullmatch(part) and not self.special.search(part)
+        if plain(whole := text.decode()):
+            return _PIECE.findall(whole.lower())
+        parts = []
+        for word in text.split():
+            parts += _PIECE.findall(part.lower()) if plain(part := word.decode()) else [word]
+        return parts
+
+    def _add(self, new: set[str | bytes]) -> None:
+        pieces = [p for p in new if isinstance(p, str)]
         ids = np.array(self.tokenizer.encode(" ".join(pieces), add_special_tokens=False).ids, dtype="<u4")
-        cuts = (np.flatnonzero(self.ends[ids]) + 1) * 4
+        cuts = ((np.flatnonzero(self.ends[ids]) + 1) * 4).tolist()
         content = ids.tobytes()
-        self.pieces.update(zip(pieces, (content[a:b] for a, b in zip([0, *cuts], cuts)), strict=True))
-
-    def _add(self, words: list[bytes]) -> None:
-        plain, others = [], []
-        for w in words:
-            text = w.decode()
-            if _PLAIN.fullmatch(text) and not self.special.search(text):
-                plain.append((w, _PIECE.findall(text.lower())))
-            else:
-                others.append((w, text))
-        if len(self.pieces) > self.LIMIT:
-            self.pieces.clear()
-        if new := list({p for _, own in plain for p in own if p not in self.pieces}):
-            self._add_pieces(new)
-        for w, own in plain:
-            self[w] = b"".join(map(self.pieces.__getitem__, own))
-        encoded = self.tokenizer.encode_batch([text for _, text in others], add_special_tokens=False)
-        self.update((w, np.array(e.ids, dtype="<u4").tobytes()) for (w, _), e in zip(others, encoded, strict=True))
+        self.update(zip(pieces, (content[a:b] for a, b in zip([0, *cuts], cuts)), strict=True))
+        words = [w for w in new if isinstance(w, bytes)]
+        encoded = self.tokenizer.encode_batch([w.decode() for w in words], add_special_tokens=False)
+        self.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(words, encoded, strict=True))
 
     def of(self, texts: list[bytes]) -> list[bytes]:
         """The ids of every text."""
         if len(self) > self.LIMIT:
             self.clear()
-        split = [t.split() for t in texts]
-        new = list({w for words in split for w in words if w not in self})
+        cut = [self.cut(t) for t in texts]
+        new = {p for own in cut for p in own if p not in self}
         self._add(new)
-        found = [b"".join(map(self.__getitem__, words)) for words in split]
-        for w in new:
-            if len(w) > self.LONGEST:
-                del self[w]
+        found = [b"".join(map(self.__getitem__, own)) for own in cut]
+        for p in new:
+            if len(p) > self.LONGEST:
+                del self[p]
         return found
 
 
 @cache
-def _word_ids(vocabulary: str) -> WordIds:
+def _piece_ids(vocabulary: str) -> PieceIds:
     tokenizer = Tokenizer.from_str(vocabulary)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return WordIds(tokenizer)
+    return PieceIds(tokenizer)
 
 
 def _encoder(vocabulary):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, first = _word_ids(vocabulary.value), 0
+        known, first = _piece_ids(vocabulary.value), 0
         end = np.array([END], dtype="<u4").tobytes()
         for whole in batches:
             for at in range(0, whole.num_rows, BATCH):
