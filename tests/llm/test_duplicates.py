@@ -4,6 +4,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 
 from wattline.llm import exact_dedup, near_copies, span_dedup
 from wattline.llm.components import components
@@ -163,6 +164,26 @@ def test_searches_of_a_large_block_are_bounded(spark):
     rows = [(i, 0, 0, 20, 20, i % 10 == 0, list(range(10))) for i in range(2000)]
     judged = spark.createDataFrame(rows, "node long, block long, hub long, slices long, searches long, "
                                          "like_hub boolean, shingles array<long>")
-    dealt = near_copies._dealt(judged, 4)
+    dealt = near_copies._dealt(judged)
     assert max(r["count"] for r in dealt.groupBy("part").count().collect()) < 400
     assert dealt.filter("sought").count() == 20 * 1800
+
+
+def test_search_links_similar_sets_and_names_those_apart_from_the_hub():
+    base = np.arange(100)
+    sets = [base, np.append(base[:98], [500, 501]), base + 1000, np.append(base[:97], [600, 601, 602]) + 1000,
+            np.arange(5000, 5100)]
+    table = pa.table({"node": range(5), "hub": [0] * 5, "like_hub": [False] * 5, "indexed": [True] * 5,
+                      "sought": [True] * 5, "shingles": [x.tolist() for x in sets]})
+    found = near_copies._search(table, 90).to_pylist()
+    assert [tuple(r.values()) for r in found] == [(1, 0, False), (2, 2, True), (3, 2, True), (4, 4, True)]
+    assert near_copies._search(table.slice(0, 1), 90).num_rows == 0
+
+
+def test_keys_are_counted_across_batches():
+    keys = [1, 1, 2, 3, 3, 3, 3, 3, 4, 5, 5, 6, 6]
+    for width in range(1, 14):
+        batches = [pa.RecordBatch.from_pydict({"key": keys[i:i + width], "node": list(range(i, min(i + width, 13))),
+                                               "spare": [0] * len(keys[i:i + width])}) for i in range(0, 13, width)]
+        found = [(r["key"], r["node"], r["n"]) for b in near_copies._counted(iter(batches)) for r in b.to_pylist()]
+        assert found == [(k, i, None if k in (1, 6) else keys.count(k)) for i, k in enumerate(keys) if k not in (2, 4)]

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from wattline.plans.storage import reliable_checkpoint
 
+#: Nodes that hold more than one in so many of all links are looked up in a broadcast table.
+FREQUENT = 2_000
+
 
 def components(links: DataFrame) -> DataFrame:
     """One row (node, root) for every node of ``links`` (a, b); root is its component's least node.
@@ -24,14 +27,24 @@ def components(links: DataFrame) -> DataFrame:
     edges, state = settle(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy(F.col("a").alias("_a")).agg(F.min("b").alias("m"))
-        large, _ = settle(both.join(least, F.col("a") == F.col("_a")).filter("b > a")
-                          .select(F.col("b").alias("a"), F.least("a", "m").alias("b")))
-        least = large.groupBy(F.col("a").alias("_a")).agg(F.min("b").alias("m"))
-        small = large.join(least, F.col("a") == F.col("_a"))
-        edges, now = settle(small.select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b")))
+        large, (count, _) = settle(_with_least(both, 2 * state[0]).filter("b > a")
+                                   .select(F.col("b").alias("a"), F.least("a", "m").alias("b")))
+        edges, now = settle(_with_least(large, count).select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b")))
         if now == state:
             break
         state = now
     roots = edges.select("b").distinct().select(F.col("b").alias("node"), F.col("b").alias("root"))
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(roots)
+
+
+def _with_least(rows: DataFrame, count: int) -> DataFrame:
+    """``rows`` (a, b), ``count`` of them, with m: the least b of their a.
+
+    A node with more than 1 / FREQUENT of all rows is looked up in a broadcast table, which has
+    less than FREQUENT rows, so that its links stay in the tasks that hold them.
+    """
+    least = rows.groupBy(F.col("a").alias("_a")).agg(F.min("b").alias("m"), F.count("*").alias("n"))
+    frequent = F.col("n") > count / FREQUENT
+    found = rows.join(F.broadcast(least.filter(frequent).select("_a", "m")), F.col("a") == F.col("_a"), "left")
+    others = found.filter("m is null").select("a", "b").join(least.filter(~frequent), F.col("a") == F.col("_a"))
+    return found.filter("m is not null").select("a", "b", "m").unionByName(others.select("a", "b", "m"))

@@ -1,18 +1,17 @@
 """Documents whose sets of word shingles have a high Jaccard similarity: 0.9 or more by default.
 
 1. Documents with equal sets become one node.
-2. Shingles are dealt into more parts than two similar sets can differ in, so that similar
-   sets agree on whole parts. Parts that several nodes share connect them into blocks. Sets that
-   merely have a passage in common agree on no part and stay apart.
-3. In each block the node that shares the most parts is the hub. Every other node is compared
-   with it once.
-4. The nodes unlike their hub are looked up among all nodes of the block by T-occurrence search:
-   a similar set must occur in T of the inverted lists of their shingles. DivideSkip merges
-   the short lists through a heap and probes the long ones by binary search.
-
-A large block is cut into slices, and so are its nodes that need a search. Each search takes one
-slice of either, so that its size is bounded. Nodes like their hub are already linked and need no
-search, so a large group of copies costs one comparison per copy.
+2. Under any fixed order of all shingles, similar sets share one of their first few: their
+   prefixes. The order puts the rarest shingles first, so that a passage which many texts hold
+   is in few prefixes. Nodes whose prefixes meet form a block.
+3. In each block a T-occurrence search finds the links: a similar set must occur in T of the
+   inverted lists of a node's shingles. DivideSkip merges the short lists through a heap and
+   probes the long ones by binary search. The block's hub, the node whose prefix is shared
+   most, is looked up first. Nodes linked with it need no search of their own, since every link
+   that leads out of its component is found from the other end.
+
+A large block is cut into slices, and its hub is looked up in each. The nodes still apart from
+the hub are then looked up in all slices. They are sliced as well, so that each search is bounded.
 """
 
 from __future__ import annotations
@@ -37,10 +36,9 @@ from wattline.sources.workbook import ship_package
 WIDTH = 3
 #: Similar means 100 * intersection >= percent * union; the percentage unless a caller gives one.
 PERCENT = 90
-#: Sizes are classed so that each class reaches up to this many times its least size.
-CLASS = 1.5
-#: Parts beyond those in which similar sets can differ; so many parts agree at least.
-SPARE = 3
+#: Shingles among which a prefix is chosen, in prefix lengths. More of them leave more room to
+#: avoid frequent ones, and more to be shuffled.
+ROOM = 2.5
 #: Shingles held by one search, about.
 SLICE = 200_000
 #: Up to so many nodes are broadcast to pick their texts; more are joined by a shuffle.
@@ -65,43 +63,83 @@ def needed(a: int, b: int, percent: int = PERCENT) -> int:
     return -(-percent * (a + b) // (100 + percent))
 
 
-def _class(size: int) -> int:
-    return int(math.log(size) / math.log(CLASS) + 1e-9)
+def prefix_choice(values: np.ndarray, percent: int = PERCENT) -> tuple[np.ndarray, int]:
+    """The shingles among which a set's prefix is chosen, and how many of them to leave out.
 
-
-def part_keys(values: np.ndarray, percent: int = PERCENT) -> np.ndarray:
-    """The keys of a set's parts; two similar sets that are not equal share one at least.
-
-    A pair is handled in the size class of its larger set, where both have the same parts. A
-    set with SPARE empty parts or more also has keys for these, since it may agree on them alone.
+    Small hashes come before large ones in the order of all shingles, and are ordered by
+    frequency among themselves, so only they need to be counted. A set with too few small hashes
+    for its prefix goes on with the next larger ones.
     """
-    size, found = len(values), []
+    size = len(values)
     if percent * (size + 1) > 100 * size:
-        return np.empty(0, dtype=np.uint64)  # too small to be similar without being equal
-    for group in range(_class(size), _class(size * 100 // percent) + 1):
-        largest = math.ceil(CLASS ** (group + 1))
-        differ = 2 * largest - 2 * needed(largest, largest, percent) + 1
-        parts = differ + SPARE
-        part = (mix(values + np.uint64(group)) % np.uint64(parts)).astype(np.int64)
-        order = np.argsort(part, kind="stable")
-        present, starts = np.unique(part[order], return_index=True)
-        sums = np.add.reduceat(mix(values)[order], starts)
-        if parts - len(present) >= SPARE:
-            absent = np.setdiff1d(np.arange(parts), present)
-            present, sums = np.concatenate([present, absent]), np.concatenate([sums, np.zeros(len(absent), np.uint64)])
-        found.append(mix(sums + mix(present.astype(np.uint64) + np.uint64(group << 32))))
-    return np.concatenate(found)
+        return values[:0], 0  # too small to be similar without being equal
+    length = size + 1 - -(-percent * size // 100)
+    small = int(np.searchsorted(values, np.uint64(min(1, ROOM * (100 - percent) / 100) * (2 ** 64 - 2 ** 11))))
+    return values[:max(small, length)], max(small - length, 0)
 
 
 def _describe(batch: pa.RecordBatch, width: int, percent: int) -> dict:
     sets = [shingles(t, width) for t in batch.column("bytes").to_pylist()]
-    keys = [part_keys(s, percent) for s in sets]
+    choices = [prefix_choice(s, percent) for s in sets]
     digest = np.array([(s.sum(dtype=np.uint64), mix(s ^ np.uint64(len(s))).sum(dtype=np.uint64)) for s in sets],
                       dtype=np.uint64).reshape(-1, 2).view(np.int64)
     return {n: batch.column(n) for n in ("doc_id", "row", "text_key")} | {
         "size": np.array([len(s) for s in sets], dtype=np.int64), "high": digest[:, 0].copy(),
-        "low": digest[:, 1].copy(),
-        "keys": lists(np.concatenate([np.empty(0, np.uint64), *keys]).view(np.int64), [len(k) for k in keys])}
+        "low": digest[:, 1].copy(), "spare": np.array([n for _, n in choices], dtype=np.int64),
+        "keys": lists(np.concatenate([np.empty(0, np.uint64), *(k for k, _ in choices)]).view(np.int64),
+                      [len(k) for k, _ in choices])}
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (key, node, spare), sorted by key, with the number of rows of their key.
+
+    Keys with one row are left out. The first and the last key of a task may go on in its
+    neighbours; their rows have no number. Ranges bound the rows that one key has in a task.
+    """
+    def ready(parts: list[pa.RecordBatch], first: bool, last: bool) -> pa.RecordBatch:
+        rows = pa.Table.from_batches(parts).combine_chunks()
+        key = rows["key"].to_numpy()
+        starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+        lengths = np.diff(np.append(starts, len(key)))
+        at_edge = np.zeros(len(starts), dtype=bool)
+        at_edge[0] |= first
+        at_edge[-1] |= last
+        n, at_edge = np.repeat(lengths, lengths), np.repeat(at_edge, lengths)
+        rows = rows.append_column("n", pa.array(n, pa.int64(), mask=at_edge))
+        return rows.filter(pa.array((n > 1) | at_edge)).combine_chunks()
+
+    held, first = [], True
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        key = batch.column("key").to_numpy()
+        cut = int(np.searchsorted(key, key[-1]))
+        if held and (cut or held[0].column("key")[0].as_py() != key[0]):
+            yield from ready([*held, batch.slice(0, cut)], first, False).to_batches()
+            held, first = [], False
+        elif cut:
+            yield from ready([batch.slice(0, cut)], first, False).to_batches()
+            first = False
+        held.append(batch.slice(cut))
+    if held:
+        yield from ready(held, first, True).to_batches()
+
+
+def _prefixes(groups: DataFrame) -> DataFrame:
+    """(key, node) for the shingles in the prefixes of ``groups`` that other nodes hold too."""
+    # Ranges over (key, node) deal a frequent shingle to several tasks.
+    keyed = (groups.select(F.explode("keys").alias("key"), "node", "spare")
+             .repartitionByRange("key", "node").sortWithinPartitions("key"))
+    counted = reliable_checkpoint(groups.sparkSession, keyed.mapInArrow(_counted, "key long, node long, spare long, n long"))
+    # At most two keys per task.
+    edges = counted.filter("n is null").groupBy("key").agg(F.count("*").alias("total"))
+    counted = (counted.join(F.broadcast(edges), "key", "left")
+               .withColumn("n", F.coalesce("n", "total")).filter("n > 1"))
+    # Shingles that no other node holds come first in the order, so all to be left out are here.
+    chosen = counted.groupBy("node").agg(
+        F.first("spare").alias("spare"), F.sort_array(F.collect_list(F.struct("n", "key")), asc=False).alias("keys"))
+    rest = F.expr("slice(keys, cast(spare as int) + 1, greatest(size(keys) - cast(spare as int), 0))")
+    return chosen.select(F.explode(rest).alias("_key"), "node").select("_key.key", "node")
 
 
 def _chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,7 +244,10 @@ class InvertedLists:
 
 
 def _search(table: pa.Table, percent: int) -> pa.Table:
-    """The links of one slice, as (a, b) from each node to the least node it is joined to."""
+    """The links of one search, as (a, b) from each node to the least node it is joined to.
+
+    ``apart`` marks nodes that are not joined to their hub here.
+    """
     nodes, hubs = table["node"].to_pylist(), table["hub"].to_pylist()
     like_hub, indexed, sought = (table[n].to_pylist() for n in ("like_hub", "indexed", "sought"))
     column = table["shingles"].combine_chunks()
@@ -217,24 +258,25 @@ def _search(table: pa.Table, percent: int) -> pa.Table:
         if like:
             joined.join(node, hub)
     inside = [i for i, x in enumerate(indexed) if x]
-    queries = [i for i, x in enumerate(sought) if x]
-    if queries:
-        index = InvertedLists([sets[i] for i in inside], percent)
-        for i in queries:
-            known = lambda p, i=i: joined.root(nodes[inside[p]]) == joined.root(nodes[i])
-            for p in index.similar(sets[i], known):
-                joined.join(nodes[i], nodes[inside[p]])
-    linked = sorted(n for n in {*nodes, *joined} if joined.root(n) != n)
-    return pa.table({"a": pa.array(linked, pa.int64()),
-                     "b": pa.array([joined.root(n) for n in linked], pa.int64())})
+    queries = sorted((i for i, x in enumerate(sought) if x), key=lambda i: nodes[i] != hubs[i])
+    index = InvertedLists([sets[i] for i in inside], percent) if queries else None
+    for i in queries:
+        if nodes[i] != hubs[i] and joined.root(nodes[i]) == joined.root(hubs[i]):
+            continue
+        known = lambda p, i=i: joined.root(nodes[inside[p]]) == joined.root(nodes[i])
+        for p in index.similar(sets[i], known):
+            joined.join(nodes[i], nodes[inside[p]])
+    found = [(n, joined.root(n), joined.root(n) != joined.root(hub))
+             for n, hub in sorted(dict(zip(nodes, hubs, strict=True)).items())]
+    found = [x for x in found if x[0] != x[1] or x[2]]
+    return pa.table({"a": pa.array([x[0] for x in found], pa.int64()), "b": pa.array([x[1] for x in found], pa.int64()),
+                     "apart": pa.array([x[2] for x in found], pa.bool_())})
 
 
 def _blocks(groups: DataFrame) -> DataFrame:
-    """(node, block, hub) for the nodes that share a part with another one."""
+    """(node, block, hub) for the nodes whose prefixes meet that of another one."""
     spark = groups.sparkSession
-    # Ranges over (key, node) deal a frequent key to several tasks.
-    keyed = (groups.select(F.explode("keys").alias("key"), "node")
-             .repartitionByRange("key", "node").sortWithinPartitions("key", "node"))
+    keyed = _prefixes(groups).repartitionByRange("key", "node").sortWithinPartitions("key", "node")
     chained = keyed.mapInArrow(_chains, "node long, root long, key long")
     chained = reliable_checkpoint(spark, chained.groupBy("node", "root", "key").agg(F.count("*").alias("n")))
     ends = chained.filter("key is not null")
@@ -264,25 +306,50 @@ def _sets(spark, texts: DataFrame, nodes: DataFrame, names: list[str], width: in
     return arrow_map(picked, work, ", ".join([*kept, "shingles array<bigint>"]))
 
 
-def _dealt(judged: DataFrame, bins: int) -> DataFrame:
-    """The nodes of each search, ``part``: those of a slice, and those to be looked up in it.
+def _dealt_with_hub(sets: DataFrame, bins: int) -> DataFrame:
+    """The nodes of each first search: those of a slice, and their hub. Small blocks share a search."""
+    home = F.pmod(F.xxhash64("node"), F.col("slices"))
+    everywhere = F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)
+    at = F.explode(F.when(F.col("node") == F.col("hub"), everywhere).otherwise(F.array(home)))
+    group = F.when(F.col("slices") == 1, F.pmod(F.xxhash64("block"), F.lit(bins))
+                   ).otherwise(F.xxhash64("block", "at"))
+    return sets.withColumn("at", at).select(
+        group.alias("part"), "node", "hub", F.lit(False).alias("like_hub"), (F.col("at") == home).alias("indexed"),
+        F.lit(True).alias("sought"), "shingles")
+
+
+def _dealt(judged: DataFrame) -> DataFrame:
+    """The nodes of each further search: those of a slice, and those to be looked up in it.
 
     A node is indexed in one slice of its block, for each slice of the nodes that need a search.
-    One unlike the hub is looked up in all slices. Small blocks share a search.
+    One apart from the hub is looked up in all slices.
     """
-    searches = F.coalesce("searches", F.lit(1).cast("long"))
-    home, own = F.pmod(F.xxhash64("node"), F.col("slices")), F.pmod(F.xxhash64("node", F.lit(1)), searches)
+    home, own = F.pmod(F.xxhash64("node"), F.col("slices")), F.pmod(F.xxhash64("node", F.lit(1)), F.col("searches"))
     upto = lambda count: F.sequence(F.lit(0).cast("long"), count - 1)
     pair = lambda i, j: F.struct(i.alias("search"), j.alias("slice"))
-    indexed = F.transform(upto(searches), lambda i: pair(i, home))
+    indexed = F.transform(upto(F.col("searches")), lambda i: pair(i, home))
     sought = F.transform(upto(F.col("slices")), lambda j: pair(own, j))
-    group = F.when(F.col("slices") == 1, F.pmod(F.xxhash64("block"), F.lit(bins))
-                   ).otherwise(F.xxhash64("block", "at.search", "at.slice"))
     return (judged.withColumn("at", F.explode(F.when(F.col("like_hub"), indexed).otherwise(F.array_union(indexed, sought))))
-            .select(group.alias("part"), "node", "hub", "like_hub", (F.col("at.slice") == home).alias("indexed"),
+            .select(F.xxhash64("block", "at.search", "at.slice").alias("part"), "node", "hub", "like_hub",
+                    (F.col("at.slice") == home).alias("indexed"),
                     (~F.col("like_hub") & (F.col("at.search") == own)).alias("sought"), "shingles"))
 
 
+def _links(sets: DataFrame, bins: int, percent: int) -> DataFrame:
+    """Links (a, b) that connect the similar nodes of each block."""
+    spark = sets.sparkSession
+    search = lambda dealt: reliable_checkpoint(spark, dealt.groupBy("part").applyInArrow(
+        lambda rows: _search(rows, percent), "a long, b long, apart boolean"))
+    first = search(_dealt_with_hub(sets, bins))
+    sliced = sets.filter("slices > 1").join(first.filter("apart").select(F.col("a").alias("node"), "apart"), "node", "left")
+    sliced = reliable_checkpoint(spark, sliced.select("node", "block", "hub", "slices", "shingles",
+                                                      F.col("apart").isNull().alias("like_hub")))
+    searches = (sliced.filter(~F.col("like_hub")).groupBy("block")
+                .agg(F.ceil(F.sum(F.size("shingles")) / SLICE).alias("searches")))
+    further = search(_dealt(sliced.join(searches, "block")))
+    return first.unionByName(further).filter("a != b").select("a", "b")
+
+
 def near_copies(documents: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """Per row: doc_id, n_shingles, component_id, text_key and kept.
 
@@ -301,10 +368,10 @@ def near_copies(documents: DataFrame, width: int = WIDTH, percent: int = PERCENT
     described = reliable_checkpoint(spark, arrow_map(
         texts.withColumn("row", F.monotonically_increasing_id()),
         lambda batch: _describe(batch, width, percent),
-        "doc_id long, row long, text_key long, size long, high long, low long, keys array<bigint>"))
+        "doc_id long, row long, text_key long, size long, high long, low long, spare long, keys array<bigint>"))
     groups = (described.filter("size > 0").groupBy("high", "low")
               .agg(F.min("row").alias("node"), F.min_by("text_key", "row").alias("text_key"),
-                   F.first("keys").alias("keys")))
+                   F.first("spare").alias("spare"), F.first("keys").alias("keys")))
     blocks = reliable_checkpoint(spark, _blocks(groups))
     slim = reliable_checkpoint(spark, described.filter("size > 0").groupBy("high", "low").agg(
         F.min("row").alias("node"), F.min_by("text_key", "row").alias("text_key"),
@@ -313,20 +380,11 @@ def near_copies(documents: DataFrame, width: int = WIDTH, percent: int = PERCENT
     members = reliable_checkpoint(spark, blocks.join(slim.select("node", "text_key", "size"), "node"))
 
     held = members.groupBy("block").agg(F.ceil(F.sum("size") / SLICE).alias("slices"))
-    hubs = _sets(spark, texts, members.filter("node = hub").join(held, "block")
-                 .select("text_key", "block", "slices"), ["block", "slices"], width)
-    hubs = hubs.select(F.col("block").alias("_block"), "slices", F.col("shingles").alias("of_hub"))
-    sets = _sets(spark, texts, members.select("text_key", "node", "block", "hub"), ["node", "block", "hub"], width)
-    common = F.size(F.array_intersect("shingles", "of_hub"))
-    union = F.size("shingles") + F.size("of_hub") - common
-    judged = reliable_checkpoint(spark, sets.join(hubs, F.col("block") == F.col("_block"))
-                                 .withColumn("like_hub", 100 * common >= percent * union).drop("of_hub", "_block"))
-    searches = (judged.filter(~F.col("like_hub")).groupBy(F.col("block").alias("_block"))
-                .agg(F.ceil(F.sum(F.size("shingles")) / SLICE).alias("searches")))
+    sets = reliable_checkpoint(spark, _sets(spark, texts, members.join(held, "block").select(
+        "text_key", "node", "block", "hub", "slices"), ["node", "block", "hub", "slices"], width))
     total = members.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
     bins = max(spark.sparkContext.defaultParallelism, total // SLICE)
-    links = _dealt(judged.join(searches, F.col("block") == F.col("_block"), "left"), bins).groupBy("part").applyInArrow(lambda rows: _search(rows, percent), "a long, b long")
-    connected = components(links)
+    connected = components(_links(sets, bins, percent))
 
     named = slim.join(connected, "node", "left").withColumn("root", F.coalesce("root", "node"))
     named = reliable_checkpoint(spark, named.select("high", "low", "root", "least"))
