@@ -39,6 +39,52 @@ def test_quality_fences_follow_the_source(spark):
     assert [r.doc_id for r in found.filter("not kept").collect()] == [600]
 
 
+def quantile(values, share):
+    """The smallest value that so many of all values do not exceed."""
+    return sorted(values)[max(math.ceil(share * len(values)), 1) - 1]
+
+
+def test_quality_verdicts_match_exact_quantiles(spark):
+    """Made-up texts of two sources: verdicts follow fences computed from all values at once."""
+    rng = random.Random(5)
+    rows = []
+    for i in range(700):
+        source, marks = ("forum", 0.3) if i % 3 else ("news", 0.02)
+        marks = marks if i % 25 else 6
+        words = [f"w{rng.randrange(10**6)}" + "!" * int(rng.expovariate(1 / marks)) for _ in range(40)]
+        if i % 40 == 7:  # some repeat a few of their words, but not enough for the base rules
+            words[20:30] = words[:10]
+            words += [f"v{rng.randrange(10**6)}" for _ in range(40)]
+        rows.append((i, " ".join(words), "en", source))
+    found = {r.doc_id: r for r in quality.quality_report(
+        spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    ratios = {}
+    for i, text, _, source in rows:
+        m = dict(zip([f.split()[0] for f in quality.METRICS.split(", ")], quality.measure(text.encode()), strict=True))
+        if not found[i].base_failed:
+            ratios[i] = source, {"marks_per_byte": m["n_marks"] / m["n_bytes"],
+                                 "repeated_words": m["n_repeat_words"] / m["n_words"]}
+
+    def fence(rule, sources):
+        low, high, reach, allowance = quality.RULES[rule]
+        values = [r[rule] for s, r in ratios.values() if s in sources]
+        return quantile(values, high) * (1 + reach) - quantile(values, low) * reach + allowance, len(values)
+
+    limits = {}
+    for rule in ("marks_per_byte", "repeated_words"):
+        everything, _ = fence(rule, {"forum", "news"})
+        for source in ("forum", "news"):
+            own, n = fence(rule, {source})
+            limits[source, rule] = (own * n + everything * quality.PRIOR) / (n + quality.PRIOR)
+    verdicts = Counter()
+    for i, (source, ratio) in ratios.items():
+        excess = max(r / limits[source, rule] for rule, r in ratio.items())
+        if not 0.85 < excess < 1.15:  # a sketch's quantiles are up to 2% off
+            assert found[i].kept == (excess < 1), (i, excess)
+            verdicts[source, found[i].kept] += 1
+    assert len(verdicts) == 4  # both sources have documents that stay and documents that go
+
+
 def test_mix_meets_its_targets(spark, odd_documents, no_documents):
     rng = random.Random(2)
     rows = [(i, "w " * rng.randrange(0, 80), rng.choice(["a", "a", "a", "b", "c", "d", None])) for i in range(3000)]

@@ -1,14 +1,17 @@
 """Quality rules whose cutoffs follow the documents of each language and source.
 
-Each rule compares a ratio of a document (signs, capitals, repeated words or lines) with a
-fence above the ratio's upper quartile. The quartiles come from sketches: counts of documents
-in bins that are 2 % wide, relative to the value. Adding counts merges sketches, so a source
-with few documents takes its fence from its language, and a small language from all documents.
+Each rule compares a ratio of a document (marks, capitals, repeated words or lines) with a
+fence above a quantile of the ratio in the document's group. The quantiles come from sketches:
+counts of documents in bins that are 2 % wide, relative to the value. Adding counts merges
+sketches, which gives the fences of whole languages and of all documents. A group's fence leans
+on that of its language as if PRIOR documents came from there, and the language's on that of all
+documents. Documents that fail the fixed base rules are not counted.
 """
 
 from __future__ import annotations
 
 import math
+import string
 from functools import cache
 
 import numpy as np
@@ -21,21 +24,21 @@ from wattline.plans.storage import reliable_checkpoint
 
 #: Width of a sketch's bins.
 GROWTH = math.log(1.02)
-#: The ratios and what a document may have of each above its group's fence. The allowance
-#: keeps ordinary documents where nearly all of a group have none.
-ALLOWANCES = {"signs_per_word": 0.2, "capitals_per_byte": 0.15, "repeated_words": 0.3,
-              "repeated_lines": 0.5}
-#: Distances from the upper quartile to the fence, in interquartile ranges.
-REACH = 3.0
-#: Groups with fewer documents use the next larger group's sketch.
-LEAST_DOCUMENTS = 200
+#: For each ratio: a low and a high quantile, how many times their distance the fence lies above
+#: the high one, and an allowance for groups whose documents are all alike. Every text has marks
+#: and capitals, so quartiles tell what is usual; most have no repeats, so a high quantile must.
+RULES = {"marks_per_byte": (0.25, 0.75, 6.0, 0.02), "capitals_per_byte": (0.25, 0.75, 6.0, 0.02),
+         "repeated_words": (0.5, 0.99, 1.0, 0.1), "repeated_lines": (0.5, 0.99, 1.0, 0.2)}
+#: The weight, in documents, of the larger group's fence in a group's own.
+PRIOR = 20
 REPEAT_WIDTH = 8
 
 METRICS = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-           "n_repeat_words long, n_lines long, n_capitals long, n_bytes long")
+           "n_repeat_words long, n_lines long, n_capitals long, n_marks long, n_bytes long")
 
 _SIGNS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _CAPITALS = np.isin(np.arange(256), range(ord("A"), ord("Z") + 1))
+_MARKS = np.isin(np.arange(256), list(string.punctuation.encode()))
 _WHITE = np.isin(np.arange(256), [32, *range(9, 14)])
 _STARTS = (np.arange(256) & 0xC0) != 0x80
 
@@ -65,7 +68,7 @@ def measure(text: bytes) -> tuple[int, ...]:
     lines = [line for line in text.split(b"\n") if line.strip()]
     return (len(words), int(counts[_STARTS & ~_WHITE].sum()), int(counts[_SIGNS].sum()),
             len(lines) - len(set(lines)), repeated_words(_hashes().of(words)), len(lines),
-            int(counts[_CAPITALS].sum()), int(counts[~_WHITE].sum()))
+            int(counts[_CAPITALS].sum()), int(counts[_MARKS].sum()), int(counts[~_WHITE].sum()))
 
 
 def measured(rows: DataFrame) -> DataFrame:
@@ -84,17 +87,23 @@ def measured(rows: DataFrame) -> DataFrame:
 
 
 def _ratio(name: str):
-    m, per = "_metrics.", {"signs_per_word": ("n_symbols", "n_words"),
+    m, per = "_metrics.", {"marks_per_byte": ("n_marks", "n_bytes"),
                            "capitals_per_byte": ("n_capitals", "n_bytes"),
                            "repeated_words": ("n_repeat_words", "n_words"),
                            "repeated_lines": ("n_dup_lines", "n_lines")}[name]
     return F.col(m + per[0]) / F.greatest(F.col(m + per[1]), F.lit(1))
 
 
+def fails_base():
+    """Whether a document is too short or mostly repeats itself, in any group."""
+    m = F.col("_metrics")
+    return (m.n_words < 20) | (100 * m.n_repeat_words > 30 * m.n_words)
+
+
 def sketches(metrics: DataFrame) -> DataFrame:
     """Rows (lang, source, rule, value, n): the documents of a group in each bin of a ratio."""
-    ratios = F.create_map(*(x for name in ALLOWANCES for x in (F.lit(name), _ratio(name))))
-    rows = metrics.select("lang", "source", F.explode(ratios).alias("rule", "ratio"))
+    ratios = F.create_map(*(x for name in RULES for x in (F.lit(name), _ratio(name))))
+    rows = metrics.filter(~fails_base()).select("lang", "source", F.explode(ratios).alias("rule", "ratio"))
     bin_ = F.when(F.col("ratio") > 0, F.ceil(F.log("ratio") / GROWTH))
     value = F.coalesce(F.exp(bin_ * GROWTH), F.lit(0.0))
     return rows.groupBy("lang", "source", "rule", value.alias("value")).agg(F.count("*").alias("n"))
@@ -106,16 +115,23 @@ def _fences(bins: DataFrame, keys: list[str]) -> DataFrame:
     group = Window.partitionBy(*keys, "rule")
     upto = merged.withColumns({"upto": F.sum("n").over(group.orderBy("value")),
                                "all": F.sum("n").over(group)})
-    low, high = (F.min(F.when(F.col("upto") >= q * F.col("all"), F.col("value")))
-                 for q in (0.25, 0.75))
-    allowance = F.create_map(*(F.lit(x) for pair in ALLOWANCES.items() for x in pair))[F.col("rule")]
-    return (upto.groupBy(*keys, "rule").agg(low.alias("low"), high.alias("high"),
-                                            F.first("all").alias("documents"))
+    setting = F.create_map(*(x for rule, values in RULES.items()
+                             for x in (F.lit(rule), F.array(*map(F.lit, values)))))[F.col("rule")]
+    found = upto.withColumn("_set", setting)
+    low, high = (F.min(F.when(F.col("upto") >= F.col("_set")[i] * F.col("all"), F.col("value")))
+                 for i in (0, 1))
+    return (found.groupBy(*keys, "rule", "_set")
+            .agg(low.alias("low"), high.alias("high"), F.first("all").alias("documents"))
             .select(*keys, "rule", "documents",
-                    (F.col("high") + REACH * (F.col("high") - F.col("low")) + allowance)
+                    (F.col("high") + F.col("_set")[2] * (F.col("high") - F.col("low")) + F.col("_set")[3])
                     .alias("fence")))
 
 
+def _leaning(fence: str, documents: str, larger):
+    """A group's fence drawn towards that of a larger group, less so the more documents it has."""
+    return (F.col(fence) * F.col(documents) + larger * PRIOR) / (F.col(documents) + PRIOR)
+
+
 def cutoffs(metrics: DataFrame) -> DataFrame:
     """One row (lang, source, fences) per group, ``fences`` being a map from rule to cutoff."""
     bins = reliable_checkpoint(metrics.sparkSession, sketches(metrics))
@@ -124,8 +140,7 @@ def cutoffs(metrics: DataFrame) -> DataFrame:
                                              F.col("documents").alias("_documents"),
                                              F.col("fence").alias("_fence"))
     overall = _fences(bins, []).select(F.col("rule").alias("_all_rule"), F.col("fence").alias("_all"))
-    fence = (F.when(F.col("documents") >= LEAST_DOCUMENTS, F.col("fence"))
-             .when(F.col("_documents") >= LEAST_DOCUMENTS, F.col("_fence")).otherwise(F.col("_all")))
+    fence = _leaning("fence", "documents", _leaning("_fence", "_documents", F.col("_all")))
     return (own.join(by_lang, F.col("lang").eqNullSafe(F.col("_lang"))
                      & (F.col("rule") == F.col("_rule")))
             .join(F.broadcast(overall), F.col("rule") == F.col("_all_rule"))  # a row for each rule
@@ -136,9 +151,8 @@ def cutoffs(metrics: DataFrame) -> DataFrame:
 def judged(metrics: DataFrame, fences: DataFrame) -> DataFrame:
     """``metrics`` with ``_base_failed`` and ``_kept``, each row held against its group's fences."""
     groups = fences.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), "fences")
-    m = F.col("_metrics")
-    base = (m.n_words < 20) | (100 * m.n_repeat_words > 30 * m.n_words)
-    within = [_ratio(name) <= F.col("fences")[name] for name in ALLOWANCES]
+    base = fails_base()
+    within = [_ratio(name) <= F.col("fences")[name] for name in RULES]
     verdict = within[0]
     for rule in within[1:]:
         verdict &= rule
