@@ -3,6 +3,7 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -197,6 +198,28 @@ def test_suffix_tree_learns_rare_contexts(spark):
     assert found.agg(F.sum("score") / F.sum("n_tokens")).first()[0] > -0.5
 
 
+def test_label_model_finds_the_hidden_class_from_votes_alone():
+    """Made-up votes: ten voters fire mostly on the hidden class, two of them always together."""
+    rng = np.random.default_rng(3)
+    hidden = rng.random(4000) < 0.15
+    votes = (rng.random((4000, 10)) < np.where(hidden[:, None], 0.6, 0.03)).astype(float)
+    votes[:, 1] = votes[:, 0]
+    found = toxicity.voter_posteriors(votes, 0.15)
+    assert ((found > 0.5) == hidden).mean() > 0.98
+    # Other voters, another outcome: these follow a class of their own.
+    other = rng.random(4000) < 0.15
+    votes = (rng.random((4000, 10)) < np.where(other[:, None], 0.6, 0.03)).astype(float)
+    assert ((toxicity.voter_posteriors(votes, 0.15) > 0.5) == other).mean() > 0.98
+
+
+def test_scores_are_scaled_to_the_labels():
+    rng = np.random.default_rng(4)
+    odds = rng.normal(0, 3, 20_000)
+    labels = rng.random(20_000) < 1 / (1 + np.exp(-(0.5 * odds + 1)))
+    factor, shift = toxicity.scale_to_labels(odds, labels)
+    assert abs(factor - 0.5) < 0.05 and abs(shift - 1) < 0.1
+
+
 def test_toxicity_on_held_out_documents(spark, odd_documents, no_documents):
     """Made-up insults in made-up texts."""
     rng = random.Random(6)

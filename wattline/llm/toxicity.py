@@ -2,9 +2,11 @@
 
 Cues are words and word beginnings that labelled toxic documents hold far more often than
 clean ones. They are dealt out to many voters: lexicon voters look for words, pattern voters for
-beginnings. A generative model with a hidden class estimates how often each voter fires on toxic
-and on clean documents, and how far voters agree beyond what the class explains. Its posterior
-labels train a linear classifier over the cues, which scores every document.
+beginnings. A generative model with a hidden class estimates from the votes alone how often each
+voter fires on toxic and on clean documents, and how far voters agree beyond what the class
+explains. Its posterior labels train a linear classifier over the cues, which scores every
+document. The given labels find the cues, tell how many documents are toxic, and
+set the scale of the scores.
 """
 
 from __future__ import annotations
@@ -27,16 +29,17 @@ from wattline.sources.workbook import ship_package
 
 #: At most so many labelled documents are learnt from, those with the smallest hashes of ids.
 SAMPLE_ROWS = 12_000
-#: The strongest cues that are kept, and in how many toxic documents a cue must occur.
-MOST_CUES, LEAST_TOXIC = 4_000, 3
+#: In how many toxic documents a cue must occur.
+LEAST_TOXIC = 3
 #: How many times more frequent a cue must be in toxic documents, and the least G statistic. A
 #: million words are tried, so that evidence of one in a million is found by chance.
 LEAST_RATIO, LEAST_EVIDENCE = 6.0, 24.0
 #: Lengths of the word beginnings that pattern voters know.
 BEGINNINGS = (4, 5, 6)
 VOTERS = 8
-#: How far the given label of a document is trusted, as one more voter.
-LABEL_ACCURACY = 0.97
+#: The label model is trusted no further than this.
+MOST_CERTAIN = 0.99
+
 
 @cache
 def _hashes() -> WordHashes:
@@ -116,34 +119,52 @@ def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
          pa.array([clean[c] for c in cues], pa.int64())], ["cue", "toxic", "clean"])
 
 
-def voter_posteriors(votes: np.ndarray, labels: np.ndarray, rounds: int = 50) -> np.ndarray:
+def _with_share(odds: np.ndarray, share: float) -> np.ndarray:
+    """Probabilities from log odds, all shifted alike so that their mean is ``share``."""
+    low, high = -60.0, 60.0
+    for _ in range(40):
+        shift = (low + high) / 2
+        found = 1 / (1 + np.exp(-np.clip(odds + shift, -30, 30)))
+        low, high = (shift, high) if found.mean() < share else (low, shift)
+    return found
+
+
+def voter_posteriors(votes: np.ndarray, share: float, rounds: int = 200) -> np.ndarray:
     """Each document's probability of being toxic under the generative label model.
 
-    ``votes`` has a row per document and a column per voter, 1 where the voter fires; otherwise
-    it abstains. One more voter fires where all others abstain. EM estimates each voter's rates
-    under both classes. Voters whose residuals correlate share their weight, so that agreement
-    for a common reason counts once.
+    ``votes`` has a row per document and a column per voter, 1 where the voter fires; ``share``
+    is how many documents are toxic. EM estimates each voter's rates under both classes, from a
+    start where more votes mean toxic. Voters whose residuals correlate share their weight, so
+    that agreement for a common reason counts once.
     """
-    votes = np.column_stack([votes, ~votes.any(axis=1)]).astype(float)
-    posterior = np.where(labels, LABEL_ACCURACY, 1 - LABEL_ACCURACY)
-    own = np.log(LABEL_ACCURACY / (1 - LABEL_ACCURACY)) * np.where(labels, 1, -1)
+    posterior = np.clip(votes.mean(axis=1) * 4, 0.02, 0.98)
     for _ in range(rounds):
         on = np.array([posterior, 1 - posterior])
         rates = np.clip((on @ votes + 0.5) / (on.sum(axis=1, keepdims=True) + 1), 1e-4, 1 - 1e-4)
-        expected = posterior[:, None] * rates[0] + (1 - posterior[:, None]) * rates[1]
-        residual = votes - expected
-        spread = residual.std(axis=0) + 1e-9
-        correlation = np.abs((residual / spread).T @ (residual / spread)) / len(votes)
-        weight = 1 / np.maximum(correlation.sum(axis=1), 1)
-        odds = (np.log(on.sum(axis=1)[0] / on.sum(axis=1)[1]) + own
-                + votes @ (weight * np.log(rates[0] / rates[1])))
-        updated = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+        residual = votes - on.T @ rates
+        residual /= residual.std(axis=0) + 1e-9
+        agreement = np.maximum(residual.T @ residual / len(votes), 0)
+        weight = 1 / np.maximum(agreement.sum(axis=1), 1)
+        fires, silent = np.log(rates[0] / rates[1]), np.log((1 - rates[0]) / (1 - rates[1]))
+        updated = _with_share(votes @ (weight * fires) + (1 - votes) @ (weight * silent), share)
         if np.abs(updated - posterior).max() < 1e-6:
             break
         posterior = updated
     return posterior
 
 
+def scale_to_labels(scores: np.ndarray, labels: np.ndarray, rounds: int = 50) -> tuple[float, float]:
+    """The factor and the shift that make log odds fit the labels best; the factor stays near 1."""
+    found = np.array([1.0, 0.0])
+    inputs = np.column_stack([scores, np.ones(len(scores))])
+    for _ in range(rounds):
+        chance = 1 / (1 + np.exp(-np.clip(inputs @ found, -30, 30)))
+        slope = inputs.T @ (chance - labels) + found - (1, 0)
+        curve = (inputs * (chance * (1 - chance))[:, None]).T @ inputs + np.eye(2)
+        found = found - np.linalg.solve(curve, slope)
+    return found[0], found[1]
+
+
 def fit_linear(row: np.ndarray, cue: np.ndarray, value: np.ndarray, target: np.ndarray,
                cues: int, rounds: int = 1500) -> tuple[np.ndarray, float]:
     """Logistic regression on soft labels, by accelerated gradient steps with a small penalty."""
@@ -184,7 +205,7 @@ def learn(documents: DataFrame, labels: DataFrame) -> Classifier:
     found = (sample.select("bytes", "toxic").mapInArrow(_count_cues, "cue binary, toxic long, clean long")
              .groupBy("cue").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
              .filter((F.col("toxic") >= LEAST_TOXIC) & (ratio >= LEAST_RATIO))
-             .filter(evidence >= LEAST_EVIDENCE).orderBy(F.desc(evidence), "cue").limit(MOST_CUES).toArrow())
+             .filter(evidence >= LEAST_EVIDENCE).orderBy(F.desc(evidence), "cue").toArrow())
     names = found["cue"].to_pylist()
     cues = {c: i for i, c in enumerate(names)}
     if not cues:  # nothing tells toxic documents apart
@@ -210,10 +231,10 @@ def learn(documents: DataFrame, labels: DataFrame) -> Classifier:
     votes = np.zeros((len(given), 2 * VOTERS))
     single = cue < len(cues)
     votes[row[single], voter[cue[single]]] = 1
-    # Certainty beyond that of a label would only teach the classifier to doubt single cues.
-    target = np.clip(voter_posteriors(votes, given), 1 - LABEL_ACCURACY, LABEL_ACCURACY)
+    target = np.clip(voter_posteriors(votes, given.mean()), 1 - MOST_CERTAIN, MOST_CERTAIN)
     weights, bias = fit_linear(row, cue, value, target, len(cues) + 1)
-    return Classifier(cues, weights, bias)
+    factor, shift = scale_to_labels(np.bincount(row, weights[cue] * value, len(given)) + bias, given)
+    return Classifier(cues, factor * weights, factor * bias + shift)
 
 
 def _score(model: Broadcast):
