@@ -3,7 +3,7 @@
 A pass over the texts leaves one small row per document. Misra-Gries counters (Spark's
 ``freqItems``) then name every digest that holds more than HEAVY_SHARE of the rows. There are
 at most a few thousand of them, so their exact winners are broadcast and their rows resolved
-where they lie. Only the other digests are shuffled, and none of their groups is large.
+where they lie. Only the other digests are shuffled.
 """
 
 from __future__ import annotations
@@ -46,10 +46,9 @@ def exact_groups(documents: DataFrame, heavy_share: float = HEAVY_SHARE) -> Data
              .groupBy("digest").agg(best, size))
     heavy = reliable_checkpoint(documents.sparkSession, heavy)
     resolved = rows.join(F.broadcast(heavy), "digest")
-    group = Window.partitionBy("digest")
-    others = (rows.join(F.broadcast(heavy), "digest", "left_anti")
-              .withColumns({"best": F.min("rank").over(group),
-                            "group_size": F.count("*").over(group)}))
+    # Tasks find the best of their own rows first, and a join can split what one digest holds.
+    light = rows.join(F.broadcast(heavy), "digest", "left_anti")
+    others = light.join(light.groupBy("digest").agg(best, size), "digest")
     return resolved.unionByName(others).select(
         F.col("rank.doc_id").alias("doc_id"), F.col("best.doc_id").alias("keep_id"), "group_size",
         (F.col("rank.row") == F.col("best.row")).alias("kept"),
