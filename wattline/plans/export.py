@@ -340,15 +340,19 @@ def directory_manifest(listing: DataFrame, folder: str) -> DataFrame:
     return supported_listing(listing).filter(direct)
 
 
-def status_with_series(result: ExportResult, manifest: DataFrame) -> DataFrame:
-    """Per manifest file: source_file, ok, reason, the bundles written (series), their folders
+def file_report(audit: DataFrame, status: DataFrame) -> DataFrame:
+    """Per file of ``status``: source_file, ok, reason, the bundles written (series), their folders
     and the lines below the header in their data files (data_rows)."""
-    written = (result.audit.filter(~F.col("superseded")).groupBy("source_file")
+    written = (audit.filter(~F.col("superseded")).groupBy("source_file")
                .agg(F.count(F.lit(1)).alias("series"), F.array_sort(F.collect_set("folder")).alias("folders"),
                     F.sum("data_rows").alias("data_rows")))
-    status = result.status.join(manifest.select("source_file"), "source_file", "left_semi")
     return (status.join(written, "source_file", "left")
             .select("source_file", "ok", "reason",
                     F.coalesce(F.col("series"), F.lit(0).cast("bigint")).alias("series"),
                     F.coalesce("folders", F.array().cast("array<string>")).alias("folders"),
                     F.coalesce(F.col("data_rows"), F.lit(0).cast("bigint")).alias("data_rows")))
+
+
+def status_with_series(result: ExportResult, manifest: DataFrame) -> DataFrame:
+    """The report (see :func:`file_report`) of the files of ``manifest``."""
+    return file_report(result.audit, result.status.join(manifest.select("source_file"), "source_file", "left_semi"))

@@ -80,6 +80,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def full_name(spark: SparkSession, path: str) -> str:
+    """A path with its file system, as the readers of delivered files report it."""
+    fs, hpath = _fs_for(spark, path)
+    return fs.makeQualified(hpath).toString()
+
+
 def locate(spark: SparkSession, path: str) -> tuple[str, str, int | None]:
     """Whether a path is a 'folder', a 'file' or 'missing', its full name and a file's length."""
     fs, hpath = _fs_for(spark, path)

@@ -6,6 +6,8 @@ files, inside ``foreachBatch``. Every sink is a Parquet table partitioned by bat
 written with dynamic partition overwrite, so a batch replayed after a restart replaces its own
 output instead of adding to it; the stream checkpoint records which listing files were taken.
 Files seen in an earlier batch are skipped, so a path listed twice is handled once.
+
+:func:`stream_delivered_files` needs no readings: it opens the files that notices name.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from wattline.functions.timestamps import DEFAULT_ZONE
 from wattline.operators.cells import has_series_key, materialized_cells, typed_readings
 from wattline.operators.status import distinct_listing, file_status, restrict_to
 from wattline.plans import export, storage
+from wattline.sources import delivered
 
 
 def listing_stream(spark: SparkSession, landing: str, schema: StructType,
@@ -109,6 +112,50 @@ def stream_export_files(stream: DataFrame, readings: DataFrame, catalog: DataFra
     return export.current_audit(spark, out_dir)
 
 
+NOTICE_SCHEMA = "source_file string, landed_at timestamp"
+
+
+def notice_stream(spark: SparkSession, notices: str, files_per_batch: int = 1) -> DataFrame:
+    """Notices of landed files (source_file, landed_at), as Parquet files dropped into a folder.
+
+    A storage service sends such notices, so that no run has to list all that ever landed; empty
+    files and hidden names, which Spark's own file stream skips, have theirs too.
+    """
+    return (spark.readStream.schema(NOTICE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+            .parquet(notices))
+
+
+def stream_delivered_files(notices: DataFrame, catalog: DataFrame, out_dir: str, checkpoint: str,
+                           settings: export.ExportSettings = export.ExportSettings()) -> DataFrame:
+    """Bundles of CSV files and workbooks on storage, written as notices of them arrive.
+
+    Each batch reads the files it names and is one export run, so that a file that cannot be read
+    gets its status and stops no other. A batch that was cut off runs again after a restart and
+    replaces what it had written. Another notice of a path stands for a new delivery. Returns for
+    every file landed_at, ok, reason, its bundle folders and the lines in their data files.
+    """
+    spark = notices.sparkSession
+    landed = f"{export.meta_dir(out_dir)}/landed"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        # The paths of one batch: maxFilesPerTrigger bounds them.
+        named = batch.filter("source_file is not null").groupBy("source_file").agg(F.max("landed_at")).collect()
+        landings = [(storage.full_name(spark, path), at) for path, at in named]
+        if landings:
+            manifest, readings = delivered.read_delivered(spark, [path for path, _ in landings])
+            export.execute_export(spark, readings, manifest, catalog, out_dir, settings, resume=True)
+            _append_batch(spark.createDataFrame(landings, NOTICE_SCHEMA).coalesce(1), landed, batch_id)
+
+    run_stream(notices, handle, checkpoint)
+    if not _table_exists(spark, landed):
+        return spark.createDataFrame([], "source_file string, landed_at timestamp, ok boolean, reason string, "
+                                         "folders array<string>, data_rows bigint")
+    times = read_batches(spark, landed, NOTICE_SCHEMA).groupBy("source_file").agg(F.max("landed_at").alias("landed_at"))
+    report = export.file_report(export.current_audit(spark, out_dir), export.current_status(spark, out_dir))
+    return report.join(times, "source_file").select(
+        "source_file", "landed_at", "ok", "reason", "folders", "data_rows")
+
+
 def stream_unknown_point_alerts(stream: DataFrame, readings: DataFrame, catalog: DataFrame,
                                 sink: str, checkpoint: str) -> DataFrame:
     """One alert per (building, unknown point), from the first file that reports it."""
