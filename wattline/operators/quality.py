@@ -6,10 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattline.functions.joins import checked_broadcast
 from wattline.functions.nulls import normalize_nulls
 from wattline.functions.timestamps import DEFAULT_ZONE, parse_wall, to_utc
-from wattline.operators.cells import SERIES_KEY, cell_aggregate, has_series_key
+from wattline.operators.cells import SERIES_KEY, mean_cells
 from wattline.operators.reshape import numeric_mean_cells, present_cells
 from wattline.operators.status import distinct_listing
 
@@ -18,9 +17,7 @@ POINT_KEY = (*SERIES_KEY, "pointName")
 
 def duplicate_reading_conflicts(readings: DataFrame) -> DataFrame:
     """Cells read two or more times with values, and how far the values disagree."""
-    cells = cell_aggregate(readings)
-    repeated = cells.filter(has_series_key() & F.col("pointName").isNotNull()
-                            & F.col("wall").isNotNull() & (F.col("n") >= 2))
+    repeated = mean_cells(readings).filter(F.col("n") >= 2)
     return repeated.select(
         *SERIES_KEY, "wall", "pointName", "n", F.col("vmin").alias("min_value"),
         F.col("vmax").alias("max_value"), (F.col("vmax") - F.col("vmin")).alias("spread"),
@@ -85,25 +82,22 @@ def late_arrival_lag(readings: DataFrame, listing: DataFrame,
                          lag.alias("lag_hours")).withColumn("late", F.col("lag_hours") > 24)
 
 
-def _point_spans(cells: DataFrame) -> DataFrame:
-    return cells.groupBy(*POINT_KEY).agg(F.min("wall").alias("first_wall"),
-                                         F.max("wall").alias("last_wall"))
-
-
 def series_completeness(readings: DataFrame, interval_minutes: int = 15) -> DataFrame:
-    """Share of grid slots between a point's first and last reading that hold a value."""
-    cells = present_cells(numeric_mean_cells(readings)).select(*POINT_KEY, "wall")
-    spans = _point_spans(cells)
+    """Share of grid slots between a point's first and last reading that hold a value.
+
+    Cells are on the grid of the first one when they are as far into an interval as it is.
+    """
     step = interval_minutes * 60 * 1_000_000
-    with_span = cells.join(checked_broadcast(spans), list(POINT_KEY))
-    offset = F.timestamp_diff("MICROSECOND", F.col("first_wall"), F.col("wall"))
-    present = with_span.groupBy(*POINT_KEY, "first_wall", "last_wall").agg(
-        F.count_if(offset % step == 0).alias("present"))
+    into = F.pmod(F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("wall")), F.lit(step))
+    grids = (present_cells(numeric_mean_cells(readings)).groupBy(*POINT_KEY, into.alias("into"))
+             .agg(F.min("wall").alias("first"), F.max("wall").alias("last"), F.count(F.lit(1)).alias("cells")))
+    spans = grids.groupBy(*POINT_KEY).agg(F.min("first").alias("first_wall"), F.max("last").alias("last_wall"),
+                                          F.min(F.struct("first", "cells"))["cells"].alias("present"))
     expected = F.floor(F.timestamp_diff("MICROSECOND", F.col("first_wall"),
                                         F.col("last_wall")) / step) + 1
-    return present.select(*POINT_KEY, "first_wall", "last_wall",
-                          expected.cast("bigint").alias("expected"), "present",
-                          (F.col("present") / expected).alias("completeness"))
+    return spans.select(*POINT_KEY, "first_wall", "last_wall",
+                        expected.cast("bigint").alias("expected"), "present",
+                        (F.col("present") / expected).alias("completeness"))
 
 
 def reading_gaps(readings: DataFrame, threshold_minutes: int = 60) -> DataFrame:
@@ -112,7 +106,7 @@ def reading_gaps(readings: DataFrame, threshold_minutes: int = 60) -> DataFrame:
     The window is partitioned by series and point and holds one row per distinct wall time, so
     its size is bounded by the time span of a file, not by the data volume.
     """
-    cells = present_cells(numeric_mean_cells(readings)).select(*POINT_KEY, "wall")
+    cells = present_cells(numeric_mean_cells(readings, by=POINT_KEY)).select(*POINT_KEY, "wall")
     order = Window.partitionBy(*POINT_KEY).orderBy("wall")
     paired = cells.withColumn("gap_start", F.lag("wall").over(order))
     micros = F.timestamp_diff("MICROSECOND", F.col("gap_start"), F.col("wall"))

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from wattline.functions.joins import checked_broadcast
 from wattline.functions.names import is_supported
 from wattline.functions.timestamps import DEFAULT_ZONE
-from wattline.operators.cells import has_series_key, materialized_cells, typed_readings
+from wattline.operators.cells import has_series_key, point_facts, typed_readings
 from wattline.operators.status import distinct_listing, file_status, restrict_to
 from wattline.plans import export, storage
 from wattline.sources import delivered
@@ -82,8 +82,8 @@ def stream_file_status(stream: DataFrame, readings: DataFrame, sink: str, checkp
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         files = new_files(batch, sink, batch_id)
-        cells = materialized_cells(restrict_to(readings, files))
-        status = file_status(files, cells, zone).join(
+        facts = point_facts(restrict_to(readings, files), zone)
+        status = file_status(files, facts).join(
             files.select("source_file", "first_listed_at"), "source_file")
         _append_batch(status.select("source_file", "ok", "reason", "detail", "first_listed_at"),
                       sink, batch_id)
