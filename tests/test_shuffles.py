@@ -6,7 +6,7 @@ import pytest
 
 from landing_rows import make_listing, make_readings
 from wattline import jobs
-from wattline.operators import history, reshape, timefix
+from wattline.operators import analytics, history, reshape, timefix
 
 #: Made up for the test.
 FILES = {"drop/p00/a.csv": [("B1", "D1", "2025-01-15 00:00:00", "kW", "1"), ("B1", "D1", "2025-01-15 00:00:00", "kVA", "3"),
@@ -28,3 +28,10 @@ def test_readings_are_shuffled_once(spark, query):
     assert plan.count("Exchange hashpartitioning(building") == 1
     assert not re.search(r"Exchange hashpartitioning\(source_file#\d+, building", plan)
     assert found.count() > 0
+
+
+def test_clipped_statistics_need_no_pass_over_the_cells_at_the_end(spark):
+    found = analytics.sigma_clip_outliers(reshape.numeric_mean_cells(make_readings(spark, FILES)))
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {(r.pointName, r.mu, r.kept, r.dropped, r.rounds) for r in found.collect()} == {
+        ("kW", 1.5, 2, 0, 0), ("kVA", 3.0, 1, 0, 0)}
