@@ -1,8 +1,11 @@
 """Offsets from the transitions table against Spark's own conversion, in several zones."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from wattline import jobs
 from wattline.functions.timestamps import dst_status, render_local, shifted_instant
 from wattline.operators.calendar import with_corrected_time
 
@@ -33,3 +36,15 @@ def test_transitions(spark):
     assert {r.t: (r.dst, r.ts_local) for r in found.collect()} == cases
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan and "Exchange" not in plan
+
+
+@pytest.mark.parametrize("job", [jobs.file_status_report, jobs.device_hour_profile, jobs.daily_point_stats])
+def test_generated_methods_are_short_enough_to_be_compiled(spark, data_dir, job, capsys):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        job(spark, f"{data_dir}/sf0.01").explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
