@@ -6,7 +6,7 @@ import pytest
 
 from landing_rows import make_listing, make_readings
 from wattline import jobs
-from wattline.operators import analytics, history, reshape, timefix
+from wattline.operators import analytics, cells, history, reshape, timefix
 
 #: Made up for the test.
 FILES = {"drop/p00/a.csv": [("B1", "D1", "2025-01-15 00:00:00", "kW", "1"), ("B1", "D1", "2025-01-15 00:00:00", "kVA", "3"),
@@ -35,3 +35,11 @@ def test_clipped_statistics_need_no_pass_over_the_cells_at_the_end(spark):
     assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
     assert {(r.pointName, r.mu, r.kept, r.dropped, r.rounds) for r in found.collect()} == {
         ("kW", 1.5, 2, 0, 0), ("kVA", 3.0, 1, 0, 0)}
+
+
+def test_more_readings_are_averaged_by_more_tasks(spark, monkeypatch):
+    files = {"drop/p00/a.csv": [("B1", f"D{i}", "2025-01-15 00:00:00", "kW", str(i)) for i in range(100)]}
+    monkeypatch.setattr(cells, "TASK_READINGS", 10)
+    found = cells.mean_cells(make_readings(spark, files))
+    assert found.rdd.getNumPartitions() == 10
+    assert sorted(r.mean for r in found.collect()) == list(range(100))
