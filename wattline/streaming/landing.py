@@ -28,8 +28,11 @@ from wattline.sources import delivered
 
 
 def listing_stream(spark: SparkSession, landing: str, schema: StructType,
-                   files_per_batch: int = 1) -> DataFrame:
-    """The listing as a stream of Parquet files dropped into ``landing``, oldest first."""
+                   files_per_batch: int = 1000) -> DataFrame:
+    """The listing as a stream of Parquet files dropped into ``landing``, oldest first.
+
+    Every batch goes over the readings once, so a backlog is taken in large batches.
+    """
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
             .parquet(landing))
 
