@@ -29,3 +29,13 @@ def test_status_of_a_backlog(spark, backlog):
     assert landing.read_batches(spark, f"{base}/out", schema).select("batch").distinct().count() == 1
     expected = file_status(supported_listing(listing), point_facts(readings))
     assert sorted(map(str, found.drop("first_listed_at").collect())) == sorted(map(str, expected.collect()))
+
+
+@pytest.mark.parametrize("files_per_batch", [2, 1000])
+def test_windowed_means_do_not_depend_on_the_batches(spark, backlog, files_per_batch):
+    readings, listing, base = backlog
+    stream = landing.listing_stream(spark, f"{base}/landing", listing.schema, files_per_batch)
+    found = landing.stream_windowed_means(stream, readings, f"{base}/state", f"{base}/progress")
+    first = [(r.device, r.avg, r.n) for r in found.collect() if r.window_start.hour == 0]
+    assert first == [("D1", 2.0, 5)]
+    assert found.count() == 5  # D3's only value at one o'clock is no number

@@ -14,14 +14,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattline.functions.joins import checked_broadcast
 from wattline.functions.names import is_supported
 from wattline.functions.timestamps import DEFAULT_ZONE
-from wattline.operators.cells import has_series_key, point_facts, typed_readings
+from wattline.operators.cells import DEVICE_MONTH, dealt, has_series_key, point_facts, typed_readings
 from wattline.operators.status import distinct_listing, file_status, restrict_to
 from wattline.plans import export, storage
 from wattline.sources import delivered
@@ -205,14 +205,22 @@ def stream_windowed_means(stream: DataFrame, readings: DataFrame, state: str, ch
     spark = stream.sparkSession
     partials, late, marks, seen = (f"{state}/partials", f"{state}/late", f"{state}/watermarks",
                                    f"{state}/files")
+    key = ["building", "device", "pointName", "window_start"]
+    partial_schema = ("building string, device string, pointName string, "
+                      "window_start timestamp_ntz, vsum double, n bigint, max_wall timestamp_ntz")
+
+    def by_window(rows: DataFrame, counted: DataFrame) -> GroupedData:
+        # Few rows share a window, so they are dealt out first, as for mean cells.
+        monthly = rows.withColumn("month", F.trunc(F.to_date("window_start"), "month"))
+        return dealt(monthly, counted, DEVICE_MONTH).groupBy(*key, "month")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         files = new_files(batch, seen, batch_id)
-        rows = (typed_readings(restrict_to(readings, files))
+        arrived = restrict_to(readings, files)
+        rows = (typed_readings(arrived)
                 .filter(has_series_key() & F.col("pointName").isNotNull()
                         & F.col("wall").isNotNull())
                 .withColumn("window_start", window_start(F.col("wall"), minutes)))
-        key = ["building", "device", "pointName", "window_start"]
         if lateness_minutes is not None and _table_exists(spark, marks):
             mark = (read_batches(spark, marks, "max_wall timestamp_ntz")
                     .filter(F.col("batch") < batch_id)
@@ -226,18 +234,16 @@ def stream_windowed_means(stream: DataFrame, readings: DataFrame, state: str, ch
             _append_batch(rows.filter(is_late).select("source_file", "line_no", *key,
                                                       "value_num"), late, batch_id)
             rows = rows.filter(~is_late)
-        sums = rows.groupBy(*key).agg(F.sum("value_num").alias("vsum"),
-                                      F.count("value_num").alias("n"))
-        _append_batch(sums, partials, batch_id)
-        _append_batch(rows.agg(F.max("wall").alias("max_wall")), marks, batch_id)
+        sums = by_window(rows.select(*key, "wall", "value_num"), arrived).agg(
+            F.sum("value_num").alias("vsum"), F.count("value_num").alias("n"), F.max("wall").alias("max_wall"))
+        _append_batch(sums.drop("month"), partials, batch_id)
+        written = read_batches(spark, partials, partial_schema).filter(F.col("batch") == batch_id)
+        _append_batch(written.agg(F.max("max_wall").alias("max_wall")), marks, batch_id)
         _append_batch(files.select("source_file"), seen, batch_id)
 
     run_stream(stream, handle, checkpoint)
-    partial_schema = ("building string, device string, pointName string, "
-                      "window_start timestamp_ntz, vsum double, n bigint")
-    totals = read_batches(spark, partials, partial_schema).groupBy("building", "device", "pointName",
-                                                  "window_start").agg(
-        F.sum("vsum").alias("vsum"), F.sum("n").alias("n"))
+    sums = read_batches(spark, partials, partial_schema).select(*key, "vsum", "n")
+    totals = by_window(sums, sums).agg(F.sum("vsum").alias("vsum"), F.sum("n").alias("n"))
     return totals.filter(F.col("n") > 0).select(
         "building", "device", "pointName", "window_start",
         (F.col("vsum") / F.col("n")).alias("avg"), "n")
