@@ -30,6 +30,15 @@ def test_readings_are_shuffled_once(spark, query):
     assert found.count() > 0
 
 
+def plan_of(found):
+    return found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_texts_are_parsed_once(spark):
+    parsed = [line for line in plan_of(cells.mean_cells(make_readings(spark, FILES))).split("\n") if "timestamp_ntz" in line]
+    assert len(parsed) == 1
+
+
 def test_clipped_statistics_need_no_pass_over_the_cells_at_the_end(spark):
     found = analytics.sigma_clip_outliers(reshape.numeric_mean_cells(make_readings(spark, FILES)))
     assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
