@@ -39,6 +39,11 @@ def test_texts_are_parsed_once(spark):
     assert len(parsed) == 1
 
 
+def test_the_latest_value_is_found_without_sorting(spark):
+    catalog = spark.createDataFrame([("kW", "kW")], "pointName string, Units string")
+    assert "SortAggregate" not in plan_of(device_history(make_readings(spark, FILES), make_listing(spark, FILES), catalog))
+
+
 def test_clipped_statistics_need_no_pass_over_the_cells_at_the_end(spark):
     found = analytics.sigma_clip_outliers(reshape.numeric_mean_cells(make_readings(spark, FILES)))
     assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
