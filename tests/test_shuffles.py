@@ -44,6 +44,13 @@ def test_the_latest_value_is_found_without_sorting(spark):
     assert "SortAggregate" not in plan_of(device_history(make_readings(spark, FILES), make_listing(spark, FILES), catalog))
 
 
+def test_gaps_are_filled_in_one_pass(spark):
+    found = analytics.fill_gaps_linear(reshape.numeric_mean_cells(make_readings(spark, FILES), analytics.POINT_KEY))
+    assert "Union" not in plan_of(found)
+    assert {(r.pointName, r.slot.minute, r.value, r.filled) for r in found.collect()} == {
+        ("kW", 0, 1.0, False), ("kW", 15, 2.0, False), ("kVA", 0, 3.0, False)}
+
+
 def test_clipped_statistics_need_no_pass_over_the_cells_at_the_end(spark):
     found = analytics.sigma_clip_outliers(reshape.numeric_mean_cells(make_readings(spark, FILES)))
     assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
